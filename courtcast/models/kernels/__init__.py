@@ -1,0 +1,39 @@
+"""The arithmetic that a task does on one block of samples. Imports nothing from the rest of the package."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+
+import numpy as np
+import pyarrow as pa
+
+
+def to_numpy(column: pa.Array) -> np.ndarray:
+    """An Arrow column of values, or of equally shaped nested lists, as an array with one entry per row."""
+    shape = [len(column)]
+    while pa.types.is_list(column.type):
+        shape.append(len(column[0]))
+        column = column.flatten()
+    return column.to_numpy(zero_copy_only=False).reshape(shape)
+
+
+def add_up(parts: Iterable[list[np.ndarray]]) -> list[np.ndarray]:
+    """The sums, array by array, of lists of arrays. An empty list stands for a shard without rows."""
+    total = []
+    for part in filter(None, parts):
+        total = [so_far + more for so_far, more in zip(total, part)] if total else part
+    return total
+
+
+def sigmoid(log_odds: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -log_odds))
+
+
+def log_losses(log_odds: np.ndarray, target: np.ndarray) -> np.ndarray:
+    return np.logaddexp(0, np.where(target == 1, -log_odds, log_odds))
+
+
+def loss_sums(log_odds: np.ndarray, block: dict[str, np.ndarray]) -> np.ndarray:
+    """The summed log loss of a block's training and held-out samples, and then how many there are of each."""
+    side = block["is_val"].astype(np.intp)
+    return np.concatenate([np.bincount(side, log_losses(log_odds, block["target"]), 2), np.bincount(side, None, 2)])
