@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 LEAST_CHANCE = 2.0**-52
+SETTLED_DECIMALS = 9
 
 
 def win_chance(log_odds_against: Column) -> Column:
@@ -34,8 +35,8 @@ class SeedRankModel:
 
 
 def settled(p: Column) -> Column:
-    """A chance at nine decimals, so that rounding residue cannot tip it over a threshold."""
-    return F.rint(p * 1e9) / 1e9
+    """A chance without its last decimals, so that rounding residue cannot tip it over a threshold."""
+    return F.rint(p * 10.0**SETTLED_DECIMALS) / 10.0**SETTLED_DECIMALS
 
 
 def is_favoured(p: Column, threshold: float = 0.5) -> Column:

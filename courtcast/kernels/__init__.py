@@ -1,11 +1,16 @@
-"""The arithmetic that a task does on one block of samples. Imports nothing from the rest of the package."""
+"""The NumPy arithmetic that tasks do on one block of rows. It imports nothing from the rest of the package."""
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
+
+# These functions travel with the tasks, so executors need NumPy and Arrow but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def to_numpy(column: pa.Array) -> np.ndarray:

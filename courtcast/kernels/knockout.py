@@ -1,0 +1,67 @@
+"""The arithmetic of one bracket. Entrants are known by their index in slot order."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+
+from courtcast.kernels import sigmoid
+
+# The arrays of a bracket row, as `operators.brackets` describes them.
+Bracket = dict[str, np.ndarray]
+
+
+def win_matrix(bracket: Bracket) -> np.ndarray:
+    """At [i, j], the chance that entrant i beats entrant j."""
+    teams = bracket["teams"]
+    if "chances" in bracket:
+        wins = np.zeros((len(teams), len(teams)))
+        later, earlier = np.tril_indices(len(teams), -1)
+        wins[earlier, later], wins[later, earlier] = bracket["chances"], 1 - bracket["chances"]
+    else:
+        wins = sigmoid(bracket["weakness"] - bracket["weakness"][:, None])
+    for winner, beaten in enumerate(bracket.get("beaten", ())):
+        if beaten is not None:
+            losers = np.isin(teams, beaten)
+            wins[winner, losers], wins[losers, winner] = 1, 0
+    return wins
+
+
+def full_size(bracket: Bracket) -> int:
+    """The number of entrants, which must fill a power of two of slots without gaps."""
+    size = len(bracket["teams"])
+    if size < 2 or size.bit_count() != 1 or bracket["slots"][-1] != size - 1:
+        raise ValueError(f"A field of {size} teams does not fill a bracket")
+    return size
+
+
+def survival_odds(wins: np.ndarray, slots: np.ndarray, n_slots: int) -> Iterator[tuple[int, np.ndarray]]:
+    """For each round, the slots left after it and each entrant's chance of holding one.
+
+    An entrant survives a round if it survived the one before and beats whoever comes out of the neighbouring
+    block of slots. If that block is empty, it has a bye.
+    """
+    odds, apart = np.ones(len(slots)), slots[:, None] ^ slots
+    for played in range(n_slots.bit_length() - 1):
+        rivals = apart >> played == 1
+        odds = odds * np.where(rivals.any(axis=1), np.minimum((wins * rivals) @ odds, 1), 1)
+        yield n_slots >> (played + 1), odds
+
+
+def trial_draws(key: int, first_trial: int, n_trials: int, n_games: int) -> np.ndarray:
+    """One row of uniform draws per trial. A trial has its own stretch of the bracket's random sequence."""
+    sequence = np.random.PCG64(key % 2**64).advance(first_trial * n_games)
+    return np.random.Generator(sequence).random((n_trials, n_games))
+
+
+def resolve_rounds(wins: np.ndarray, draws: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each round, its earlier entrants, its later ones and its winners, by trial and slot.
+
+    The earlier entrant wins where the game's draw is below its chance.
+    """
+    alive = np.broadcast_to(np.arange(len(wins)), (len(draws), len(wins)))
+    while n_games := alive.shape[1] // 2:
+        earlier, later = alive[:, 0::2], alive[:, 1::2]
+        alive = np.where(draws[:, n_games - 1 : 2 * n_games - 1] < wins[earlier, later], earlier, later)
+        yield earlier, later, alive

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from courtcast.functions.chances import win_chance
 from courtcast.functions.numbers import NOISE, double
-from courtcast.models.kernels import log_losses, sigmoid
+from courtcast.kernels import log_losses, sigmoid
 from courtcast.models.shards import Block, Shards
 from courtcast.operators.scaling import Scaler
 from courtcast.operators.training_sets import TrainingSet

@@ -13,20 +13,16 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructType
 
 from courtcast.defaults import RANDOM_SEED
 from courtcast.functions.draws import random_key
-from courtcast.models import kernels
+from courtcast.kernels import add_up, to_numpy
 from courtcast.operators.matchups import SAMPLE_KEY
 from courtcast.sources.workspace import materialize
 
-# The kernels travel with the tasks, so executors need NumPy and Arrow but not this package.
-cloudpickle.register_pickle_by_value(kernels)
-
 # One array per column, for one Arrow batch of rows.
 Block = dict[str, np.ndarray]
 
@@ -60,7 +56,7 @@ class Shards:
     def __init__(self, samples: DataFrame, columns: Sequence[Column | str], n_rows: int, seed: int = RANDOM_SEED):
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
             for batch in batches:
-                yield {name: kernels.to_numpy(batch[name]) for name in batch.schema.names}
+                yield {name: to_numpy(batch[name]) for name in batch.schema.names}
 
         self._count = shard_count(n_rows)
         self._blocks = materialize(_pickled(deal(samples, self._count, seed).select(*columns), pack)).persist()
@@ -79,15 +75,15 @@ class Shards:
 
     def sum_blocks(self, summarize: Callable[[Block], list[np.ndarray]]) -> list[np.ndarray]:
         """One pass: add up the arrays that `summarize` gives for each block."""
-        return self.sum_shards(lambda blocks: kernels.add_up(map(summarize, blocks)))
+        return self.sum_shards(lambda blocks: add_up(map(summarize, blocks)))
 
     def sum_shards(self, summarize: Callable[[Iterator[Block]], list[np.ndarray]]) -> list[np.ndarray]:
         """One pass: add up the arrays that `summarize` gives for each shard, in a tree if there are many shards."""
         sums, n_sums = _mapped(self._blocks, lambda blocks: [summarize(blocks)]), self._count
         while n_sums > MAX_SUMS_PER_TASK:
             n_sums = math.ceil(n_sums / MAX_SUMS_PER_TASK)
-            sums = _mapped(sums.repartition(n_sums), lambda parts: [kernels.add_up(parts)])
-        return kernels.add_up(pickle.loads(row.value) for row in sums.collect())
+            sums = _mapped(sums.repartition(n_sums), lambda parts: [add_up(parts)])
+        return add_up(pickle.loads(row.value) for row in sums.collect())
 
 
 def _pickled(rows: DataFrame, produce: Callable) -> DataFrame:
@@ -113,7 +109,7 @@ def predict_column(predict: Callable[[np.ndarray], np.ndarray], inputs: Column |
     def run(batch):
         chances, is_null = np.zeros(len(batch)), batch.is_null().to_numpy(zero_copy_only=False)
         if not is_null.all():
-            chances[~is_null] = predict(kernels.to_numpy(batch.drop_null()))
+            chances[~is_null] = predict(to_numpy(batch.drop_null()))
         return pa.array(chances, mask=is_null)
 
     return F.arrow_udf(run, "double")(inputs)

@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtcast.functions.seeds import lacks_digits
+from courtcast.operators.grouping import per_team
 from courtcast.operators.matchups import winner_first, with_both_teams
-from courtcast.operators.ranks import rank_snapshot
+from courtcast.operators.ranks import memberships, rank_snapshot
 from courtcast.operators.records import active_teams
 from courtcast.sources.league import League
 from courtcast.sources.schemas import BOX_SCORE, GAME_KEY, RANKING_KEY, TEAM_SEASON
@@ -30,7 +31,7 @@ def input_audit(league: League) -> DataFrame:
     per_listing = league.rankings.groupBy(RANKING_KEY).agg(F.expr("min(ordinal_rank) < max(ordinal_rank) AS differs"))
     active = active_teams(league.games)
     playoffs = with_both_teams(winner_first(league.playoff_games), active.withColumn("played", F.lit(True)), "left")
-    without_conference = active.join(league.conferences.where("conf IS NOT NULL").select(TEAM_SEASON).distinct(), TEAM_SEASON, "left_anti")
+    without_conference = active.join(memberships(league.conferences.where("conf IS NOT NULL")), TEAM_SEASON, "left_anti")
     unlisted = active.select("team_id").distinct().join(league.teams.select("team_id").distinct(), "team_id", "left_anti")
     checks = [
         _checks(per_game, **{name: F.expr(f"coalesce(sum({name}), 0)") for name in ["repeated_game", *GAME_FAULTS]}),
@@ -57,8 +58,8 @@ def training_coverage(league: League) -> DataFrame:
         "rank": rank_snapshot(league.rankings),
     }
     listed = [rows.select(*TEAM_SEASON, F.lit(name).alias("input")) for name, rows in inputs.items()]
-    has = [F.expr(f"bool_or(input = '{name}') AS has_{name}") for name in inputs]
-    teams = reduce(DataFrame.unionByName, listed).groupBy(TEAM_SEASON).agg(*has)
+    has = [f"bool_or(input = '{name}') AS has_{name}" for name in inputs]
+    teams = per_team(reduce(DataFrame.unionByName, listed), *has)
     both = {name: f"(has_{name}_a AND has_{name}_b)" for name in inputs}
     counts = [
         "count(*) AS n_games",

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from courtcast.defaults import UNRANKED, UNSEEDED
 from courtcast.functions.seeds import seed_number
+from courtcast.operators.grouping import per_team
 from courtcast.operators.ranks import conference_strength, rank_snapshot
 from courtcast.operators.records import season_stats
 from courtcast.sources.league import League
@@ -20,7 +21,7 @@ def parse_seeds(seeds: DataFrame) -> DataFrame:
 
 def team_seeds(seeds: DataFrame) -> DataFrame:
     """One seed per season and team, the best one should a team be entered twice."""
-    return parse_seeds(seeds).groupBy(TEAM_SEASON).agg(F.min("seed").alias("seed"))
+    return per_team(parse_seeds(seeds), "min(seed) AS seed")
 
 
 def seeds_and_ranks(seeds: DataFrame, rankings: DataFrame) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -111,15 +109,15 @@ def with_team_inputs(field: DataFrame, teams: DataFrame) -> DataFrame:
     return lookup(members, teams.withColumn("has_inputs", F.lit(True)), TEAM_SEASON).fillna({"has_inputs": False})
 
 
-def gather(entrants: DataFrame, keys: Sequence[str] = BRACKET) -> DataFrame:
+def gather(entrants: DataFrame) -> DataFrame:
     """One row per bracket with its `entrants` as structs in slot order. A bracket has a fixed number of slots.
 
     The partition count is explicit because what follows multiplies these few bytes many times over, and
     adaptive execution would pack them into too few tasks.
     """
-    entrant = F.struct("slot", *[name for name in entrants.columns if name not in (*keys, "slot")])
+    entrant = F.struct("slot", *[name for name in entrants.columns if name not in (*BRACKET, "slot")])
     spread = entrants.repartition(shuffle_width(entrants.sparkSession), *BRACKET)
-    return spread.groupBy(*keys).agg(F.sort_array(F.collect_list(entrant)).alias("entrants"))
+    return spread.groupBy(BRACKET).agg(F.sort_array(F.collect_list(entrant)).alias("entrants"))
 
 
 def field_pairs(field: DataFrame) -> DataFrame:

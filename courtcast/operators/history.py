@@ -11,7 +11,7 @@ from courtcast.operators.matchups import mirror, winner_first, with_both_teams
 from courtcast.operators.ranks import CONFERENCE, latest_ranks, memberships, strength_by_conference
 from courtcast.operators.records import team_games
 from courtcast.operators.skew import Salting, lookup
-from courtcast.sources.schemas import TEAM_SEASON
+from courtcast.sources.schemas import TEAM_FIRST, TEAM_SEASON
 
 
 def busy_teams(games: DataFrame) -> Salting:
@@ -28,7 +28,7 @@ def pregame_ranks(games: DataFrame, rankings: DataFrame, system: str = SNAPSHOT_
         rankings.where((F.col("system_name") == system) & F.col("ordinal_rank").isNotNull())
         .groupBy(*TEAM_SEASON, "rank_day")
         .agg(F.min("ordinal_rank").alias("rank"))
-        .withColumn("next_day", F.lead("rank_day").over(Window.partitionBy(TEAM_SEASON).orderBy("rank_day")))
+        .withColumn("next_day", F.lead("rank_day").over(Window.partitionBy(TEAM_FIRST).orderBy("rank_day")))
     )
     salting = busy_teams(games)
     ranked = games.select("game_id", "season", "day_num", "w_team", "l_team")

@@ -55,10 +55,17 @@ def with_seeds_and_ranks(pairs: DataFrame, seeds_and_ranks: DataFrame) -> DataFr
 def labelled_sides(playoff_games: DataFrame, teams: DataFrame) -> DataFrame:
     """Mirrored games with both teams' columns; a game is dropped if either team has no row.
 
-    Joining before mirroring halves the rows that are shuffled.
+    Each row looks up its own team A and takes team B from its mirror, so `teams` is computed and joined once.
     """
-    results = winner_first(playoff_games).select("game_id", "season", "team_a", "team_b")
-    return mirror(with_both_teams(results, teams))
+    values = [name for name in teams.columns if name not in TEAM_SEASON]
+    own = teams.selectExpr("season", "team_id AS team_a", f"struct({', '.join(['team_id', *values])}) AS a")
+    same_game = "OVER (PARTITION BY game_id ORDER BY target)"
+    return (
+        lookup(mirror_matchups(playoff_games), own, ["season", "team_a"], "inner")
+        .selectExpr("*", f"coalesce(lag(a) {same_game}, lead(a) {same_game}) AS b")
+        .where("b IS NOT NULL")
+        .selectExpr(*SAMPLE_COLUMNS, *[f"{side}.{name} AS {name}_{side}" for side in "ab" for name in values])
+    )
 
 
 def feature_diffs(pairs: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
@@ -68,6 +75,4 @@ def feature_diffs(pairs: DataFrame, features: Sequence[str] = FEATURES) -> DataF
 
 def matchup_features(playoff_games: DataFrame, team_features: DataFrame) -> DataFrame:
     """Mirrored games with both teams' features and their differences, neither filled nor scaled."""
-    sides = labelled_sides(playoff_games, team_features.select(*TEAM_SEASON, *FEATURES))
-    values = [f"{name}_{side}" for side in "ab" for name in FEATURES]
-    return feature_diffs(sides).selectExpr(*SAMPLE_COLUMNS, *values, *DIFF_COLUMNS)
+    return feature_diffs(labelled_sides(playoff_games, team_features.selectExpr(*TEAM_SEASON, *FEATURES)))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtcast.defaults import FINAL_WEEK_DAY, SNAPSHOT_DAY, SNAPSHOT_SYSTEM, STRENGTH_BASE
+from courtcast.operators.grouping import per_team
 from courtcast.operators.skew import lookup
 from courtcast.sources.schemas import TEAM_SEASON
 
@@ -21,7 +22,7 @@ def late_rankings(rankings: DataFrame, from_day: int = FINAL_WEEK_DAY) -> DataFr
 def rank_snapshot(rankings: DataFrame, system: str = SNAPSHOT_SYSTEM, day: int = SNAPSHOT_DAY) -> DataFrame:
     """One system's list of exactly one day; the best rank if it names a team twice."""
     listed = rankings.where((F.col("system_name") == system) & (F.col("rank_day") == day))
-    return listed.groupBy(TEAM_SEASON).agg(F.min("ordinal_rank").alias("rank"))
+    return per_team(listed, "min(ordinal_rank) AS rank")
 
 
 def latest_ranks(rankings: DataFrame) -> DataFrame:
@@ -39,20 +40,17 @@ def latest_ranks(rankings: DataFrame) -> DataFrame:
 
 def consensus_rank(rankings: DataFrame, from_day: int = FINAL_WEEK_DAY) -> DataFrame:
     """The mean of a team's final-week ranks. Rows are averaged, so a system that publishes twice counts twice."""
-    return (
-        late_rankings(rankings, from_day)
-        .groupBy(TEAM_SEASON)
-        .agg(
-            F.expr("count(ordinal_rank) AS n_ranks"),
-            F.expr("count(DISTINCT if(ordinal_rank IS NULL, NULL, system_name)) AS n_systems"),
-            F.expr("avg(ordinal_rank) AS consensus"),
-        )
+    return per_team(
+        late_rankings(rankings, from_day),
+        "count(ordinal_rank) AS n_ranks",
+        "count(DISTINCT if(ordinal_rank IS NULL, NULL, system_name)) AS n_systems",
+        "avg(ordinal_rank) AS consensus",
     )
 
 
 def memberships(conferences: DataFrame) -> DataFrame:
     """One row per season and team, however often its membership is listed."""
-    return conferences.groupBy(TEAM_SEASON).agg(F.max("conf").alias("conf"))
+    return per_team(conferences, "max(conf) AS conf")
 
 
 def conference_rank(conferences: DataFrame, consensus: DataFrame) -> DataFrame:

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtcast.defaults import SEQUENCE_LENGTH
+from courtcast.operators.grouping import per_team
 from courtcast.operators.skew import over_preceding
-from courtcast.sources.schemas import TEAM_SEASON
+from courtcast.sources.schemas import TEAM_FIRST, TEAM_SEASON
 
 # A team's own columns, and the result columns they come from after the `w_` or `l_` prefix.
 SIDE_COLUMNS = {"team_id": "team", "points": "score", "fgm": "fgm", "fga": "fga", "turnovers": "to"}
@@ -44,7 +45,7 @@ def game_margins(games: DataFrame) -> DataFrame:
 
 def active_teams(games: DataFrame) -> DataFrame:
     """Each season and team that played at least once."""
-    return team_games(games).select(TEAM_SEASON).distinct()
+    return team_games(games).select(TEAM_FIRST).distinct()
 
 
 def season_totals(games: DataFrame) -> DataFrame:
@@ -52,7 +53,7 @@ def season_totals(games: DataFrame) -> DataFrame:
     totals = ["count(*) AS n_games", "sum(won) AS wins"]
     for column in MEANS.values():
         totals += [f"sum({column}) AS sum_{column}", f"count({column}) AS n_{column}"]
-    return team_games(games).groupBy(TEAM_SEASON).agg(*map(F.expr, totals))
+    return per_team(team_games(games), *totals)
 
 
 def add_totals(earlier: DataFrame, later: DataFrame) -> DataFrame:
@@ -91,7 +92,7 @@ def rolling_form(games: DataFrame, n: int = SEQUENCE_LENGTH) -> DataFrame:
     """Each side's record, margin and points over the up to `n` games that it played before this one."""
     form = over_preceding(
         game_margins(games),
-        TEAM_SEASON,
+        TEAM_FIRST,
         PLAYING_ORDER,
         n,
         {

@@ -29,8 +29,11 @@ class FeatureScale:
     def filled(self, value: str) -> str:
         return f"coalesce({value}, {double(self.fill)})"
 
+    def z_score(self, value: str) -> str:
+        return f"({value} - {double(self.mean)}) / {double(self.sd)}"
+
     def scaled(self, value: str) -> str:
-        return denoised(f"({self.filled(value)} - {double(self.mean)}) / {double(self.sd)}")
+        return denoised(self.z_score(self.filled(value)))
 
 
 @dataclass(frozen=True)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtcast.functions.numbers import double
+from courtcast.operators.grouping import per_team
 from courtcast.operators.records import team_games
 from courtcast.operators.skew import ROUTE, Salting
 from courtcast.session import shuffle_width
@@ -33,10 +34,11 @@ def schedule_adjusted_margin(games: DataFrame, tolerance: float = 0.005, max_ste
     Games of a team against itself are ignored. Raises if the ratings have not settled after `max_steps`.
     """
     sides = team_games(games.where("w_team != l_team"))
-    state = sides.groupBy(TEAM_SEASON).agg(
-        F.expr("count(*) AS n_games"),
-        F.expr("avg(points - opp_points) AS avg_margin"),
-        F.expr("double(sum(points - opp_points)) AS residual"),
+    state = per_team(
+        sides,
+        "count(*) AS n_games",
+        "avg(points - opp_points) AS avg_margin",
+        "double(sum(points - opp_points)) AS residual",
     )
     state = materialize(state.selectExpr("*", "0D AS rating", "0D AS direction", "0D AS effect"))
 
@@ -63,10 +65,9 @@ def _with_opponent_gaps(state: DataFrame, schedule: DataFrame, salting: Salting)
     """Add the sum of the opponents' gaps over each team's games."""
     gaps = salting.replicate(state.selectExpr(*TEAM_SEASON, f"{GAP} AS gap"), TEAM_SEASON)
     sent = schedule.join(gaps, [ROUTE, *TEAM_SEASON], "left").selectExpr(
-        "season", "opp_team_id AS team_id", "n_met * gap AS opponent_gaps"
+        "season", "opp_team_id AS team_id", "n_met * gap AS gap"
     )
-    sums = [F.expr(f"sum({name}) AS {name}") for name in [*STATE, "opponent_gaps"]]
-    return state.unionByName(sent, allowMissingColumns=True).groupBy(TEAM_SEASON).agg(*sums)
+    return state.join(per_team(sent, "sum(gap) AS opponent_gaps"), TEAM_SEASON, "full")
 
 
 def _advance(state: DataFrame, carry: float, step: float) -> DataFrame:

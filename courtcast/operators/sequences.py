@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from courtcast.defaults import CHANNELS, SEQUENCE_LENGTH
 from courtcast.functions.sequences import append_channels, pad_sequence, sequence_diff
 from courtcast.operators.features import fill_defaults, with_context
+from courtcast.operators.grouping import per_team
 from courtcast.operators.matchups import SAMPLE_COLUMNS, feature_diffs, labelled_sides
 from courtcast.operators.records import PLAYING_ORDER, game_margins
 from courtcast.operators.scaling import Scaler, fit_scaler
 from courtcast.operators.skew import top_rows
 from courtcast.sources.league import League
-from courtcast.sources.schemas import TEAM_SEASON
+from courtcast.sources.schemas import TEAM_FIRST, TEAM_SEASON
 
 # The columns that hold the channels of one team and of a pair: two arrays, then three values per season.
 SEASON_CHANNELS = CHANNELS[2:]
@@ -25,9 +26,8 @@ PAIR_CHANNELS = ["margin_diffs", "point_diffs", *[f"{name}_diff" for name in SEA
 
 def latest_games(margins: DataFrame, n: int = SEQUENCE_LENGTH) -> DataFrame:
     """The last `n` game margins of each season and team, oldest first, as the array of structs `latest`."""
-    last = top_rows(margins, TEAM_SEASON, [F.desc(name) for name in PLAYING_ORDER], n)
-    game = F.struct(*PLAYING_ORDER, "margin", "points")
-    return last.groupBy(TEAM_SEASON).agg(F.sort_array(F.collect_list(game)).alias("latest"))
+    last = top_rows(margins, TEAM_FIRST, [F.desc(name) for name in PLAYING_ORDER], n)
+    return per_team(last, f"sort_array(collect_list(struct({', '.join(PLAYING_ORDER)}, margin, points))) AS latest")
 
 
 def recent_games(games: DataFrame, n: int = SEQUENCE_LENGTH) -> DataFrame:
@@ -66,11 +66,10 @@ def fit_channel_scaler(samples: DataFrame, columns: Sequence[str] = PAIR_CHANNEL
 
 def standardize_sequences(rows: DataFrame, scaler: Scaler, columns: Sequence[str] = PAIR_CHANNELS) -> DataFrame:
     """Add `steps`: one array of the five scaled channels per step."""
-    scaled = [
-        scaler[name].scaled(column) if name in SEASON_CHANNELS else f"transform({column}, x -> {scaler[name].scaled('x')})"
-        for name, column in zip(CHANNELS, columns)
-    ]
-    return rows.withColumn("steps", append_channels(*map(F.expr, scaled)))
+    channels = list(zip(scaler.scales, columns))
+    per_game = [F.expr(f"transform({column}, x -> {scale.z_score('x')})") for scale, column in channels[:2]]
+    per_season = {f"_{scale.feature}_z": F.expr(scale.scaled(column)) for scale, column in channels[2:]}
+    return rows.withColumns(per_season).withColumn("steps", append_channels(*per_game, *per_season)).drop(*per_season)
 
 
 def step_rows(rows: DataFrame) -> DataFrame:

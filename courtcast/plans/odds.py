@@ -65,7 +65,8 @@ def knockout_outcomes(spark: SparkSession, data_dir: str, folder: str | None = N
 
 def advancement_odds(spark: SparkSession, data_dir: str, folder: str | None = None, *, n_trials: int = TRIALS) -> DataFrame:
     """How often each team reaches each stage when every bracket is played many times."""
-    return _sampled_odds(League.from_parquet(spark, data_dir), state_dir(spark, "advancement_odds", folder), n_trials)
+    league = League.from_parquet(spark, data_dir)
+    return knockout.advancement_odds(_playable_brackets(league, state_dir(spark, "advancement_odds", folder)), n_trials)
 
 
 def champion_board(
@@ -73,7 +74,7 @@ def champion_board(
 ) -> DataFrame:
     """Each league's likely champions by name, most titles first."""
     league = League.from_parquet(spark, data_dir).in_season(season)
-    odds = _sampled_odds(league, state_dir(spark, "champion_board", folder), n_trials)
+    odds = knockout.advancement_odds(_playable_brackets(league, state_dir(spark, "champion_board", folder)), n_trials)
     return knockout.champion_board(names.with_team_names(odds, league.teams)).drop("season")
 
 
@@ -82,7 +83,7 @@ def round_board(
 ) -> DataFrame:
     """For each stage before the title, teams by name, those that reach it most often first."""
     league = League.from_parquet(spark, data_dir).in_season(season)
-    odds = _sampled_odds(league, state_dir(spark, "round_board", folder), n_trials)
+    odds = knockout.advancement_odds(_playable_brackets(league, state_dir(spark, "round_board", folder)), n_trials)
     return knockout.round_board(names.with_team_names(odds, league.teams)).drop("season", "survivors")
 
 
@@ -116,8 +117,4 @@ def live_title_odds(spark: SparkSession, data_dir: str, *, day: int = SECOND_ROU
 def _playable_brackets(league: League, folder: str) -> DataFrame:
     field = fields.tournament_field(league.tourney_seeds)
     report(fields.unplayable(league.tourney_seeds), f"{folder}/unplayable_fields", "Fields that cannot be played")
-    return brackets.brackets_by_rule(fields.with_seed_and_rank(fields.playable(field), league.rankings), SeedRankModel().chance)
-
-
-def _sampled_odds(league: League, folder: str, n_trials: int) -> DataFrame:
-    return knockout.advancement_odds(knockout.knockout_outcomes(_playable_brackets(league, folder), n_trials), n_trials)
+    return brackets.rated_brackets(fields.with_seed_and_rank(fields.playable(field), league.rankings))

@@ -19,6 +19,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    system, location = _locate(spark, path)
+    return system.exists(location) and system.getFileStatus(location).isFile()
+
+
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """The path that sorts last among those that match a glob pattern."""
     system, location = _locate(spark, pattern)

@@ -7,9 +7,12 @@ INT, BIGINT, TEXT, TIME = IntegerType(), LongType(), StringType(), TimestampNTZT
 TEAM_SEASON = ["season", "team_id"]
 BRACKET = ["league_id", "season"]
 
+# The same key for steps that sort. Spark settles most comparisons on the first column, and seasons are few.
+TEAM_FIRST = ["team_id", "season"]
+
 # The columns on which two rows report the same game, or the same entry of a ranking list.
-GAME_KEY = ["season", "day_num", "w_team", "l_team"]
-RANKING_KEY = ["season", "rank_day", "system_name", "team_id"]
+GAME_KEY = ["w_team", "l_team", "season", "day_num"]
+RANKING_KEY = ["team_id", "system_name", "season", "rank_day"]
 
 LEAGUE_TABLES = ("games", "playoff_games", "rankings", "tourney_seeds", "conferences", "teams")
 BOX_SCORE = ("w_fgm", "w_fga", "w_to", "l_fgm", "l_fga", "l_to")

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Callable
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from courtcast.sources import files
 from courtcast.sources.league import read_table, table_path
 from courtcast.sources.schemas import SCHEMAS
-from courtcast.sources.stored_table import StoredTable
 
 BACKLOG_BATCHES = 3
+PIECES_PER_BATCH = 4
 
 
 def stream_table(
@@ -23,16 +24,24 @@ def stream_table(
     A folder of files is followed where it lies, so files added later are picked up. A table in a single file cannot
     be read in parts; it is cut into pieces in `work_dir`, once.
     """
-    rows, folder = read_table(spark, data_dir, table), table_path(data_dir, table)
-    pieces = StoredTable(spark, f"{work_dir}/pieces")
-    paths = rows.inputFiles()
-    if len(paths) == 1 and paths[0].endswith(f"/{table}.parquet"):
-        paths = (pieces.read() if pieces.exists else pieces.replace(rows.repartition(2 * n_batches))).inputFiles()
-        folder = unquote(paths[0].rpartition("/")[0])
-    files_per_batch = max(1, math.ceil(len(paths) / n_batches))
+    folder = table_path(data_dir, table)
+    if files.is_file(spark, folder):
+        folder = _cut_once(read_table(spark, data_dir, table), work_dir, n_batches * PIECES_PER_BATCH)
+    n_files = len(spark.read.schema(SCHEMAS[table]).parquet(folder).inputFiles())
+    files_per_batch = max(1, math.ceil(n_files / n_batches))
     return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
+def _cut_once(rows: DataFrame, work_dir: str, n_pieces: int) -> str:
+    """The folder that holds the rows in about `n_pieces` files. It is recorded only once it is complete."""
+    spark, record = rows.sparkSession, f"{work_dir}/pieces.json"
+    if not files.exists(spark, record):
+        name = f"pieces-{uuid.uuid4().hex[:8]}"
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / n_pieces)).parquet(f"{work_dir}/{name}")
+        files.write_json(spark, record, name)
+    return f"{work_dir}/{files.read_json(spark, record)}"
+
+
 def catch_up(stream: DataFrame, checkpoint_dir: str, apply: Callable[[DataFrame, int], object]) -> None:
     """Call `apply` with the changed rows and the number of each batch until all available input is done.
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtcast.defaults import SEQUENCE_LENGTH
+from courtcast.operators.grouping import per_team
 from courtcast.operators.ranks import CONFERENCE, late_rankings, memberships, strength_index
 from courtcast.operators.records import game_margins
 from courtcast.operators.sequences import latest_games
@@ -47,12 +48,8 @@ def keep_conference_strength(rankings: DataFrame, conferences: DataFrame, folder
             )
         )
 
-    consensus = (
-        late_rankings(rankings)
-        .where("ordinal_rank IS NOT NULL")
-        .groupBy(TEAM_SEASON)
-        .agg(F.expr("count(*) AS n_ranks"), F.expr("avg(ordinal_rank) AS consensus"))
-    )
+    ranked = late_rankings(rankings).where("ordinal_rank IS NOT NULL")
+    consensus = per_team(ranked, "count(*) AS n_ranks", "avg(ordinal_rank) AS consensus")
     catch_up(consensus, f"{folder}/checkpoint", apply)
     return table.read()
 
@@ -70,8 +67,7 @@ def keep_recent_games(games: DataFrame, folder: str, n: int = SEQUENCE_LENGTH) -
         if table.exists and batch <= table.mark:
             return
         margins = game_margins(arrived)
-        counts = margins.groupBy(TEAM_SEASON).agg(F.expr("count(*) AS n_games"))
-        changed = counts.join(latest_games(margins, n), TEAM_SEASON)
+        changed = per_team(margins, "count(*) AS n_games").join(latest_games(margins, n), TEAM_SEASON)
         if table.exists:
             before = table.read().selectExpr(*TEAM_SEASON, "n_games AS n_before", "latest AS before")
             changed = (
