@@ -25,8 +25,6 @@ from courtcast.sources.workspace import cached, materialize
 # How far the two sides of a team's equation are apart, per game.
 GAP = "(residual / (n_games + 1))"
 
-STATE = ["n_games", "avg_margin", "rating", "residual", "direction", "effect"]
-
 
 def schedule_adjusted_margin(games: DataFrame, tolerance: float = 0.005, max_steps: int = 500) -> DataFrame:
     """Ratings with `rating = sum(margin + opponent's rating) / (n_games + 1)` to within `tolerance` for every team.

@@ -24,17 +24,17 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.exists(location) and system.getFileStatus(location).isFile()
 
 
-def last_match(spark: SparkSession, pattern: str) -> str | None:
-    """The path that sorts last among those that match a glob pattern."""
-    system, location = _locate(spark, pattern)
-    matches = system.globStatus(location)
-    return matches[len(matches) - 1].getPath().toString() if matches else None
+def last_entry(spark: SparkSession, folder: str) -> str | None:
+    """The path in a folder whose name sorts last; None if the folder is missing or holds only hidden files."""
+    system, pattern = _locate(spark, f"{folder}/[^.]*")
+    entries = system.globStatus(pattern)
+    return entries[len(entries) - 1].getPath().toString() if entries else None
 
 
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
     """Publish a new document in one step: readers find all of it or nothing. Never replaces a file."""
     system, location = _locate(spark, path)
-    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
+    draft = location.getParent().suffix(f"/.draft-{uuid.uuid4().hex}")
     stream = system.create(draft, False)
     try:
         stream.write(json.dumps(document).encode())

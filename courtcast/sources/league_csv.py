@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Mapping
 from functools import partial
 
@@ -51,9 +52,14 @@ def read_league_csv(spark: SparkSession, path: str, table: str, headers: Mapping
     schema = SCHEMAS[table]
     headers = headers or {name: name for name in schema.names if name != "loaded_at"}
     needed = {headers[field.name]: field.dataType for field in schema if field.name in headers}
+    first_line = spark.read.text(path, lineSep="\n").first()
+    header = first_line.value.removeprefix("\N{BYTE ORDER MARK}") if first_line else ""
+    found = next(csv.reader([header]))
     # Only text can hold a line break. Files without text columns are read line by line, so they can be split.
     options = {**DIALECT, "multiLine": StringType() in needed.values()}
-    found = spark.read.options(**options).csv(path).columns
+    if options["multiLine"] and header.endswith("\r"):
+        # Left to detect the line ending, the reader would also rewrite it inside quoted fields.
+        options["lineSep"] = "\r\n"
     if missing := [name for name in needed if name not in found]:
         raise ValueError(f"{path} cannot be loaded as {table}: its header lacks {', '.join(missing)}")
     in_file_order = StructType([StructField(name, needed.get(name, StringType())) for name in found])

@@ -24,13 +24,15 @@ class StoredTable:
     Every change writes a new folder and then a small numbered JSON file that lists the folders in use. A job
     that stops half way has not written that file, so readers still see the previous table. An upsert writes
     only its own rows, which hide older rows of the same `key`; the table is rewritten in one piece when more
-    than `max_changes` upserts have piled up. One job writes to a table at a time.
+    than `max_changes` upserts have piled up. The key is fixed by the first write, and its columns hold no nulls.
+    One job writes to a table at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), max_changes: int = 16):
-        self.spark, self.path, self.key, self.max_changes = spark, path, list(key), max_changes
-        newest = files.last_match(spark, f"{path}/versions/*.json")
-        self._version = files.read_json(spark, newest) if newest else {"number": 0, "parts": [], "mark": None}
+        newest = files.last_entry(spark, f"{path}/versions")
+        self._version = files.read_json(spark, newest) if newest else {"number": 0, "parts": [], "key": [], "mark": None}
+        self.spark, self.path, self.max_changes = spark, path, max_changes
+        self.key = self._version["key"] if newest else list(key)
 
     @property
     def exists(self) -> bool:
@@ -76,6 +78,7 @@ class StoredTable:
         version = {
             "number": number,
             "parts": [*kept_parts, part],
+            "key": self.key,
             "mark": self.mark if mark is None else mark,
             "schema": rows.schema.jsonValue(),
         }

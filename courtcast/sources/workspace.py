@@ -40,7 +40,7 @@ def state_dir(spark: SparkSession, job: str, folder: str | None = None) -> str:
 
 def output_dir(spark: SparkSession, job: str, folder: str | None = None) -> str:
     """The folder of a job that starts afresh. Earlier results are refused up front, never overwritten."""
-    if folder and files.last_match(spark, f"{folder}/*"):
+    if folder and files.last_entry(spark, folder):
         raise FileExistsError(f"{folder} is not empty; give {job} a new folder")
     return state_dir(spark, job, folder)
 

@@ -1,4 +1,4 @@
-"""Comparing a Spark result with the same result stated in DuckDB SQL."""
+"""Checks that tests share, above all that a Spark result equals the same result stated in DuckDB SQL."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -57,3 +58,14 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
 
 def _described(field: pa.Field) -> tuple[str, str]:
     return field.name, f"list<{field.type.value_type}>" if pa.types.is_list(field.type) else str(field.type)
+
+
+def mean_log_loss(scored: pd.DataFrame) -> float:
+    return -np.log(np.where(scored.target == 1, scored.p, 1 - scored.p)).mean()
+
+
+def assert_stopped_early(losses: list[float], patience: int, limit: int) -> None:
+    """The curve ends at the first iteration that lies `patience` past the best so far, or else at `limit`."""
+    waited = [iteration - np.argmin(losses[: iteration + 1]) for iteration in range(len(losses))]
+    assert max(waited[:-1]) < patience
+    assert waited[-1] == patience or len(losses) == limit

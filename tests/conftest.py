@@ -6,7 +6,10 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from courtcast.models import catalog
+from courtcast.operators.training_sets import TrainingSet
 from courtcast.session import build_session
+from courtcast.sources.league import League
 from tests.leagues import odd_league, write_tables
 
 pytest.register_assert_rewrite("tests.compare")
@@ -53,3 +56,8 @@ def medium_dir() -> str:
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_league())
+
+
+@pytest.fixture(scope="session")
+def odd_sets(spark: SparkSession, odd_dir: str) -> dict[str, TrainingSet]:
+    return catalog.build_training_sets(League.from_parquet(spark, odd_dir), catalog.ALL_MODELS)
