@@ -54,7 +54,9 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _forecast(spark: SparkSession, options: argparse.Namespace) -> None:
     league = League.from_parquet(spark, options.data_dir)
-    result = forecast.forecast(league, options.folder, season=options.season, n_trials=options.n_trials, models=options.models)
+    result = forecast.forecast(
+        league, options.folder, season=options.season, n_trials=options.n_trials, models=options.models
+    )
     result.comparison.orderBy("log_loss").show(truncate=False)
     result.champion_board.orderBy("league_id", "place", "model").show(options.rows, truncate=40)
 

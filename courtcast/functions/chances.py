@@ -25,13 +25,9 @@ class SeedRankModel:
     def weakness(self, seed: Column, rank: Column) -> Column:
         return seed * self.seed_weight + rank * self.rank_weight
 
-    def chance(self, a: Column, b: Column) -> Column:
-        """The chance that `a` beats `b`, both structs with a `seed` and a `rank`."""
-        return win_chance(self.weakness(a["seed"] - b["seed"], a["rank"].cast("double") - b["rank"]))
-
     def pair_chance(self) -> Column:
         """The chance that A wins, on rows with `seed_a`, `rank_a`, `seed_b` and `rank_b`."""
-        return self.chance(*[F.expr(f"struct(seed_{side} AS seed, rank_{side} AS rank)") for side in "ab"])
+        return win_chance(self.weakness(F.expr("double(seed_a) - seed_b"), F.expr("double(rank_a) - rank_b")))
 
 
 def settled(p: Column) -> Column:

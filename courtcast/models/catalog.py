@@ -69,7 +69,8 @@ def score_samples(models: Mapping[str, WinModel], sets: Mapping[str, TrainingSet
 def score_field(models: Mapping[str, WinModel], league: League, field: DataFrame) -> DataFrame:
     """Each model's `p` for every pair that could meet in `field`; null if either team has played no game."""
     keep = [*BRACKET, *PAIR_COLUMNS, "has_inputs_a", "has_inputs_b"]
-    scored = [score_matchups(group, PAIR_INPUTS[kind](league, field), keep) for kind, group in _by_input(models).items()]
+    groups = _by_input(models)
+    scored = [score_matchups(group, PAIR_INPUTS[kind](league, field), keep) for kind, group in groups.items()]
     chance = F.expr("if(has_inputs_a AND has_inputs_b, p, NULL) AS p")
     return reduce(DataFrame.unionByName, scored).select("model", *BRACKET, *PAIR_COLUMNS, chance)
 

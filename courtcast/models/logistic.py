@@ -79,10 +79,12 @@ def penalty_search(training: TrainingSet, exponents: Sequence[int] = (-3, -2, -1
     if len(seasons) > 1:
         trials = list(product(exponents, seasons))
         fits = [folds.fit([other for other in seasons if other != season], 10.0**power) for power, season in trials]
-        losses = np.reshape(folds.test(fits, [season for _, season in trials]), (len(exponents), len(seasons), 2))[..., 0]
+        scores = folds.test(fits, [season for _, season in trials])
+        losses = np.reshape([loss for loss, _ in scores], (len(exponents), len(seasons))).sum(axis=1)
         n_rows = folds.size(seasons)
-        rows = [(power, len(seasons), n_rows, float(loss.sum() / n_rows)) for power, loss in zip(exponents, losses)]
-    return small_frame(training.samples.sparkSession, rows, "c_exponent int, n_folds int, n_rows bigint, log_loss double")
+        rows = [(power, len(seasons), n_rows, loss / n_rows) for power, loss in zip(exponents, losses.tolist())]
+    schema = "c_exponent int, n_folds int, n_rows bigint, log_loss double"
+    return small_frame(training.samples.sparkSession, rows, schema)
 
 
 @dataclass(frozen=True)
@@ -101,7 +103,8 @@ class _SeasonFolds:
         self._samples = training.samples
         self._terms = ["1D", *[scale.filled(f"{scale.feature}_diff") for scale in training.scaler.scales]]
         squares = F.expr(f"array({', '.join(f'sum({term} * {term})' for term in self._terms)})")
-        self._squares = {season: np.array(sums) for season, sums in self._samples.groupBy("season").agg(squares).collect()}
+        per_season = self._samples.groupBy("season").agg(squares).collect()
+        self._squares = {season: np.array(sums) for season, sums in per_season}
         self.seasons = sorted(self._squares)
 
     def size(self, seasons: Sequence[int]) -> int:

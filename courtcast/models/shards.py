@@ -82,7 +82,10 @@ class Shards:
         sums, n_sums = _mapped(self._blocks, lambda blocks: [summarize(blocks)]), self._count
         while n_sums > MAX_SUMS_PER_TASK:
             n_sums = math.ceil(n_sums / MAX_SUMS_PER_TASK)
-            sums = _mapped(sums.repartition(n_sums), lambda parts: [add_up(parts)])
+            # In a fixed order, because the last digits of a sum depend on it.
+            numbered = sums.withColumn("part", F.spark_partition_id())
+            gathered = numbered.repartitionById(n_sums, "part").sortWithinPartitions("part")
+            sums = _mapped(gathered, lambda parts: [add_up(parts)])
         return add_up(pickle.loads(row.value) for row in sums.collect())
 
 

@@ -25,14 +25,14 @@ GAME_FAULTS = {
 
 def input_audit(league: League) -> DataFrame:
     """One row per check with the number of offenders, zero included. A row can fail several checks."""
-    per_game = league.games.groupBy(GAME_KEY).agg(
-        F.expr("count(*) - 1 AS repeated_game"), *[F.expr(f"count_if({test}) AS {name}") for name, test in GAME_FAULTS.items()]
-    )
+    faults = [F.expr(f"count_if({test}) AS {name}") for name, test in GAME_FAULTS.items()]
+    per_game = league.games.groupBy(GAME_KEY).agg(F.expr("count(*) - 1 AS repeated_game"), *faults)
     per_listing = league.rankings.groupBy(RANKING_KEY).agg(F.expr("min(ordinal_rank) < max(ordinal_rank) AS differs"))
     active = active_teams(league.games)
     playoffs = with_both_teams(winner_first(league.playoff_games), active.withColumn("played", F.lit(True)), "left")
-    without_conference = active.join(memberships(league.conferences.where("conf IS NOT NULL")), TEAM_SEASON, "left_anti")
-    unlisted = active.select("team_id").distinct().join(league.teams.select("team_id").distinct(), "team_id", "left_anti")
+    members, listed = memberships(league.conferences.where("conf IS NOT NULL")), league.teams.select("team_id")
+    without_conference = active.join(members, TEAM_SEASON, "left_anti")
+    unlisted = active.select("team_id").distinct().join(listed.distinct(), "team_id", "left_anti")
     checks = [
         _checks(per_game, **{name: F.expr(f"coalesce(sum({name}), 0)") for name in ["repeated_game", *GAME_FAULTS]}),
         _checks(playoffs, playoff_without_games=F.expr("count_if(played_a IS NULL OR played_b IS NULL)")),
@@ -67,4 +67,5 @@ def training_coverage(league: League) -> DataFrame:
         f"count_if({both['games']}) AS n_tabular",
         f"count_if({' AND '.join(both.values())}) AS n_sequence",
     ]
-    return with_both_teams(winner_first(league.playoff_games), teams, "left").groupBy("season").agg(*map(F.expr, counts))
+    games = with_both_teams(winner_first(league.playoff_games), teams, "left")
+    return games.groupBy("season").agg(*map(F.expr, counts))

@@ -113,10 +113,11 @@ def gather(entrants: DataFrame) -> DataFrame:
     """One row per bracket with its `entrants` as structs in slot order. A bracket has a fixed number of slots.
 
     The partition count is explicit because what follows multiplies these few bytes many times over, and
-    adaptive execution would pack them into too few tasks.
+    adaptive execution would pack them into too few tasks. The keys are reversed because Spark drops a
+    repartition that equals the shuffle that picked the field, and then packs that one.
     """
     entrant = F.struct("slot", *[name for name in entrants.columns if name not in (*BRACKET, "slot")])
-    spread = entrants.repartition(shuffle_width(entrants.sparkSession), *BRACKET)
+    spread = entrants.repartition(shuffle_width(entrants.sparkSession), *reversed(BRACKET))
     return spread.groupBy(BRACKET).agg(F.sort_array(F.collect_list(entrant)).alias("entrants"))
 
 

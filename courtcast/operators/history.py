@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from courtcast.defaults import FINAL_WEEK_DAY, SNAPSHOT_DAY, SNAPSHOT_SYSTEM, UNSEEDED
 from courtcast.operators.features import team_seeds
+from courtcast.operators.grouping import per_team
 from courtcast.operators.matchups import mirror, winner_first, with_both_teams
 from courtcast.operators.ranks import CONFERENCE, latest_ranks, memberships, strength_by_conference
 from courtcast.operators.records import team_games
 from courtcast.operators.skew import Salting, lookup
 from courtcast.sources.schemas import TEAM_FIRST, TEAM_SEASON
+from courtcast.sources.workspace import materialize
 
 
 def busy_teams(games: DataFrame) -> Salting:
@@ -35,14 +37,14 @@ def pregame_ranks(games: DataFrame, rankings: DataFrame, system: str = SNAPSHOT_
     for side in "wl":
         names = {"team_id": f"{side}_team", "rank_day": f"{side}_rank_day", "rank": f"{side}_rank"}
         on_the_day = f"{side}_rank_day <= day_num AND (next_day IS NULL OR day_num < next_day)"
-        key = ["season", f"{side}_team"]
-        ranked = lookup(ranked, held.withColumnsRenamed(names), key, condition=on_the_day, salting=salting).drop("next_day")
+        own = held.withColumnsRenamed(names)
+        ranked = lookup(ranked, own, ["season", f"{side}_team"], condition=on_the_day, salting=salting).drop("next_day")
     return ranked.selectExpr("*", "w_rank > l_rank AS upset")
 
 
 def cross_conference_record(games: DataFrame, conferences: DataFrame, rankings: DataFrame) -> DataFrame:
     """Each conference's results against other conferences, beside its strength index."""
-    results = winner_first(games).selectExpr("game_id", "season", "team_a", "team_b", "w_score AS score_a", "l_score AS score_b")
+    results = winner_first(games).withColumnsRenamed({"w_score": "score_a", "l_score": "score_b"})
     across = with_both_teams(results, memberships(conferences), salting=busy_teams(games)).where("conf_a != conf_b")
     records = (
         mirror(across)
@@ -60,21 +62,25 @@ def cross_conference_record(games: DataFrame, conferences: DataFrame, rankings:
 def ranking_system_accuracy(
     rankings: DataFrame, playoff_games: DataFrame, from_day: int = FINAL_WEEK_DAY, to_day: int = SNAPSHOT_DAY
 ) -> DataFrame:
-    """How often each system's final ranks put the winner of a playoff game ahead of the loser."""
-    final = latest_ranks(rankings.where(F.col("rank_day").between(from_day, to_day)))
-    winners, losers = (
-        final.selectExpr("season", "system_name", f"team_id AS {side}_team", f"ordinal_rank AS {side}_rank") for side in "wl"
-    )
-    meetings = playoff_games.groupBy("season", "w_team", "l_team").agg(F.expr("count(*) AS n"))
-    with_winner = lookup(meetings, winners, ["season", "w_team"], "inner")
+    """How often each system's final ranks put the winner of a playoff game ahead of the loser.
+
+    A game is spread over the systems of whichever team has fewer, so a team that every system ranks does not
+    multiply all of its games.
+    """
+    final = materialize(latest_ranks(rankings.where(F.col("rank_day").between(from_day, to_day))).drop("rank_day"))
+    meetings = winner_first(playoff_games).groupBy("season", "team_a", "team_b").agg(F.expr("count(*) AS n"))
+    sides = mirror(with_both_teams(meetings, per_team(final, "count(*) AS n_systems")))
+    ranked = sides.where("n_systems_a < n_systems_b OR (n_systems_a = n_systems_b AND target = 1)")
+    for side, key in (("a", ["season", "team_a"]), ("b", ["season", "team_b", "system_name"])):
+        names = {"team_id": f"team_{side}", "ordinal_rank": f"rank_{side}"}
+        ranked = lookup(ranked, final.withColumnsRenamed(names), key, "inner")
     return (
-        lookup(with_winner, losers, ["season", "l_team", "system_name"], "inner")
-        .groupBy("system_name")
+        ranked.groupBy("system_name")
         .agg(
             F.expr("count(DISTINCT season) AS n_seasons"),
             F.expr("sum(n) AS n_games"),
-            F.expr("sum(if(w_rank < l_rank, n, 0)) AS n_right"),
-            F.expr("sum(if(w_rank = l_rank, n, 0)) AS n_tied"),
+            F.expr("sum(if(if(target = 1, rank_a < rank_b, rank_b < rank_a), n, 0)) AS n_right"),
+            F.expr("sum(if(rank_a = rank_b, n, 0)) AS n_tied"),
         )
         .selectExpr("*", "n_right / n_games AS accuracy")
     )
@@ -82,9 +88,10 @@ def ranking_system_accuracy(
 
 def seed_matchup_history(playoff_games: DataFrame, seeds: DataFrame, unseeded: int = UNSEEDED) -> DataFrame:
     """For each two seeds that have met, how often the worse one won."""
-    seeded = with_both_teams(winner_first(playoff_games), team_seeds(seeds), "left").fillna(unseeded, ["seed_a", "seed_b"])
+    seeded = with_both_teams(winner_first(playoff_games), team_seeds(seeds), "left")
     return (
-        seeded.groupBy(F.expr("least(seed_a, seed_b) AS better_seed"), F.expr("greatest(seed_a, seed_b) AS worse_seed"))
+        seeded.fillna(unseeded, ["seed_a", "seed_b"])
+        .groupBy(F.expr("least(seed_a, seed_b) AS better_seed"), F.expr("greatest(seed_a, seed_b) AS worse_seed"))
         .agg(F.expr("count(*) AS n_games"), F.expr("count_if(seed_a > seed_b) AS n_upsets"))
         .selectExpr("*", "n_upsets / n_games AS upset_rate")
     )

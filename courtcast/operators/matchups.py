@@ -46,9 +46,9 @@ def with_both_teams(pairs: DataFrame, teams: DataFrame, how: str = "inner", salt
     return pairs
 
 
-def with_seeds_and_ranks(pairs: DataFrame, seeds_and_ranks: DataFrame) -> DataFrame:
+def with_seeds_and_ranks(pairs: DataFrame, seeds_and_ranks: DataFrame, salting: Salting = Salting()) -> DataFrame:
     """Add both teams' seed and rank, with the defaults for teams that have none. Keeps every row."""
-    known = with_both_teams(pairs, seeds_and_ranks, "left")
+    known = with_both_teams(pairs, seeds_and_ranks, "left", salting)
     return fill_defaults(fill_defaults(known, suffix="_a"), suffix="_b")
 
 

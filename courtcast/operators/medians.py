@@ -73,7 +73,8 @@ def _value_at(part: Bin, place: int) -> float | None:
 
 def _bin_within(column: str, part: Bin) -> str:
     low, high = double(part.low), double(part.high)
-    return f"if({column} BETWEEN {low} AND {high}, floor(({column} - {low}) / ({high} - {low}) * {BINS_PER_PASS}), NULL)"
+    share = f"({column} - {low}) / ({high} - {low})"
+    return f"if({column} BETWEEN {low} AND {high}, floor({share} * {BINS_PER_PASS}), NULL)"
 
 
 def _summarize(rows: DataFrame, bin_of: Mapping[str, str]) -> tuple[int, dict[str, list[Bin]]]:

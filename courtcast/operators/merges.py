@@ -68,7 +68,8 @@ def _changes(table: StoredTable, delivered: DataFrame, **carried: Column) -> Dat
             *[value.alias(name) for name, value in carried.items()],
         )
     )
-    return last.join(matched, table.key, "left").where("applied IS NULL OR delivery > applied").fillna({"origin": "inserted"})
+    newer = last.join(matched, table.key, "left").where("applied IS NULL OR delivery > applied")
+    return newer.fillna({"origin": "inserted"})
 
 
 def update_season_stats(table: StoredTable, games: DataFrame) -> DataFrame:
@@ -107,7 +108,10 @@ def refresh_features(table: StoredTable, conferences: DataFrame, rankings: DataF
         .join(rank_snapshot(rankings), TEAM_SEASON, "left")
         .fillna({"rank": UNRANKED})
     )
-    strength_moved = f"coalesce(abs(conf_strength - old_conf_strength) > {NOISE}, NOT conf_strength <=> old_conf_strength)"
-    moved = materialize(strength_adjust(refreshed.where(f"rank != old_rank OR {strength_moved}")))
+    has_moved = f"""
+        rank != old_rank
+        OR abs(conf_strength - old_conf_strength) > {NOISE}
+        OR (conf_strength IS NULL) != (old_conf_strength IS NULL)"""
+    moved = materialize(strength_adjust(refreshed.where(has_moved)))
     table.upsert(moved.select(stored.columns))
     return moved

@@ -51,9 +51,13 @@ def _profile(table: str, rows: DataFrame) -> DataFrame:
 
 
 def feature_quantiles(
-    team_features: DataFrame, features: Sequence[str] = FEATURES, percentiles: Sequence[int] = PERCENTILES, accuracy: int = 1_000
+    team_features: DataFrame,
+    features: Sequence[str] = FEATURES,
+    percentiles: Sequence[int] = PERCENTILES,
+    accuracy: int = 1_000,
 ) -> DataFrame:
     """Percentiles of each feature per season from mergeable sketches, off by at most 1 / `accuracy` in rank."""
+    by_percentile = F.inline(F.arrays_zip(F.lit(list(percentiles)), "estimates")).alias("pct", "estimate")
     return (
         team_features.unpivot("season", list(features), "feature", "value")
         .where("value IS NOT NULL")
@@ -62,7 +66,8 @@ def feature_quantiles(
             F.count("*").alias("n_values"),
             F.percentile_approx("value", [pct / 100 for pct in percentiles], accuracy).alias("estimates"),
         )
-        .select("season", "feature", "n_values", F.inline(F.arrays_zip(F.lit(list(percentiles)), "estimates")).alias("pct", "estimate"))
+        .select("*", by_percentile)
+        .select("season", "feature", "pct", "n_values", "estimate")
     )
 
 

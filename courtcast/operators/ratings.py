@@ -33,7 +33,8 @@ def adjusted_leaderboard(league: League, places: int = 25) -> DataFrame:
     adjusted = strength_adjust(season_stats(league.games).join(strength, TEAM_SEASON))
     listed = adjusted.join(team_directory(league.teams).where("league_id IS NOT NULL"), "team_id")
     best = top_rows(listed, BRACKET, [F.round("adj_win_pct", 7).desc(), "team_id"], places, "place")
-    return best.selectExpr(*BRACKET, "place", "team_id", f"{DISPLAY_NAME} AS team_name", "n_games", "wins", "adj_win_pct")
+    name = f"{DISPLAY_NAME} AS team_name"
+    return best.selectExpr(*BRACKET, "place", "team_id", name, "n_games", "wins", "adj_win_pct")
 
 
 def power_ratings(league: League, model: SeedRankModel = SeedRankModel()) -> DataFrame:
@@ -70,8 +71,8 @@ def mean_win_chances(teams: DataFrame) -> DataFrame:
         F.col("n_hopeless") - 0.5,
         lambda total, rival: total + rival["weight"] * win_chance(F.col("weakness") - rival["weakness"]),
     )
-    rated = lookup(banded, opponents, BAND)
-    return rated.select(*teams.columns, "n_opponents", F.try_divide(F.greatest(expected_wins, F.lit(0.0)), "n_opponents").alias("rating"))
+    rating = F.try_divide(F.greatest(expected_wins, F.lit(0.0)), "n_opponents")
+    return lookup(banded, opponents, BAND).select(*teams.columns, "n_opponents", rating.alias("rating"))
 
 
 def _stand_ins(banded: DataFrame) -> DataFrame:
@@ -80,7 +81,8 @@ def _stand_ins(banded: DataFrame) -> DataFrame:
     moments = ", ".join(f"sum(cos({degree} * angle))" for degree in range(1, BAND_NODES))
     node_angles = ", ".join(double(math.pi * (node + 0.5) / BAND_NODES) for node in range(BAND_NODES))
     weight = f"aggregate(sequence(1, {BAND_NODES - 1}), double(n_teams), (w, k) -> w + 2 * moments[k - 1] * cos(k * a))"
-    stand_in = f"struct((band + (1 + cos(a)) / 2) * {double(BAND_WIDTH)} AS weakness, {weight} / {BAND_NODES} AS weight)"
+    weakness = f"(band + (1 + cos(a)) / 2) * {double(BAND_WIDTH)}"
+    stand_in = f"struct({weakness} AS weakness, {weight} / {BAND_NODES} AS weight)"
     return (
         banded.selectExpr(*BAND, f"{angle} AS angle")
         .groupBy(BAND)

@@ -25,6 +25,8 @@ from courtcast.sources.workspace import cached, materialize
 # How far the two sides of a team's equation are apart, per game.
 GAP = "(residual / (n_games + 1))"
 
+ROUTED_TEAM = [ROUTE, *TEAM_SEASON]
+
 
 def schedule_adjusted_margin(games: DataFrame, tolerance: float = 0.005, max_steps: int = 500) -> DataFrame:
     """Ratings with `rating = sum(margin + opponent's rating) / (n_games + 1)` to within `tolerance` for every team.
@@ -40,11 +42,8 @@ def schedule_adjusted_margin(games: DataFrame, tolerance: float = 0.005, max_ste
     )
     state = materialize(state.selectExpr("*", "0D AS rating", "0D AS direction", "0D AS effect"))
 
-    # The schedule is partitioned and sorted once; each step then moves only one value per team.
     salting = Salting.measure(sides, TEAM_SEASON, spread_by="opp_team_id")
-    key = [ROUTE, *TEAM_SEASON]
-    meetings = salting.spread(sides.groupBy(*TEAM_SEASON, "opp_team_id").agg(F.expr("count(*) AS n_met")), TEAM_SEASON)
-    with cached(meetings.repartition(shuffle_width(games.sparkSession), *key).sortWithinPartitions(key)) as schedule:
+    with cached(_schedule(sides, salting)) as schedule:
         last_size = step = None
         for _ in range(max_steps):
             state = materialize(_with_opponent_gaps(state, schedule, salting))
@@ -59,10 +58,16 @@ def schedule_adjusted_margin(games: DataFrame, tolerance: float = 0.005, max_ste
     raise RuntimeError(f"The ratings did not settle to {tolerance} within {max_steps} steps")
 
 
+def _schedule(sides: DataFrame, salting: Salting) -> DataFrame:
+    """How often each team met each opponent, partitioned once for the join of every step."""
+    meetings = sides.groupBy(*TEAM_SEASON, "opp_team_id").agg(F.expr("count(*) AS n_met"))
+    return salting.spread(meetings, TEAM_SEASON).repartition(shuffle_width(sides.sparkSession), *ROUTED_TEAM)
+
+
 def _with_opponent_gaps(state: DataFrame, schedule: DataFrame, salting: Salting) -> DataFrame:
     """Add the sum of the opponents' gaps over each team's games."""
     gaps = salting.replicate(state.selectExpr(*TEAM_SEASON, f"{GAP} AS gap"), TEAM_SEASON)
-    sent = schedule.join(gaps, [ROUTE, *TEAM_SEASON], "left").selectExpr(
+    sent = schedule.join(gaps.hint("shuffle_hash"), ROUTED_TEAM, "left").selectExpr(
         "season", "opp_team_id AS team_id", "n_met * gap AS gap"
     )
     return state.join(per_team(sent, "sum(gap) AS opponent_gaps"), TEAM_SEASON, "full")

@@ -135,8 +135,8 @@ def _in_chunks(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> D
     chunked = rows.join(F.broadcast(cuts), list(group), "left").withColumn("_chunk", F.lit(0))
     # A binary search for the number of cuts at or before each row.
     for power in reversed(range(n_cuts.bit_length())):
-        further = f"_chunk + {2**power}"
-        chunked = chunked.withColumn("_chunk", F.expr(f"if(get(_cuts, {further} - 1) <= {position}, {further}, _chunk)"))
+        is_past = f"get(_cuts, _chunk + {2**power - 1}) <= {position}"
+        chunked = chunked.withColumn("_chunk", F.expr(f"if({is_past}, _chunk + {2**power}, _chunk)"))
     # Passing the result through a generator keeps later filters from inlining all steps of the search.
     found = "inline(array(struct(_chunk, array_size(_cuts) AS _last_chunk)))"
     return chunked.selectExpr(*rows.columns, found)

@@ -53,10 +53,11 @@ def upsert_rankings(spark: SparkSession, data_dir: str, folder: str | None = Non
 def upsert_team_names(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Merge delivered names into the stored `directory`, and return every team's name before and after."""
     directory = names.team_directory(read_table(spark, data_dir, "teams")).selectExpr("*", "team_name AS old_name")
-    table = _stored_copy(merges.mergeable(directory), f"{state_dir(spark, 'upsert_team_names', folder)}/directory", ["team_id"])
+    path = f"{state_dir(spark, 'upsert_team_names', folder)}/directory"
+    table = _stored_copy(merges.mergeable(directory), path, ["team_id"])
     merges.upsert_team_names(table, _delivered(spark, data_dir, "teams"))
-    outcome = "CASE WHEN origin = 'inserted' THEN origin WHEN old_name <=> team_name THEN 'unchanged' ELSE 'updated' END"
-    return table.read().selectExpr("team_id", "old_name", "team_name", f"{outcome} AS outcome")
+    outcome = "if(origin = 'inserted', origin, if(old_name <=> team_name, 'unchanged', 'updated')) AS outcome"
+    return table.read().selectExpr("team_id", "old_name", "team_name", outcome)
 
 
 def incremental_season_stats(
@@ -83,7 +84,8 @@ def refresh_team_features(spark: SparkSession, data_dir: str, folder: str | None
     league, folder = League.from_parquet(spark, data_dir), state_dir(spark, "refresh_team_features", folder)
 
     def merge_rankings() -> StoredTable:
-        table = _stored_copy(merges.mergeable(ranks.late_rankings(league.rankings)), f"{folder}/late_rankings", RANKING_KEY)
+        late = merges.mergeable(ranks.late_rankings(league.rankings))
+        table = _stored_copy(late, f"{folder}/late_rankings", RANKING_KEY)
         merges.upsert_rankings(table, ranks.late_rankings(_delivered(spark, data_dir, "rankings")))
         return table
 
@@ -92,7 +94,9 @@ def refresh_team_features(spark: SparkSession, data_dir: str, folder: str | None
 
     tables = run_together(spark, {"rankings": merge_rankings, "features": store_features})
     moved = merges.refresh_features(tables["features"], league.conferences, tables["rankings"].read())
-    return moved.select(*TEAM_SEASON, "old_rank", "rank", "old_conf_strength", "conf_strength", "adj_win_pct", "adj_point_diff")
+    return moved.select(
+        *TEAM_SEASON, "old_rank", "rank", "old_conf_strength", "conf_strength", "adj_win_pct", "adj_point_diff"
+    )
 
 
 def _ingest(spark: SparkSession, data_dir: str, kind: str, folder: str) -> DataFrame:

@@ -54,14 +54,20 @@ def early_stopping_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_frame(spark, rows, "model string, iteration int, train_loss double, val_loss double, is_best boolean")
 
 
-def tabular_pair_scores(spark: SparkSession, data_dir: str, folder: str | None = None, *, season: int = FORECAST_SEASON) -> DataFrame:
+def tabular_pair_scores(
+    spark: SparkSession, data_dir: str, folder: str | None = None, *, season: int = FORECAST_SEASON
+) -> DataFrame:
     """Store the three tabular models, and score the games that could happen in a season with them as loaded."""
-    return _pair_scores(spark, data_dir, catalog.TABULAR_MODELS, output_dir(spark, "tabular_pair_scores", folder), season)
+    folder = output_dir(spark, "tabular_pair_scores", folder)
+    return _pair_scores(spark, data_dir, catalog.TABULAR_MODELS, folder, season)
 
 
-def sequence_pair_scores(spark: SparkSession, data_dir: str, folder: str | None = None, *, season: int = FORECAST_SEASON) -> DataFrame:
+def sequence_pair_scores(
+    spark: SparkSession, data_dir: str, folder: str | None = None, *, season: int = FORECAST_SEASON
+) -> DataFrame:
     """Store the sequence model, and score the games that could happen in a season with it as loaded."""
-    return _pair_scores(spark, data_dir, ["sequence"], output_dir(spark, "sequence_pair_scores", folder), season).drop("model")
+    folder = output_dir(spark, "sequence_pair_scores", folder)
+    return _pair_scores(spark, data_dir, ["sequence"], folder, season).drop("model")
 
 
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +104,9 @@ def _tabular_set(spark: SparkSession, data_dir: str) -> TrainingSet:
     return training_sets.tabular_training_set(League.from_parquet(spark, data_dir))
 
 
-def _train(spark: SparkSession, data_dir: str, names: Sequence[str]) -> tuple[dict[str, WinModel], dict[str, TrainingSet]]:
+def _train(
+    spark: SparkSession, data_dir: str, names: Sequence[str]
+) -> tuple[dict[str, WinModel], dict[str, TrainingSet]]:
     sets = catalog.build_training_sets(League.from_parquet(spark, data_dir), names)
     return catalog.train_models(sets, names), sets
 

@@ -47,43 +47,63 @@ def pair_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_round_odds(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Each team's exact chance of surviving every round of its bracket."""
+    folder = state_dir(spark, "exact_round_odds", folder)
     league = League.from_parquet(spark, data_dir)
-    return brackets.exact_round_odds(_playable_brackets(league, state_dir(spark, "exact_round_odds", folder)))
+    return brackets.exact_round_odds(_playable_brackets(league, folder))
 
 
 def favourite_bracket(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Every bracket filled in with the favourite of each game."""
+    folder = state_dir(spark, "favourite_bracket", folder)
     league = League.from_parquet(spark, data_dir)
-    return knockout.favourite_bracket(_playable_brackets(league, state_dir(spark, "favourite_bracket", folder)))
+    return knockout.favourite_bracket(_playable_brackets(league, folder))
 
 
-def knockout_outcomes(spark: SparkSession, data_dir: str, folder: str | None = None, *, n_trials: int = TRIALS) -> DataFrame:
+def knockout_outcomes(
+    spark: SparkSession, data_dir: str, folder: str | None = None, *, n_trials: int = TRIALS
+) -> DataFrame:
     """Every game of every bracket in each trial, with its teams, chance and winner."""
+    folder = state_dir(spark, "knockout_outcomes", folder)
     league = League.from_parquet(spark, data_dir)
-    return knockout.knockout_outcomes(_playable_brackets(league, state_dir(spark, "knockout_outcomes", folder)), n_trials)
+    return knockout.knockout_outcomes(_playable_brackets(league, folder), n_trials)
 
 
-def advancement_odds(spark: SparkSession, data_dir: str, folder: str | None = None, *, n_trials: int = TRIALS) -> DataFrame:
+def advancement_odds(
+    spark: SparkSession, data_dir: str, folder: str | None = None, *, n_trials: int = TRIALS
+) -> DataFrame:
     """How often each team reaches each stage when every bracket is played many times."""
+    folder = state_dir(spark, "advancement_odds", folder)
     league = League.from_parquet(spark, data_dir)
-    return knockout.advancement_odds(_playable_brackets(league, state_dir(spark, "advancement_odds", folder)), n_trials)
+    return knockout.advancement_odds(_playable_brackets(league, folder), n_trials)
 
 
 def champion_board(
-    spark: SparkSession, data_dir: str, folder: str | None = None, *, season: int = FORECAST_SEASON, n_trials: int = TRIALS
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    *,
+    season: int = FORECAST_SEASON,
+    n_trials: int = TRIALS,
 ) -> DataFrame:
     """Each league's likely champions by name, most titles first."""
+    folder = state_dir(spark, "champion_board", folder)
     league = League.from_parquet(spark, data_dir).in_season(season)
-    odds = knockout.advancement_odds(_playable_brackets(league, state_dir(spark, "champion_board", folder)), n_trials)
+    odds = knockout.advancement_odds(_playable_brackets(league, folder), n_trials)
     return knockout.champion_board(names.with_team_names(odds, league.teams)).drop("season")
 
 
 def round_board(
-    spark: SparkSession, data_dir: str, folder: str | None = None, *, season: int = FORECAST_SEASON, n_trials: int = TRIALS
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    *,
+    season: int = FORECAST_SEASON,
+    n_trials: int = TRIALS,
 ) -> DataFrame:
     """For each stage before the title, teams by name, those that reach it most often first."""
+    folder = state_dir(spark, "round_board", folder)
     league = League.from_parquet(spark, data_dir).in_season(season)
-    odds = knockout.advancement_odds(_playable_brackets(league, state_dir(spark, "round_board", folder)), n_trials)
+    odds = knockout.advancement_odds(_playable_brackets(league, folder), n_trials)
     return knockout.round_board(names.with_team_names(odds, league.teams)).drop("season", "survivors")
 
 
@@ -96,7 +116,8 @@ def precise_title_odds(
     n_trials: int = PRECISE_TRIALS,
 ) -> DataFrame:
     """Title odds with standard errors from a long run of trials. Given the same folder, a stopped run carries on."""
-    league, folder = League.from_parquet(spark, data_dir).in_season(season), state_dir(spark, "precise_title_odds", folder)
+    folder = state_dir(spark, "precise_title_odds", folder)
+    league = League.from_parquet(spark, data_dir).in_season(season)
     return long_runs.title_odds(_playable_brackets(league, folder), f"{folder}/{season}", n_trials).drop("season")
 
 
@@ -111,7 +132,8 @@ def seeded_draw_odds(spark: SparkSession, data_dir: str, folder: str | None = No
 def live_title_odds(spark: SparkSession, data_dir: str, *, day: int = SECOND_ROUND_END_DAY) -> DataFrame:
     """Title odds under the true draw, before the playoffs and given the results up to a day."""
     league = League.from_parquet(spark, data_dir)
-    return brackets.live_title_odds(league.tourney_seeds, league.rankings, league.playoff_games.where(f"day_num <= {day}"))
+    known = league.playoff_games.where(f"day_num <= {day}")
+    return brackets.live_title_odds(league.tourney_seeds, league.rankings, known)
 
 
 def _playable_brackets(league: League, folder: str) -> DataFrame:

@@ -51,7 +51,8 @@ def seed_matchup_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log loss and accuracy of four fixed scorers: the bar that trained models must clear."""
     league = League.from_parquet(spark, data_dir)
-    return metrics.baseline_metrics(league.playoff_games, features.seeds_and_ranks(league.tourney_seeds, league.rankings))
+    known = features.seeds_and_ranks(league.tourney_seeds, league.rankings)
+    return metrics.baseline_metrics(league.playoff_games, known)
 
 
 def calibration_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtcast.operators import features, metrics, ranks, records
+from courtcast.operators import features, matchups, metrics, ranks, records
+from courtcast.operators.skew import Salting
 from courtcast.sources.league import League, read_table
 from courtcast.sources.schemas import TEAM_SEASON
 from courtcast.sources.workspace import cached, state_dir
@@ -26,7 +27,11 @@ def stream_recent_games(spark: SparkSession, data_dir: str, folder: str | None =
     """Keep each team's last 15 games current, with late results put in their place."""
     folder = state_dir(spark, "stream_recent_games", folder)
     return tables.keep_recent_games(stream_table(spark, data_dir, "games", folder), folder).selectExpr(
-        *TEAM_SEASON, "n_games", "array_max(latest.day_num) AS last_day", "latest.margin AS margins", "latest.points AS points"
+        *TEAM_SEASON,
+        "n_games",
+        "array_max(latest.day_num) AS last_day",
+        "latest.margin AS margins",
+        "latest.points AS points",
     )
 
 
@@ -48,5 +53,8 @@ def stream_playoff_metrics(spark: SparkSession, data_dir: str, folder: str | Non
     """Track the fixed model's hits and log loss per day as playoff results arrive."""
     league, folder = League.from_parquet(spark, data_dir), state_dir(spark, "stream_playoff_metrics", folder)
     results = stream_table(spark, data_dir, "playoff_games", folder)
+    # Adaptive execution is off in stateful streams, so busy teams are salted up front.
+    teams = matchups.mirror_matchups(league.playoff_games)
+    salting = Salting.measure(teams, ["season", "team_a"], spread_by="game_id")
     with cached(features.seeds_and_ranks(league.tourney_seeds, league.rankings)) as known:
-        return tables.keep_aggregate(metrics.daily_metrics(results, known), ["season", "day_num"], folder)
+        return tables.keep_aggregate(metrics.daily_metrics(results, known, salting), ["season", "day_num"], folder)

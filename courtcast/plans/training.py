@@ -43,13 +43,15 @@ def tabular_training_set(spark: SparkSession, data_dir: str, folder: str | None
     training = training_sets.tabular_training_set(League.from_parquet(spark, data_dir))
     training.scaler.save(spark, folder)
     scaled = scaling.standardize(splits.shuffle_rows(training.samples, SAMPLE_KEY), training.scaler, "_diff")
-    return scaling.impute_median(scaled, training.scaler, "_diff").selectExpr(*SAMPLE_COLUMNS, *DIFF_COLUMNS, *FEATURE_Z)
+    filled = scaling.impute_median(scaled, training.scaler, "_diff")
+    return filled.selectExpr(*SAMPLE_COLUMNS, *DIFF_COLUMNS, *FEATURE_Z)
 
 
 def game_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standardized differences split by whole games, scaled with the statistics of the training side alone."""
     training = training_sets.leak_free_training_set(League.from_parquet(spark, data_dir))
-    return scaling.standardize(training.samples, training.scaler, "_diff").selectExpr(*SAMPLE_COLUMNS, "is_val", *FEATURE_Z)
+    scaled = scaling.standardize(training.samples, training.scaler, "_diff")
+    return scaled.selectExpr(*SAMPLE_COLUMNS, "is_val", *FEATURE_Z)
 
 
 def feature_scaler_fit(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

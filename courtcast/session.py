@@ -21,6 +21,15 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even where the step after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Iterative jobs checkpoint every step; let Spark drop the steps that are no longer needed.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streams keep a row per team, which need not fit the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Jobs share most of their stages, so keep more generated classes than the default hundred.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column operation triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from courtcast.functions.csv_text import has_stray_quotes, parse_integer, split_fields, split_lines
 from courtcast.operators.skew import lookup
 from courtcast.session import shuffle_width
-from courtcast.sources.schemas import BOX_SCORE, HEADERS, published_fields
+from courtcast.sources.schemas import BOX_SCORE, HEADERS, TEXT, published_fields
 from courtcast.sources.stored_table import StoredTable
 from courtcast.sources.workspace import cached
 
@@ -38,7 +37,8 @@ def header_check(csv_files: DataFrame) -> DataFrame:
             "size(array_remove(slice(lines, 2, size(lines)), '')) AS n_lines",
         )
     )
-    return checked.withColumn("loadable", F.col("kind").isin(*KINDS) & F.expr("size(missing_names) = 0 AND n_lines > 0"))
+    loadable = F.col("kind").isin(*KINDS) & F.expr("size(missing_names) = 0 AND n_lines > 0")
+    return checked.withColumn("loadable", loadable)
 
 
 def parse_deliveries(csv_files: DataFrame, kind: str) -> DataFrame:
@@ -47,26 +47,18 @@ def parse_deliveries(csv_files: DataFrame, kind: str) -> DataFrame:
     The status is the first that applies of `bad_header` (a needed name is missing), `bad_width` (stray quotes, or
     not as many fields as the header), `bad_value` and `ok`. Values are null unless it is `ok`.
     """
-    texts, values, checks = [], [], []
-    for index, field in enumerate(published_fields(kind)):
-        text, is_text = f"{field.name}_text", isinstance(field.dataType, StringType)
-        cell = f"get(fields, positions[{index}] - 1)"
-        texts.append(f"{cell if is_text else f'trim({cell})'} AS {text}")
-        value = f"if({text} = '', NULL, {text})" if is_text else parse_integer(text, field.dataType)
-        values.append(f"{value} AS {field.name}")
-        checks.append(f"({field.name} IS NOT NULL OR {text} = '')" if field.name in MAY_BE_EMPTY else f"{field.name} IS NOT NULL")
+    names = value_columns(kind)
+    checks = [f"({name} IS NOT NULL OR ({name in MAY_BE_EMPTY} AND {name}_text = ''))" for name in names]
     status = f"""
         CASE WHEN array_contains(positions, 0) THEN 'bad_header'
              WHEN has_stray_quotes OR size(fields) != width THEN 'bad_width'
              WHEN {" AND ".join(checks)} THEN 'ok'
              ELSE 'bad_value' END AS status"""
     return (
-        _data_lines(csv_files, kind)
-        .selectExpr("*", *texts)
-        .selectExpr("*", *values)
+        _with_values(_data_lines(csv_files, kind), kind)
         # A generator keeps filters on the status from being pushed into, and repeating, the parsing.
-        .selectExpr(*ARRIVAL, "line", f"inline(array(struct({status}, {', '.join(value_columns(kind))})))")
-        .selectExpr(*ARRIVAL, "line", "status", *[f"if(status = 'ok', {name}, NULL) AS {name}" for name in value_columns(kind)])
+        .selectExpr(*ARRIVAL, "line", f"inline(array(struct({status}, {', '.join(names)})))")
+        .selectExpr(*ARRIVAL, "line", "status", *[f"if(status = 'ok', {name}, NULL) AS {name}" for name in names])
     )
 
 
@@ -120,3 +112,17 @@ def _data_lines(csv_files: DataFrame, kind: str) -> DataFrame:
         .repartition(shuffle_width(csv_files.sparkSession), "file_id", "line_no")
         .select("*", F.inline(F.array(cut)))
     )
+
+
+def _with_values(lines: DataFrame, kind: str) -> DataFrame:
+    """Add each needed field as `<column>_text`, and its typed value, which is null if it is empty or invalid."""
+    texts, values = [], []
+    for index, field in enumerate(published_fields(kind)):
+        cell, text = f"get(fields, positions[{index}] - 1)", f"{field.name}_text"
+        if field.dataType == TEXT:
+            texts.append(f"{cell} AS {text}")
+            values.append(f"nullif({text}, '') AS {field.name}")
+        else:
+            texts.append(f"trim({cell}) AS {text}")
+            values.append(f"{parse_integer(text, field.dataType)} AS {field.name}")
+    return lines.selectExpr("*", *texts).selectExpr("*", *values)

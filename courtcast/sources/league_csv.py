@@ -49,26 +49,31 @@ def read_league_csv(spark: SparkSession, path: str, table: str, headers: Mapping
     own names. Other columns are ignored and an empty field is null. A missing header, a value of the wrong type or
     a file whose header differs from the first one's is an error.
     """
-    schema = SCHEMAS[table]
-    headers = headers or {name: name for name in schema.names if name != "loaded_at"}
-    needed = {headers[field.name]: field.dataType for field in schema if field.name in headers}
+    columns = SCHEMAS[table].names
+    headers = headers or {name: name for name in columns if name != "loaded_at"}
+    needed = {headers[field.name]: field.dataType for field in SCHEMAS[table] if field.name in headers}
     first_line = spark.read.text(path, lineSep="\n").first()
     header = first_line.value.removeprefix("\N{BYTE ORDER MARK}") if first_line else ""
     found = next(csv.reader([header]))
-    # Only text can hold a line break. Files without text columns are read line by line, so they can be split.
-    options = {**DIALECT, "multiLine": StringType() in needed.values()}
-    if options["multiLine"] and header.endswith("\r"):
-        # Left to detect the line ending, the reader would also rewrite it inside quoted fields.
-        options["lineSep"] = "\r\n"
     if missing := [name for name in needed if name not in found]:
         raise ValueError(f"{path} cannot be loaded as {table}: its header lacks {', '.join(missing)}")
-    in_file_order = StructType([StructField(name, needed.get(name, StringType())) for name in found])
-    rows = spark.read.options(**options).csv(path, in_file_order, mode="FAILFAST", enforceSchema=False)
-    return rows.select(
-        *[(F.col(headers[name]) if name in headers else F.expr(GIVEN_AT_LOAD[name])).alias(name) for name in schema.names]
+
+    reader = spark.read.options(**DIALECT, mode="FAILFAST", enforceSchema=False)
+    if _has_line_breaks_in_fields(spark, path):
+        # Left to detect CRLF by itself, the reader would also rewrite it inside the fields.
+        reader = reader.options(multiLine=True, **({"lineSep": "\r\n"} if header.endswith("\r") else {}))
+    rows = reader.csv(path, StructType([StructField(name, needed.get(name, StringType())) for name in found]))
+    return rows.selectExpr(
+        *[f"`{headers[name]}` AS {name}" if name in headers else f"{GIVEN_AT_LOAD[name]} AS {name}" for name in columns]
     )
 
 
+def _has_line_breaks_in_fields(spark: SparkSession, path: str) -> bool:
+    """Whether any line leaves a quote open. Only then must each file be read by one task from start to end."""
+    odd_quotes = F.col("value").contains('"') & (F.regexp_count("value", F.lit('"')).bitwiseAND(1) == 1)
+    return spark.read.text(path).where(odd_quotes).count() > 0
+
+
 def csv_league(spark: SparkSession, csv_dir: str) -> League:
     """The league in six folders of CSV files that are named like the tables and headed like their columns."""
     return League(lambda table: read_league_csv(spark, f"{csv_dir}/{table}", table))
@@ -80,7 +85,8 @@ def published_league(spark: SparkSession, csv_dir: str) -> League:
 
 
 def store_league(spark: SparkSession, league: League, data_dir: str) -> League:
-    """Store all six tables as typed Parquet in a new input folder. Every header is checked before anything is written."""
+    """Store the six tables as typed Parquet in a new input folder. All headers are checked before the first write."""
     tables = run_together(spark, {name: partial(league.table, name) for name in LEAGUE_TABLES})
-    run_together(spark, {name: partial(rows.write.parquet, table_path(data_dir, name)) for name, rows in tables.items()})
+    writes = {name: partial(rows.write.parquet, table_path(data_dir, name)) for name, rows in tables.items()}
+    run_together(spark, writes)
     return League.from_parquet(spark, data_dir)

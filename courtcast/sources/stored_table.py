@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -30,7 +30,7 @@ class StoredTable:
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), max_changes: int = 16):
         newest = files.last_entry(spark, f"{path}/versions")
-        self._version = files.read_json(spark, newest) if newest else {"number": 0, "parts": [], "key": [], "mark": None}
+        self._version = files.read_json(spark, newest) if newest else {"number": 0, "parts": [], "mark": None}
         self.spark, self.path, self.max_changes = spark, path, max_changes
         self.key = self._version["key"] if newest else list(key)
 
@@ -99,9 +99,7 @@ class StoredTable:
 
 def report(findings: DataFrame, path: str, subject: str) -> int:
     """Store all rows that a job had to set aside, warn if there are any, and return how many."""
-    counted = Observation()
-    StoredTable(findings.sparkSession, path).replace(findings.observe(counted, F.count("*").alias("rows")))
-    found = counted.get["rows"]
+    found = StoredTable(findings.sparkSession, path).replace(findings).count()
     if found:
         log.warning("%s: %d, listed in %s", subject, found, path)
     return found

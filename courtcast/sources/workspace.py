@@ -26,7 +26,7 @@ def shared_dir(spark: SparkSession) -> str:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"Set {SHARED_DIR_SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="courtcast-")
-    if context.getCheckpointDir() is None:
+    if not f"{context.getCheckpointDir()}/".startswith(f"{files.qualified(spark, folder)}/"):
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 

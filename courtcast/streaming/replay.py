@@ -14,6 +14,7 @@ from courtcast.sources.schemas import SCHEMAS
 
 BACKLOG_BATCHES = 3
 PIECES_PER_BATCH = 4
+MAX_FILES_PER_BATCH = 10_000
 
 
 def stream_table(
@@ -28,7 +29,7 @@ def stream_table(
     if files.is_file(spark, folder):
         folder = _cut_once(read_table(spark, data_dir, table), work_dir, n_batches * PIECES_PER_BATCH)
     n_files = len(spark.read.schema(SCHEMAS[table]).parquet(folder).inputFiles())
-    files_per_batch = max(1, math.ceil(n_files / n_batches))
+    files_per_batch = min(max(1, math.ceil(n_files / n_batches)), MAX_FILES_PER_BATCH)
     return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 

@@ -68,14 +68,16 @@ def keep_recent_games(games: DataFrame, folder: str, n: int = SEQUENCE_LENGTH) -
             return
         margins = game_margins(arrived)
         changed = per_team(margins, "count(*) AS n_games").join(latest_games(margins, n), TEAM_SEASON)
-        if table.exists:
-            before = table.read().selectExpr(*TEAM_SEASON, "n_games AS n_before", "latest AS before")
-            changed = (
-                changed.join(before, TEAM_SEASON, "left")
-                .selectExpr("*", "sort_array(concat(latest, coalesce(before, array())), false) AS newest_first")
-                .selectExpr(*TEAM_SEASON, "n_games + coalesce(n_before, 0) AS n_games", f"reverse(slice(newest_first, 1, {n})) AS latest")
-            )
-        table.upsert(changed, mark=batch)
+        table.upsert(_after(table.read(), changed, n) if table.exists else changed, mark=batch)
 
     catch_up(games, f"{folder}/checkpoint", apply)
     return table.read()
+
+
+def _after(stored: DataFrame, arrived: DataFrame, n: int) -> DataFrame:
+    """The count and the last `n` of the stored and the arrived games together, for the teams that have new ones."""
+    before = stored.selectExpr(*TEAM_SEASON, "n_games AS n_before", "latest AS before")
+    newest_first = "sort_array(concat(latest, coalesce(before, array())), false)"
+    return arrived.join(before, TEAM_SEASON, "left").selectExpr(
+        *TEAM_SEASON, "n_games + coalesce(n_before, 0) AS n_games", f"reverse(slice({newest_first}, 1, {n})) AS latest"
+    )

@@ -38,7 +38,9 @@ def write_tables(folder: Path, **tables: list[tuple]) -> str:
     return str(folder)
 
 
-def game(game_id: int, w_team: int, l_team: int, w_score=70, l_score=60, season=2026, day=10, loaded_at=LOADED) -> tuple:
+def game(
+    game_id: int, w_team: int, l_team: int, w_score=70, l_score=60, season=2026, day=10, loaded_at=LOADED
+) -> tuple:
     return game_id, season, day, w_team, w_score, l_team, l_score, 25, 55, 10, 22, 56, 12, loaded_at
 
 
@@ -124,12 +126,14 @@ def _conferences() -> list[tuple]:
 
 def _teams() -> list[tuple]:
     names = {1: None, 2: "", 3: "  Padded ", 4: 'Comma, "Quote"', 5: "Ясень 🏀", 6: "x" * 5_000}
-    rows = [(team, team, names.get(team, f"Team {team}"), min(team // 70 + team // 98 + 1, 3)) for team in TEAMS if team % 31]
+    listed = [team for team in TEAMS if team % 31]
+    rows = [(team, team, names.get(team, f"Team {team}"), 1 + (team >= 70) + (team >= 98)) for team in listed]
     return [*rows, (0, OUTSIDER, "Outside", None), (200, 8, "Renamed", 2), (201, 9, None, None), (-1, 10, "Older", 2)]
 
 
 def _csv_files() -> list[tuple]:
     box = "20,50,9,19,51,8"
+    bad_scores = ("", "n/a", "7.0", "+7", "7 1", "\t7", "٧", "1e2", '7"1', '"7"1', '"7')
     games = [
         f"2026,50,1,71,2,60,{box}",
         f"2026,50,1,72,2,60,{box}",
@@ -140,16 +144,19 @@ def _csv_files() -> list[tuple]:
         f"2026,53,9223372036854775807,-0,-9223372036854775808,0060,{box}",
         f"2026,54,9223372036854775808,71,2,60,{box}",
         f"2147483648,54,1,71,2,60,{box}",
-        *[f"2026,55,1,{score},2,60,{box}" for score in ("", "n/a", "7.0", "+7", "7 1", "\t7", "٧", "1e2", '7"1', '"7"1', '"7')],
+        *[f"2026,55,1,{score},2,60,{box}" for score in bad_scores],
         "2026,56,1",
         f"2026,57,1,71,2,60,{box},",
         " ",
     ]
-    ranks = ["2026,133,POM,1,90", "2026,133,POM,2,", "2026,133,POM,7,3", '2026,130," a,""b"" ",3,4', "2026,130,,3,4", "2026,5,POM,4,1"]
-    names = ["1,First", '3,"  Padded "', "2,", '4,"A, ""B"""', "500,New", "501,", " 8 ,Again", "x,No", '5,Stray"', f'6,"{"y,"* 4_000}"']
+    noted = [f'"a,b",2026,50,1,73,2,60,{box},1999', f",2025,58,1,73,2,60,{box},"]
+    ranks = ["2026,133,POM,1,90", "2026,133,POM,2,", "2026,133,POM,7,3"]
+    ranks += ['2026,130," a,""b"" ",3,4', "2026,130,,3,4", "2026,5,POM,4,1"]
+    names = ["1,First", '3,"  Padded "', "2,", '4,"A, ""B"""', "500,New", "501,"]
+    names += [" 8 ,Again", "x,No", '5,Stray"', f'6,"{"y,"* 4_000}"']
     texts = [
         ("games", "\n".join([GAME_HEADER, *games])),
-        ("games", f"﻿Note,{GAME_HEADER},Season\r\n\"a,b\",2026,50,1,73,2,60,{box},1999\r\n,2025,58,1,73,2,60,{box},\r\n"),
+        ("games", "\r\n".join([f"\N{BYTE ORDER MARK}Note,{GAME_HEADER},Season", *noted, ""])),
         ("games", f"{GAME_HEADER.lower()}\n{games[0]}\n"),
         ("games", f"{GAME_HEADER}\n{games[0]}\r"),
         ("games", f"\n{GAME_HEADER}\n{games[0]}"),
@@ -163,4 +170,4 @@ def _csv_files() -> list[tuple]:
         ("teams", "TeamName,TeamID\nSecond,1\n"),
         ("teams", "TeamID, TeamName\n1,Ignored\n"),
     ]
-    return [(100 - number, kind, LOADED + timedelta(days=number // 2), text) for number, (kind, text) in enumerate(texts)]
+    return [(100 - n, kind, LOADED + timedelta(days=n // 2), text) for n, (kind, text) in enumerate(texts)]

@@ -52,7 +52,9 @@ def test_exact_odds_equal_the_sum_over_all_possible_tournaments(spark):
     assert {(row.team_id, row.survivors): row.odds for row in found} == pytest.approx(dict(expected))
 
 
-@pytest.mark.parametrize("operator", [brackets.exact_round_odds, knockout.knockout_outcomes, knockout.favourite_bracket])
+@pytest.mark.parametrize(
+    "operator", [brackets.exact_round_odds, knockout.knockout_outcomes, knockout.favourite_bracket]
+)
 def test_a_field_that_does_not_fill_a_bracket_is_refused(spark, operator):
     with pytest.raises(PySparkException, match="3 teams does not fill a bracket"):
         operator(bracket_of(spark, {(0, 1): 0.5, (0, 2): 0.5, (1, 2): 0.5})).collect()
@@ -118,7 +120,8 @@ def test_boards_order_the_forecast_seasons_odds_by_name(spark, odd_dir):
     names = connect(odd_dir).sql(TEAM_NAME_MAP_SQL).df()
     expected = odds.advancement_odds(spark, odd_dir).where("season = 2026").toPandas().merge(names)
     expected = expected.sort_values(["advanced", "team_id"], ascending=[False, True])
-    expected = expected.assign(place=expected.groupby(["league_id", "survivors"]).cumcount() + 1, titles=expected.advanced)
+    places = expected.groupby(["league_id", "survivors"]).cumcount() + 1
+    expected = expected.assign(place=places, titles=expected.advanced)
     for job, stages in ((odds.champion_board, expected.survivors == 1), (odds.round_board, expected.survivors > 1)):
         board = job(spark, odd_dir)
         assert sorted(board.collect()) == sorted(expected[stages][board.columns].itertuples(index=False, name=None))

@@ -9,7 +9,8 @@ from tests.compare import assert_same_rows
 from tests.leagues import frame, odd_league
 
 # Made-up names with everything that a CSV reader could trip over.
-NAMES = [" padded ", " ", "a,b", '"', '"a" "b"', "back\\", '\\"', "one\ntwo", "one\r\ntwo", "cr\r", "#1", "Ясень 🏀", "null"]
+NAMES = [" padded ", " ", "a,b", '"', '"a" "b"', "back\\", '\\"', "#1", "Ясень 🏀", "null"]
+BROKEN_NAMES = ["one\ntwo", "one\r\ntwo", "cr\r"]
 
 
 def write_csv(path: Path, header, rows, ending="\n", encoding="utf-8") -> str:
@@ -19,22 +20,35 @@ def write_csv(path: Path, header, rows, ending="\n", encoding="utf-8") -> str:
     return str(path)
 
 
+@pytest.mark.parametrize("names", [NAMES, NAMES + BROKEN_NAMES])
 @pytest.mark.parametrize(("ending", "encoding"), [("\n", "utf-8"), ("\r\n", "utf-8-sig")])
-def test_text_survives_and_columns_bind_by_name(spark, tmp_path, ending, encoding):
-    rows = [(name, "x", 2**40, number, number) for number, name in enumerate([*NAMES, ""])]
-    path = write_csv(tmp_path / "teams.csv", ["team_name", "note", "league_id", "team_id", "row_pos"], rows, ending, encoding)
+def test_text_survives_and_columns_bind_by_name(spark, tmp_path, ending, encoding, names):
+    header = ["team_name", "note", "league_id", "team_id", "row_pos"]
+    rows = [(name, "x", 2**40, number, number) for number, name in enumerate([*names, ""])]
+    path = write_csv(tmp_path / "teams.csv", header, rows, ending, encoding)
     loaded = league_csv.read_league_csv(spark, path, "teams")
 
     assert loaded.schema == SCHEMAS["teams"]
-    assert sorted(loaded.collect()) == [(number, number, name, 2**40) for number, name in enumerate([*NAMES, None])]
+    assert sorted(loaded.collect()) == [(number, number, name, 2**40) for number, name in enumerate([*names, None])]
 
 
-def test_what_spark_writes_in_the_same_dialect_comes_back(spark, tmp_path):
-    teams = frame(spark, "teams", [(number, 1, name, None) for number, name in enumerate([*NAMES, None, ""])])
-    teams.select("league_id", "team_id", "row_pos", "team_name").write.options(**league_csv.DIALECT).csv(f"{tmp_path}/teams")
+@pytest.mark.parametrize("names", [NAMES, NAMES + BROKEN_NAMES, ["lone\rreturn"]])
+def test_what_spark_writes_in_the_same_dialect_comes_back(spark, tmp_path, names):
+    teams = frame(spark, "teams", [(number, 1, name, None) for number, name in enumerate([*names, None, ""])])
+    reordered = teams.select("league_id", "team_id", "row_pos", "team_name")
+    reordered.write.options(**league_csv.DIALECT).csv(f"{tmp_path}/teams")
     assert_same_rows(league_csv.read_league_csv(spark, f"{tmp_path}/teams", "teams"), teams.replace("", None))
 
 
+def test_a_large_file_is_split_between_tasks_and_keeps_its_order(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "4k"})
+    path = write_csv(tmp_path / "teams.csv", ["TeamID", "TeamName"], [(number, 'a,"b"') for number in range(3_000)])
+    loaded = league_csv.read_league_csv(spark, path, "teams", HEADERS)
+
+    assert loaded.rdd.getNumPartitions() > 8
+    assert [row.team_id for row in loaded.orderBy("row_pos").collect()] == list(range(3_000))
+
+
 def test_a_missing_column_is_named(spark, tmp_path):
     path = write_csv(tmp_path / "conferences.csv", ["season", "TEAM_ID"], [(2026, 1)])
     with pytest.raises(ValueError, match="header lacks team_id, conf"):

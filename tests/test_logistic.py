@@ -59,7 +59,8 @@ def test_coefficients_agree_with_mllib(spark, odd_dir, rows):
 def test_the_model_is_the_minimizer_of_the_training_rows_alone(spark, odd_dir, rows):
     scored = rows.merge(modelling.logistic_model(spark, odd_dir).toPandas(), on=SAMPLE_KEY, how="left")
     fitting = scored[~scored.is_val]
-    np.testing.assert_allclose(scored.p, chances(scored[FEATURE_Z], minimizer(fitting[FEATURE_Z], fitting.target)), atol=1e-7)
+    weights = minimizer(fitting[FEATURE_Z], fitting.target)
+    np.testing.assert_allclose(scored.p, chances(scored[FEATURE_Z], weights), atol=1e-7)
 
 
 def test_the_intercept_is_penalized(spark):

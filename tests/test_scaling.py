@@ -39,7 +39,7 @@ def test_statistics_are_exact_for_awkward_distributions(spark, n):
         "crowded": np.where(random.random(n) < 0.9, 1 + random.integers(0, 999, n) * 2.0**-52, 1e9),
         "gappy": np.where(random.random(n) < 0.3, np.nan, random.exponential(5, n)),
     }
-    rows = columns_frame(spark, **{name: [None if np.isnan(x) else x for x in values] for name, values in columns.items()})
+    rows = columns_frame(spark, **{name: np.where(np.isnan(values), None, values) for name, values in columns.items()})
     scaler = fit_scaler(rows, list(columns))
     for name, values in columns.items():
         filled = np.where(np.isnan(values), np.nanmedian(values), values)

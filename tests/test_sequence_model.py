@@ -41,13 +41,16 @@ def test_gradients_match_finite_differences_in_every_layer(batch):
     log_odds, backward = network.forward(weights, samples, kept)
     gradient = backward(sigmoid(log_odds) - target)
 
+    def loss(trial):
+        return log_losses(network.forward(trial, samples, kept)[0], target).sum()
+
     for name in network.layer_shapes(5):
         for rows in (slice(-1), slice(-1, None)):
             nudge = np.zeros_like(weights)
             part = network.split_layers(nudge, 5)[name][rows]
             part[:] = random.normal(0, 1e-7, part.shape)
-            up, down = (log_losses(network.forward(weights + n, samples, kept)[0], target).sum() for n in (nudge, -nudge))
-            assert gradient @ nudge == pytest.approx((up - down) / 2, rel=1e-5, abs=1e-14), name
+            rise = loss(weights + nudge) - loss(weights - nudge)
+            assert gradient @ nudge == pytest.approx(rise / 2, rel=1e-5, abs=1e-14), name
 
 
 def test_the_first_adam_update_moves_weights_by_the_learning_rate(batch):
