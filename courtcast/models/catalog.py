@@ -43,11 +43,24 @@ def build_training_sets(league: League, names: Sequence[str]) -> dict[str, Train
 
 
 def train_models(
-    sets: Mapping[str, TrainingSet], names: Sequence[str], options: Mapping[str, Mapping] | None = None
+    sets: Mapping[str, TrainingSet],
+    names: Sequence[str],
+    options: Mapping[str, Mapping] | None = None,
+    folder: str | None = None,
 ) -> dict[str, WinModel]:
-    """Train the named models side by side. `options` holds keyword arguments for their learners, by name."""
-    fits = {name: partial(LEARNERS[name], sets[input_kind(name)], **(options or {}).get(name, {})) for name in names}
-    return run_together(sets[input_kind(names[0])].samples.sparkSession, fits)
+    """Train the named models side by side, and store each in `folder`, if that is given, as soon as it is done.
+
+    `options` holds keyword arguments for their learners, by name.
+    """
+    spark = sets[input_kind(names[0])].samples.sparkSession
+
+    def train(name: str) -> WinModel:
+        model = LEARNERS[name](sets[input_kind(name)], **(options or {}).get(name, {}))
+        if folder:
+            save_models(spark, {name: model}, folder)
+        return model
+
+    return run_together(spark, {name: partial(train, name) for name in names})
 
 
 def save_models(spark: SparkSession, models: Mapping[str, WinModel], folder: str) -> None:

@@ -92,11 +92,27 @@ def seeded_draw(seeds: DataFrame) -> DataFrame:
     return seeds.join(holders, "row_pos", "left").select(*TEAM_SEASON, "league_id", "slot", status.alias("status"))
 
 
+def without_slot(seeds: DataFrame) -> DataFrame:
+    """The entrants that the true draw leaves out, with the reason as their status."""
+    return seeded_draw(seeds).where("slot IS NULL").drop("slot")
+
+
 def draw_with_play_ins(seeds: DataFrame) -> DataFrame:
     """The true draw with every slot doubled, which makes the play-ins an ordinary first round with byes."""
     return slot_holders(seeds).selectExpr(*BRACKET, "2 * slot + claim - 1 AS slot", "team_id", "seed_code")
 
 
+def draw_check(seeds: DataFrame, games: DataFrame) -> DataFrame:
+    """Per bracket of the true draw: its entrants, those without games, and whether models can play it."""
+    members = with_team_inputs(draw_with_play_ins(seeds), active_teams(games))
+    status = "CASE WHEN field_size < 2 THEN 'bad_size' WHEN n_without_games > 0 THEN 'missing_games' ELSE 'ok' END"
+    return (
+        members.groupBy(BRACKET)
+        .agg(F.expr("count(*) AS field_size"), F.expr("count_if(NOT has_inputs) AS n_without_games"))
+        .withColumn("status", F.expr(status))
+    )
+
+
 def with_seed_and_rank(entrants: DataFrame, rankings: DataFrame) -> DataFrame:
     """Entrants with the two values that the fixed model needs, defaults included."""
     ranked = lookup(entrants, rank_snapshot(rankings), TEAM_SEASON)

@@ -47,6 +47,12 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.compare_models(catalog.score_samples(models, sets), catalog.ALL_MODELS)
 
 
+def model_calibration(spark: SparkSession, data_dir: str, *, models: Sequence[str] = ("logistic",)) -> DataFrame:
+    """A trained model's chances against the win rates of the held-out games, in ten bins."""
+    held_out = catalog.score_samples(*_train(spark, data_dir, models)).where("is_val")
+    return metrics.calibration_table(held_out, by=["model"])
+
+
 def early_stopping_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training and held-out loss after every boosting round and network epoch, with the best one marked."""
     models, _ = _train(spark, data_dir, ["boosted", "sequence"])
@@ -105,22 +111,19 @@ def _tabular_set(spark: SparkSession, data_dir: str) -> TrainingSet:
 
 
 def _train(
-    spark: SparkSession, data_dir: str, names: Sequence[str]
+    spark: SparkSession, data_dir: str, names: Sequence[str], models_dir: str | None = None
 ) -> tuple[dict[str, WinModel], dict[str, TrainingSet]]:
     sets = catalog.build_training_sets(League.from_parquet(spark, data_dir), names)
-    return catalog.train_models(sets, names), sets
+    return catalog.train_models(sets, names, folder=models_dir), sets
 
 
 def _scored_samples(spark: SparkSession, data_dir: str, name: str, folder: str | None) -> DataFrame:
     folder = output_dir(spark, f"{name}_model", folder)
-    models, sets = _train(spark, data_dir, [name])
-    catalog.save_models(spark, models, f"{folder}/models")
-    return catalog.score_samples(models, sets).drop("model")
+    return catalog.score_samples(*_train(spark, data_dir, [name], f"{folder}/models")).drop("model")
 
 
 def _pair_scores(spark: SparkSession, data_dir: str, names: Sequence[str], folder: str, season: int) -> DataFrame:
-    models, _ = _train(spark, data_dir, names)
-    catalog.save_models(spark, models, f"{folder}/models")
-    league = League.from_parquet(spark, data_dir).in_season(season)
+    _train(spark, data_dir, names, f"{folder}/models")
     loaded = catalog.load_models(spark, f"{folder}/models", names)
+    league = League.from_parquet(spark, data_dir).in_season(season)
     return catalog.score_field(loaded, league, fields.tournament_field(league.tourney_seeds)).drop("season")

@@ -124,9 +124,10 @@ def precise_title_odds(
 def seeded_draw_odds(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Exact stage odds under the true draw, with play-ins and byes. Reports the rest in `entrants_without_slot`."""
     league, folder = League.from_parquet(spark, data_dir), state_dir(spark, "seeded_draw_odds", folder)
-    left_out = fields.seeded_draw(league.tourney_seeds).where("slot IS NULL").drop("slot")
-    report(left_out, f"{folder}/entrants_without_slot", "Entrants without a slot in the draw")
-    return brackets.seeded_draw_odds(league.tourney_seeds, league.rankings)
+    seeds = league.tourney_seeds
+    report(fields.without_slot(seeds), f"{folder}/entrants_without_slot", "Entrants without a slot in the draw")
+    entrants = fields.with_seed_and_rank(fields.draw_with_play_ins(seeds), league.rankings)
+    return brackets.draw_odds(brackets.rated_brackets(entrants))
 
 
 def live_title_odds(spark: SparkSession, data_dir: str, *, day: int = SECOND_ROUND_END_DAY) -> DataFrame:

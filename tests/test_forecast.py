@@ -1,12 +1,15 @@
 import pytest
 
 from courtcast import cli
+from courtcast.functions.chances import SeedRankModel
 from courtcast.functions.stages import ROUND_LABELS
 from courtcast.models.catalog import ALL_MODELS
+from courtcast.operators import brackets, fields
 from courtcast.plans import forecast
-from courtcast.plans.odds_sql import EXACT_ROUND_ODDS_SQL
+from courtcast.plans.odds_sql import EXACT_ROUND_ODDS_SQL, SEEDED_DRAW_ODDS_SQL
 from courtcast.plans.quality_sql import FIELD_CHECK_SQL
 from courtcast.plans.teams_sql import SEASON_STATS_SQL, TEAM_NAME_MAP_SQL
+from courtcast.sources.league import League
 from courtcast.sources.schemas import SCHEMAS
 from courtcast.sources.stored_table import StoredTable
 from tests.compare import assert_matches_sql, connect
@@ -44,6 +47,26 @@ def test_every_model_plays_every_sound_field(spark, request, tmp_path, tables):
     assert len(stored("champion_board")) + len(stored("round_board")) == len(odds)
 
 
+def test_the_seeded_forecast_gives_whole_odds_and_reports_what_it_leaves_out(spark, odd_dir, tmp_path):
+    odds = forecast.seeded_forecast(spark, odd_dir, str(tmp_path)).toPandas()
+    unplayable = StoredTable(spark, f"{tmp_path}/unplayable_fields").read()
+    fixed = connect(odd_dir).sql(SEEDED_DRAW_ODDS_SQL).df().query("season == 2026 and league_id not in (5, 7)")
+    rows = fixed.merge(odds, on=["league_id", "team_id", "slots_left"], suffixes=("_fixed", ""))
+
+    assert dict(unplayable.select("league_id", "status").collect()) == {5: "bad_size", 7: "missing_games"}
+    assert len(rows) == len(fixed) == len(odds) and rows.odds.corr(rows.odds_fixed) > 0.8
+    totals = rows.groupby(["league_id", "slots_left"])[["odds", "odds_fixed"]].sum()
+    assert totals.odds.tolist() == pytest.approx(totals.odds_fixed.tolist())
+
+
+def test_scored_pairs_of_a_draw_give_the_same_odds_as_the_rule_that_scored_them(spark, odd_dir):
+    league = League.from_parquet(spark, odd_dir)
+    draw = fields.draw_with_play_ins(league.tourney_seeds.where("league_id != 5"))
+    pairs = fields.field_pairs(fields.with_seed_and_rank(draw, league.rankings))
+    odds = brackets.draw_odds(brackets.brackets_from_pairs(pairs.withColumn("p", SeedRankModel().pair_chance())))
+    assert_matches_sql(odds, f"FROM ({SEEDED_DRAW_ODDS_SQL}) WHERE league_id != 5", odd_dir)
+
+
 @pytest.mark.parametrize("job", cli.jobs().values(), ids=cli.jobs())
 def test_every_job_runs_on_empty_tables(spark, tmp_path, job):
     fixed_rows = {

@@ -90,6 +90,14 @@ def test_the_comparison_measures_held_out_samples(spark, small_dir):
     assert compared["logistic"].n_val == compared["forest"].n_val == compared["boosted"].n_val
 
 
+def test_calibration_bins_the_held_out_scores(spark, odd_dir):
+    held_out = modelling.logistic_model(spark, odd_dir).where("is_val").toPandas()
+    bins = np.floor(10 * held_out.p.round(9))
+    expected = held_out.groupby(bins).agg({"game_id": "size", "p": "mean", "target": "mean"})
+    found = modelling.model_calibration(spark, odd_dir).drop("model").orderBy("bin").toPandas()
+    np.testing.assert_allclose(found, np.column_stack([expected.index, expected]))
+
+
 def test_curves_end_where_patience_does(spark, small_dir):
     curves = modelling.early_stopping_curves(spark, small_dir).toPandas().sort_values("iteration")
     for name, patience, limit in (("boosted", 20, 500), ("sequence", 5, 30)):
