@@ -27,6 +27,6 @@ def draw_slot(code: Column | str) -> Column:
     """The place in the draw that a code claims, from 0; null for a malformed code. Case and padding are ignored."""
     trimmed = F.trim(code)
     lines = "|".join(f"{line:02d}" for line in sorted(DRAW_ORDER))
-    region = F.position(F.upper(F.substring(trimmed, 1, 1)), F.lit(REGIONS)) - 1
+    region = F.position(F.translate(F.substring(trimmed, 1, 1), REGIONS.lower(), REGIONS), F.lit(REGIONS)) - 1
     line = F.array_position(F.lit(list(DRAW_ORDER)), F.substring(trimmed, 2, 2).try_cast("int")) - 1
     return F.when(trimmed.rlike(rf"(?i)\A[{REGIONS}]({lines})[ab]?\z"), (region * len(DRAW_ORDER) + line).cast("int"))

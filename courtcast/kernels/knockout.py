@@ -23,7 +23,7 @@ def win_matrix(bracket: Bracket) -> np.ndarray:
         wins = sigmoid(bracket["weakness"] - bracket["weakness"][:, None])
     for winner, beaten in enumerate(bracket.get("beaten", ())):
         if beaten is not None:
-            losers = np.isin(teams, beaten)
+            losers = (teams[:, None] == beaten).any(axis=1)
             wins[winner, losers], wins[losers, winner] = 1, 0
     return wins
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from courtcast.functions.chances import win_chance
 from courtcast.functions.numbers import NOISE, double
 from courtcast.kernels import log_losses, sigmoid
-from courtcast.models.shards import Block, Shards
+from courtcast.models.shards import Block, Shards, shard_count
 from courtcast.operators.scaling import Scaler
 from courtcast.operators.training_sets import TrainingSet
 from courtcast.session import small_frame
@@ -54,7 +54,8 @@ def fit_logistic(training: TrainingSet, c: float = 1.0) -> LogisticModel:
     design = F.expr(f"array(1D, {', '.join(s.scaled(f'{s.feature}_diff') for s in scales)}) AS x")
     weights, (n_train, _) = np.zeros(len(terms)), training.sizes()
     if n_train:
-        with Shards(training.fitting_rows, [design, "target", F.lit(0).alias("group")], n_train) as shards:
+        columns = [design, "target", F.lit(0).alias("group")]
+        with Shards(training.fitting_rows, columns, shard_count(n_train)) as shards:
             (weights,) = _minimize(shards, [_Fit((0,), c, np.ones(len(terms)))])
     return LogisticModel(training.scaler, dict(zip(terms, weights.tolist())))
 
@@ -120,7 +121,7 @@ class _SeasonFolds:
         if not fits:
             return []
         columns = [F.expr(f"array({', '.join(self._terms)}) AS x"), "target", F.col("season").alias("group")]
-        with Shards(self._samples, columns, self.size(self.seasons)) as shards:
+        with Shards(self._samples, columns, shard_count(self.size(self.seasons))) as shards:
             models = [weights / fit.scale for fit, weights in zip(fits, _minimize(shards, fits))]
 
             def scores(block: Block) -> list[np.ndarray]:

@@ -23,22 +23,25 @@ from courtcast.kernels import add_up, to_numpy
 from courtcast.operators.matchups import SAMPLE_KEY
 from courtcast.sources.workspace import materialize
 
-# One array per column, for one Arrow batch of rows.
-Block = dict[str, np.ndarray]
+# The arrays of one Arrow batch of rows; at first one per column.
+Block = dict[str, Any]
 
-ROWS_IN_ONE_SHARD = 800
-MAX_SHARD_ROWS = 2_000_000
+MAX_SHARD_ROWS = 500_000
 MAX_SUMS_PER_TASK = 32
 
+# The number of samples that are worth a task of their own, for little and for much work per sample.
+LIGHT_WORK = 8_000
+HEAVY_WORK = 800
+
 VALUE_SCHEMA = StructType().add("value", BinaryType())
 
 
-def shard_count(n_rows: int) -> int:
+def shard_count(n_rows: int, grain: int = LIGHT_WORK) -> int:
     """Shards grow in number and in size with the square root of the rows, until they are full.
 
     The count ignores the cluster, so that the same samples give the same model everywhere.
     """
-    return max(2, math.ceil(math.sqrt(n_rows / ROWS_IN_ONE_SHARD)), math.ceil(n_rows / MAX_SHARD_ROWS))
+    return max(2, math.ceil(math.sqrt(n_rows / grain)), math.ceil(n_rows / MAX_SHARD_ROWS))
 
 
 def deal(samples: DataFrame, n_shards: int, seed: int = RANDOM_SEED) -> DataFrame:
@@ -50,16 +53,16 @@ def deal(samples: DataFrame, n_shards: int, seed: int = RANDOM_SEED) -> DataFram
 class Shards:
     """Columns of samples as blocks of NumPy arrays: checkpointed to survive lost executors, and cached for speed.
 
-    Use it in a `with` statement, which releases the cache. A task holds one block at a time.
+    Use it in a `with` statement, which releases the cache. A task streams through its blocks.
     """
 
-    def __init__(self, samples: DataFrame, columns: Sequence[Column | str], n_rows: int, seed: int = RANDOM_SEED):
+    def __init__(self, samples: DataFrame, columns: Sequence[Column | str], n_shards: int, seed: int = RANDOM_SEED):
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
             for batch in batches:
                 yield {name: to_numpy(batch[name]) for name in batch.schema.names}
 
-        self._count = shard_count(n_rows)
-        self._blocks = materialize(_pickled(deal(samples, self._count, seed).select(*columns), pack)).persist()
+        self._count = n_shards
+        self._blocks = materialize(_pickled(deal(samples, n_shards, seed).select(*columns), pack)).persist()
 
     def __enter__(self) -> Shards:
         return self
@@ -86,7 +89,7 @@ class Shards:
             numbered = sums.withColumn("part", F.spark_partition_id())
             gathered = numbered.repartitionById(n_sums, "part").sortWithinPartitions("part")
             sums = _mapped(gathered, lambda parts: [add_up(parts)])
-        return add_up(pickle.loads(row.value) for row in sums.collect())
+        return add_up(pickle.loads(cell.as_buffer()) for cell in sums.toArrow()["value"])
 
 
 def _pickled(rows: DataFrame, produce: Callable) -> DataFrame:

@@ -30,20 +30,27 @@ def input_audit(league: League) -> DataFrame:
     per_listing = league.rankings.groupBy(RANKING_KEY).agg(F.expr("min(ordinal_rank) < max(ordinal_rank) AS differs"))
     active = active_teams(league.games)
     playoffs = with_both_teams(winner_first(league.playoff_games), active.withColumn("played", F.lit(True)), "left")
-    members, listed = memberships(league.conferences.where("conf IS NOT NULL")), league.teams.select("team_id")
-    without_conference = active.join(members, TEAM_SEASON, "left_anti")
-    unlisted = active.select("team_id").distinct().join(listed.distinct(), "team_id", "left_anti")
     checks = [
         _checks(per_game, **{name: F.expr(f"coalesce(sum({name}), 0)") for name in ["repeated_game", *GAME_FAULTS]}),
         _checks(playoffs, playoff_without_games=F.expr("count_if(played_a IS NULL OR played_b IS NULL)")),
         _checks(per_listing, rank_conflict=F.count_if("differs")),
         _checks(league.tourney_seeds, bad_seed_code=F.count_if(lacks_digits("seed_code"))),
-        _checks(without_conference, no_conference=F.count("*")),
-        _checks(unlisted, unknown_team=F.count("*")),
+        _team_checks(active, league),
     ]
     return reduce(DataFrame.unionByName, checks)
 
 
+def _team_checks(active: DataFrame, league: League) -> DataFrame:
+    # Outer joins, because Spark would move an anti join in front of the step that makes the teams distinct.
+    seasons = active.join(memberships(league.conferences), TEAM_SEASON, "left")
+    teams = seasons.groupBy("team_id").agg(F.expr("count_if(conf IS NULL) AS n_unattached"))
+    return _checks(
+        teams.join(league.teams.groupBy("team_id").agg(F.expr("count(*) AS n_listed")), "team_id", "left"),
+        no_conference=F.expr("coalesce(sum(n_unattached), 0)"),
+        unknown_team=F.expr("count_if(n_listed IS NULL)"),
+    )
+
+
 def _checks(rows: DataFrame, **counts: Column) -> DataFrame:
     counted = rows.agg(*[count.alias(name) for name, count in counts.items()])
     return counted.unpivot([], list(counts), "check_name", "n_bad")

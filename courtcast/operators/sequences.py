@@ -76,5 +76,6 @@ def step_rows(rows: DataFrame) -> DataFrame:
     """Spread `steps` into one row per step, numbered from 1, with a `_z` column per channel."""
     channels = [f"_values[{index}] AS {name}_z" for index, name in enumerate(CHANNELS)]
     kept = [name for name in rows.columns if name != "steps"]
-    spread = rows.selectExpr(*kept, "posexplode(steps) AS (_index, _values)")
+    # The outer form, because the plain one has Spark build `steps` twice more to filter out empty arrays.
+    spread = rows.selectExpr(*kept, "posexplode_outer(steps) AS (_index, _values)")
     return spread.selectExpr(*kept, "_index + 1 AS step", *channels)

@@ -21,13 +21,13 @@ def test_shards_stay_bounded():
 def test_sums_cover_every_row_with_a_tree_of_sums_and_many_blocks(spark, configure, monkeypatch):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "700"})
     monkeypatch.setattr(shards_module, "MAX_SUMS_PER_TASK", 2)
-    with Shards(samples(spark, 20_000), ["x"], 20_000) as shards:
+    with Shards(samples(spark, 20_000), ["x"], 5) as shards:
         (total,) = shards.sum_blocks(lambda block: [block["x"].sum(axis=0)])
     assert total.tolist() == [[199_990_000, 20_000], [40_000, 60_000]]
 
 
 def test_updated_shards_survive_the_loss_of_their_cache(spark):
-    with Shards(samples(spark, 1), ["x"], 1) as shards:
+    with Shards(samples(spark, 1), ["x"], 2) as shards:
         shards.update(lambda block: {"x": block["x"] * 10})
         spark.catalog.clearCache()
         assert shards.sum_blocks(lambda block: [block["x"].sum()]) == [60]
