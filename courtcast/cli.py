@@ -59,6 +59,7 @@ def _forecast(spark: SparkSession, options: argparse.Namespace) -> None:
     )
     result.comparison.orderBy("log_loss").show(truncate=False)
     result.champion_board.orderBy("league_id", "place", "model").show(options.rows, truncate=40)
+    result.round_board.orderBy("league_id", "place", "survivors", "model").show(options.rows, truncate=40)
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -92,7 +93,7 @@ def _parser() -> argparse.ArgumentParser:
     whole.add_argument("--season", type=int, default=FORECAST_SEASON)
     whole.add_argument("--trials", dest="n_trials", type=int, default=TRIALS)
     whole.add_argument("--models", nargs="+", choices=ALL_MODELS, default=ALL_MODELS)
-    whole.add_argument("--rows", type=int, default=20, help="how many rows of the champion board to print")
+    whole.add_argument("--rows", type=int, default=20, help="how many rows of each board to print")
 
     single = commands.add_parser("run", help="run one job")
     single.set_defaults(action=_run)

@@ -31,11 +31,13 @@ def add_up(parts: Iterable[list[np.ndarray]]) -> list[np.ndarray]:
 
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -log_odds))
+    with np.errstate(over="ignore"):
+        return 1 / (1 + np.exp(-log_odds))
 
 
 def log_losses(log_odds: np.ndarray, target: np.ndarray) -> np.ndarray:
-    return np.logaddexp(0, np.where(target == 1, -log_odds, log_odds))
+    """Each sample's log loss, in a form that cannot overflow."""
+    return np.maximum(log_odds, 0) - log_odds * target + np.log1p(np.exp(-np.abs(log_odds)))
 
 
 def loss_sums(log_odds: np.ndarray, block: dict[str, np.ndarray]) -> np.ndarray:

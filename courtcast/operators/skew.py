@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from courtcast.functions.draws import uniform
 from courtcast.session import shuffle_width, small_frame
@@ -39,7 +40,7 @@ class Salting:
     ) -> Salting:
         """Count the keys of `rows`, and give each hot one salts in proportion to its rows."""
         spark = rows.sparkSession
-        counts = rows.groupBy(F.xxhash64(*key).alias(ROUTE)).count().where(F.col("count") > rows_per_salt)
+        counts = rows.groupBy(_key_hash(rows, key).alias(ROUTE)).count().where(F.col("count") > rows_per_salt)
         hot = [
             (route, min(count // rows_per_salt + 1, 4 * shuffle_width(spark)))
             for route, count in counts.orderBy(F.desc("count"), ROUTE).take(MAX_HOT_KEYS)
@@ -55,13 +56,19 @@ class Salting:
         return self._routed(table, key, "explode(sequence(0, coalesce(_salts, 1) - 1))")
 
     def _routed(self, rows: DataFrame, key: Sequence[str], salt: str) -> DataFrame:
-        rows = rows.withColumn(ROUTE, F.xxhash64(*key))
+        rows = rows.withColumn(ROUTE, _key_hash(rows, key))
         if self.hot_keys is None:
             return rows
         salted = rows.join(F.broadcast(self.hot_keys), ROUTE, "left").withColumn("_salt", F.expr(salt))
         return salted.withColumn(ROUTE, F.xxhash64(ROUTE, "_salt")).drop("_salt", "_salts")
 
 
+def _key_hash(rows: DataFrame, key: Sequence[str]) -> Column:
+    """Equal keys must hash alike, also where one side of a join holds them in a narrower integer type."""
+    widened = [f"bigint({name})" if isinstance(rows.schema[name].dataType, IntegralType) else name for name in key]
+    return F.expr(f"xxhash64({', '.join(widened)})")
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,

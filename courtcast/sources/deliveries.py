@@ -70,15 +70,16 @@ def accepted_lines(lines: DataFrame) -> DataFrame:
 def ingest(csv_files: DataFrame, kind: str, accepted: StoredTable, quarantine: StoredTable) -> None:
     """Add the good lines of a kind of file to one table, and the others with reason and text to another.
 
-    Each table skips the files that it already holds, so a rerun, also after a stop between the two, stores no
-    line twice.
+    Good lines are stored last, so a file that has any is done and is not parsed again. The quarantine skips the
+    files that it already holds. A rerun therefore stores no line twice, also after a stop between the two.
     """
-    with cached(parse_deliveries(csv_files, kind)) as lines:
-        rejected = lines.where("status != 'ok'").select(*ARRIVAL, "status", "line")
-        for table, rows in ((accepted, accepted_lines(lines)), (quarantine, rejected)):
-            if table.exists:
-                rows = lookup(rows, table.read().select("file_id").distinct(), ["file_id"], "left_anti")
-            table.append(rows)
+    with cached(parse_deliveries(_not_yet_in(accepted, csv_files), kind)) as lines:
+        quarantine.append(_not_yet_in(quarantine, lines.where("status != 'ok'").select(*ARRIVAL, "status", "line")))
+        accepted.append(accepted_lines(lines))
+
+
+def _not_yet_in(table: StoredTable, rows: DataFrame) -> DataFrame:
+    return lookup(rows, table.read().select("file_id").distinct(), ["file_id"], "left_anti") if table.exists else rows
 
 
 def _needed_names(kind: str) -> Column:

@@ -9,7 +9,7 @@ from tests.compare import assert_same_rows
 from tests.leagues import frame, odd_league
 
 # Made-up names with everything that a CSV reader could trip over.
-NAMES = [" padded ", " ", "a,b", '"', '"a" "b"', "back\\", '\\"', "#1", "Ясень 🏀", "null"]
+NAMES = [" padded ", " ", "a,b", '"', '"a" "b"', "back\\", '\\"', "#1", "Ясень 🏀", "null", "\t\x01\u2028"]
 BROKEN_NAMES = ["one\ntwo", "one\r\ntwo", "cr\r"]
 
 

@@ -37,13 +37,13 @@ def test_each_line_gets_the_first_status_that_applies(spark):
 def test_a_rerun_after_a_stop_between_the_two_tables_stores_no_line_twice(spark, odd_dir, tmp_path, monkeypatch):
     append = StoredTable.append
 
-    def stop_at_the_quarantine(table, rows):
-        if table.path.endswith("quarantine"):
+    def stop_at_the_second_table(table, rows):
+        if table.path.endswith("accepted"):
             raise InterruptedError
         return append(table, rows)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(StoredTable, "append", stop_at_the_quarantine)
+        patch.setattr(StoredTable, "append", stop_at_the_second_table)
         loading.ingest_game_files(spark, odd_dir, str(tmp_path))
 
     resumed = loading.ingest_game_files(spark, odd_dir, str(tmp_path))
