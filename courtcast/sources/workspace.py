@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -11,6 +10,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from courtcast.session import is_single_machine
 from courtcast.sources import files
 
 log = logging.getLogger(__name__)
@@ -23,7 +23,7 @@ def shared_dir(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_DIR_SETTING, None) or context.getCheckpointDir()
     if folder is None:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not is_single_machine(spark):
             raise RuntimeError(f"Set {SHARED_DIR_SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="courtcast-")
     if not f"{context.getCheckpointDir()}/".startswith(f"{files.qualified(spark, folder)}/"):

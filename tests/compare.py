@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from contextlib import redirect_stdout
-from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -26,9 +24,7 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def physical_plan(result: DataFrame) -> str:
-    with redirect_stdout(StringIO()) as printed:
-        result.explain()
-    return printed.getvalue()
+    return result._jdf.queryExecution().executedPlan().toString()
 
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:

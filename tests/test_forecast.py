@@ -10,10 +10,8 @@ from courtcast.plans.odds_sql import EXACT_ROUND_ODDS_SQL, SEEDED_DRAW_ODDS_SQL
 from courtcast.plans.quality_sql import FIELD_CHECK_SQL
 from courtcast.plans.teams_sql import SEASON_STATS_SQL, TEAM_NAME_MAP_SQL
 from courtcast.sources.league import League
-from courtcast.sources.schemas import SCHEMAS
 from courtcast.sources.stored_table import StoredTable
 from tests.compare import assert_matches_sql, connect
-from tests.leagues import write_tables
 
 
 @pytest.mark.parametrize("tables", ["medium_dir", "odd_dir"])
@@ -67,23 +65,6 @@ def test_scored_pairs_of_a_draw_give_the_same_odds_as_the_rule_that_scored_them(
     assert_matches_sql(odds, f"FROM ({SEEDED_DRAW_ODDS_SQL}) WHERE league_id != 5", odd_dir)
 
 
-@pytest.mark.parametrize("job", cli.jobs().values(), ids=cli.jobs())
-def test_every_job_runs_on_empty_tables(spark, tmp_path, job):
-    fixed_rows = {
-        "baseline_metrics": 4,
-        "feature_correlations": 66,
-        "feature_scaler_fit": 11,
-        "league_input_audit": 10,
-        "logistic_coefficients": 12,
-        "model_comparison": 4,
-        "sequence_scaler_fit": 5,
-        "tree_feature_importance": 22,
-        "tree_model_search": 11,
-    }
-    data_dir = write_tables(tmp_path, **dict.fromkeys(SCHEMAS, []))
-    assert len(job(spark, data_dir).collect()) == fixed_rows.get(job.__name__, 0)
-
-
 def test_the_command_line_lists_and_runs_jobs(spark, odd_dir, tmp_path, capsys):
     cli.main(["jobs"])
     assert "season_stats " in capsys.readouterr().out

@@ -20,7 +20,7 @@ from courtcast.plans import (
     training,
     training_sql,
 )
-from tests.compare import assert_matches_sql, physical_plan
+from tests.compare import assert_same_table, connect, physical_plan
 
 STATED_JOBS = [
     (teams.team_games, teams_sql.TEAM_GAMES_SQL),
@@ -81,14 +81,22 @@ STATED_JOBS = [
 ]
 
 
-@pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
+@pytest.fixture(scope="module")
+def runs(spark, small_dir, odd_dir, side_by_side):
+    def run(job, sql, tables):
+        data_dir = {"small": small_dir, "odd": odd_dir}[tables]
+        result = job(spark, data_dir)
+        return physical_plan(result), result.toArrow(), connect(data_dir).sql(sql).to_arrow_table()
+
+    return side_by_side(run)
+
+
+@pytest.mark.parametrize("tables", ["small", "odd"])
 @pytest.mark.parametrize(("job", "sql"), STATED_JOBS, ids=[job.__name__ for job, _ in STATED_JOBS])
-def test_job_matches_its_sql_with_a_plan_that_scales(spark, request, job, sql, tables):
-    data_dir = request.getfixturevalue(tables)
-    result = job(spark, data_dir)
-    plan = physical_plan(result)
+def test_job_matches_its_sql_with_a_plan_that_scales(runs, request, job, sql, tables):
+    plan, result, expected = runs[request.node.name].result()
 
-    assert_matches_sql(result, sql, data_dir)
+    assert_same_table(result, expected)
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
     # Only the partial sums of a whole-table aggregate may meet in a single task.
     assert all("partial_" in below for below in re.findall(r"Exchange SinglePartition.*\n(.*)", plan))
