@@ -42,8 +42,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """A session with the recommended settings. The library also works in a session made elsewhere."""
     builder = SparkSession.builder.appName("courtcast").config(map={**SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    if is_single_machine(spark) and spark.conf.get(SHUFFLE_WIDTH_SETTING, None) is None:
-        spark.conf.set(SHUFFLE_WIDTH_SETTING, spark.sparkContext.defaultParallelism)
+    spark.conf.set(SHUFFLE_WIDTH_SETTING, shuffle_width(spark))
     return spark
 
 
@@ -52,7 +51,9 @@ def is_single_machine(spark: SparkSession) -> bool:
 
 
 def shuffle_width(spark: SparkSession) -> int:
-    """The number of partitions that the session is set to shuffle into."""
+    """The session's number of shuffle partitions; one per core on a single machine where nobody has set it."""
+    if is_single_machine(spark) and spark.conf.get(SHUFFLE_WIDTH_SETTING, None) is None:
+        return spark.sparkContext.defaultParallelism
     return int(spark.conf.get(SHUFFLE_WIDTH_SETTING))
 
 
