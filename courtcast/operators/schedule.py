@@ -11,6 +11,8 @@ because it needs one pass over the schedule and one set of sums per step.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,7 +46,7 @@ def schedule_adjusted_margin(games: DataFrame, tolerance: float = 0.005, max_ste
 
     salting = Salting.measure(sides, TEAM_SEASON, spread_by="opp_team_id")
     with cached(_schedule(sides, salting)) as schedule:
-        last_size = step = None
+        last_size, step = math.inf, 1.0
         for _ in range(max_steps):
             state = materialize(_with_opponent_gaps(state, schedule, salting))
             worst, size, curvature = state.selectExpr(
@@ -52,8 +54,9 @@ def schedule_adjusted_margin(games: DataFrame, tolerance: float = 0.005, max_ste
             ).first()
             if worst <= tolerance:
                 return state.select(*TEAM_SEASON, "n_games", "avg_margin", "rating")
-            carry = size / last_size if last_size else 0.0
-            step = size / (curvature - carry * size / step if step else curvature)
+            # How much of the last direction the next one keeps, and how far to go along it.
+            carry = size / last_size
+            step = size / (curvature - carry * size / step)
             state, last_size = _advance(state, carry, step), size
     raise RuntimeError(f"The ratings did not settle to {tolerance} within {max_steps} steps")
 
