@@ -45,7 +45,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
             parser.error(f"{options.job} takes no {', '.join(sorted(unknown))}")
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("courtcast").setLevel(logging.INFO)
-    options.action(build_session(options.master), options)
+    settings = dict(setting.split("=", 1) for setting in options.conf)
+    options.action(build_session(options.master, settings), options)
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -77,6 +78,7 @@ def _job_arguments(options: argparse.Namespace) -> dict:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="courtcast", description=__doc__)
     parser.add_argument("--master", help="the Spark master, if spark-submit does not set it")
+    parser.add_argument("--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("jobs", help="list the jobs")
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from courtcast.defaults import UNRANKED, UNSEEDED
 from courtcast.functions.seeds import seed_number
 from courtcast.operators.grouping import per_team
-from courtcast.operators.ranks import conference_strength, rank_snapshot
+from courtcast.operators.ranks import conference_strength, final_week_ranks, rank_snapshot
 from courtcast.operators.records import season_stats
 from courtcast.sources.league import League
 from courtcast.sources.schemas import TEAM_SEASON
@@ -49,10 +49,11 @@ def with_context(teams: DataFrame, league: League, how: str = "left") -> DataFra
 
     An inner join keeps only the teams that have a row, even one of nulls, in all three tables.
     """
+    ranks = final_week_ranks(league.rankings)
     return (
-        teams.join(conference_strength(league.conferences, league.rankings), TEAM_SEASON, how)
+        teams.join(conference_strength(league.conferences, ranks), TEAM_SEASON, how)
         .join(team_seeds(league.tourney_seeds), TEAM_SEASON, how)
-        .join(rank_snapshot(league.rankings), TEAM_SEASON, how)
+        .join(ranks.where("in_snapshot").select(*TEAM_SEASON, "rank"), TEAM_SEASON, how)
     )
 
 

@@ -9,5 +9,10 @@ from courtcast.sources.schemas import TEAM_FIRST
 
 
 def per_team(rows: DataFrame, *aggregates: str) -> DataFrame:
-    """Season, team and the given SQL aggregates. All results are partitioned alike, and join without a shuffle."""
-    return rows.groupBy(TEAM_FIRST).agg(*map(F.expr, aggregates)).selectExpr("season", "* EXCEPT (season)")
+    """Season, team and the given SQL aggregates. All results are partitioned alike, and join without a shuffle.
+
+    Rows without a season or a team are left out. Some joins would add that filter and others not, which would
+    keep Spark from seeing that they can share one scan and one shuffle.
+    """
+    keyed = rows.where("season IS NOT NULL AND team_id IS NOT NULL")
+    return keyed.groupBy(TEAM_FIRST).agg(*map(F.expr, aggregates)).selectExpr("season", "* EXCEPT (season)")

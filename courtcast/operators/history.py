@@ -9,7 +9,7 @@ from courtcast.defaults import FINAL_WEEK_DAY, SNAPSHOT_DAY, SNAPSHOT_SYSTEM, UN
 from courtcast.operators.features import team_seeds
 from courtcast.operators.grouping import per_team
 from courtcast.operators.matchups import mirror, winner_first, with_both_teams
-from courtcast.operators.ranks import CONFERENCE, latest_ranks, memberships, strength_by_conference
+from courtcast.operators.ranks import CONFERENCE, consensus_rank, latest_ranks, memberships, strength_by_conference
 from courtcast.operators.records import team_games
 from courtcast.operators.skew import Salting, lookup
 from courtcast.sources.schemas import TEAM_FIRST, TEAM_SEASON
@@ -56,7 +56,7 @@ def cross_conference_record(games: DataFrame, conferences: DataFrame, rankings:
             F.expr("avg(score_a - score_b) AS avg_margin"),
         )
     )
-    return records.join(strength_by_conference(conferences, rankings), CONFERENCE, "left")
+    return records.join(strength_by_conference(conferences, consensus_rank(rankings)), CONFERENCE, "left")
 
 
 def ranking_system_accuracy(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from courtcast.defaults import UNRANKED
 from courtcast.functions.numbers import NOISE
 from courtcast.operators.features import strength_adjust
-from courtcast.operators.ranks import conference_strength, rank_snapshot
+from courtcast.operators.ranks import conference_strength, final_week_ranks
 from courtcast.operators.records import add_totals, season_means, season_ratios, season_totals
 from courtcast.operators.skew import lookup, top_rows
 from courtcast.operators.splits import shuffle_positions
@@ -101,11 +101,11 @@ def refresh_features(table: StoredTable, conferences: DataFrame, rankings: DataF
 
     Returns the teams that moved, with `old_rank` and `old_conf_strength` beside their new features.
     """
-    stored = table.read()
+    stored, ranks = table.read(), final_week_ranks(rankings)
     refreshed = (
         stored.withColumnsRenamed({"rank": "old_rank", "conf_strength": "old_conf_strength"})
-        .join(conference_strength(conferences, rankings).drop("conf"), TEAM_SEASON, "left")
-        .join(rank_snapshot(rankings), TEAM_SEASON, "left")
+        .join(conference_strength(conferences, ranks).drop("conf"), TEAM_SEASON, "left")
+        .join(ranks.select(*TEAM_SEASON, "rank"), TEAM_SEASON, "left")
         .fillna({"rank": UNRANKED})
     )
     has_moved = f"""

@@ -48,6 +48,21 @@ def consensus_rank(rankings: DataFrame, from_day: int = FINAL_WEEK_DAY) -> DataF
     )
 
 
+def final_week_ranks(rankings: DataFrame) -> DataFrame:
+    """Each team's `consensus`, its `rank` in the snapshot, and `in_snapshot`: true if it is listed there, else null.
+
+    Dropping the teams that have none of the three makes every later step need them all. Steps that use different
+    ones then share a single scan of the rankings, instead of each getting a pruned copy.
+    """
+    is_snapshot = (F.col("rank_day") == SNAPSHOT_DAY) & (F.col("system_name") == SNAPSHOT_SYSTEM)
+    return per_team(
+        late_rankings(rankings).withColumn("in_snapshot", F.when(is_snapshot, True)),
+        "avg(ordinal_rank) AS consensus",
+        "min(if(in_snapshot, ordinal_rank, NULL)) AS rank",
+        "max(in_snapshot) AS in_snapshot",
+    ).dropna(how="all", subset=["consensus", "rank", "in_snapshot"])
+
+
 def memberships(conferences: DataFrame) -> DataFrame:
     """One row per season and team, however often its membership is listed."""
     return per_team(conferences, "max(conf) AS conf")
@@ -67,12 +82,11 @@ def strength_index(mean_rank: Column, base: int = STRENGTH_BASE) -> Column:
     return (base - mean_rank).alias("conf_strength")
 
 
-def strength_by_conference(conferences: DataFrame, rankings: DataFrame, base: int = STRENGTH_BASE) -> DataFrame:
+def strength_by_conference(conferences: DataFrame, consensus: DataFrame, base: int = STRENGTH_BASE) -> DataFrame:
     """One strength per season and conference; null if no member is ranked."""
-    ranked = conference_rank(conferences, consensus_rank(rankings))
-    return ranked.select(*CONFERENCE, strength_index(F.col("conf_avg_rank"), base))
+    return conference_rank(conferences, consensus).select(*CONFERENCE, strength_index(F.col("conf_avg_rank"), base))
 
 
-def conference_strength(conferences: DataFrame, rankings: DataFrame, base: int = STRENGTH_BASE) -> DataFrame:
+def conference_strength(conferences: DataFrame, consensus: DataFrame, base: int = STRENGTH_BASE) -> DataFrame:
     """Every member, ranked or not, with the strength of its conference."""
-    return lookup(memberships(conferences), strength_by_conference(conferences, rankings, base), CONFERENCE)
+    return lookup(memberships(conferences), strength_by_conference(conferences, consensus, base), CONFERENCE)

@@ -11,7 +11,7 @@ from courtcast.functions.chances import SeedRankModel, win_chance
 from courtcast.functions.numbers import double
 from courtcast.operators.features import fill_defaults, seeds_and_ranks, strength_adjust
 from courtcast.operators.names import DISPLAY_NAME, team_directory
-from courtcast.operators.ranks import conference_strength
+from courtcast.operators.ranks import conference_strength, consensus_rank
 from courtcast.operators.records import active_teams, season_stats
 from courtcast.operators.skew import lookup, top_rows
 from courtcast.sources.league import League
@@ -29,8 +29,8 @@ BAND = [*BRACKET, "band"]
 
 def adjusted_leaderboard(league: League, places: int = 25) -> DataFrame:
     """The best conference-adjusted records of each league and season; ties go to the lower team id."""
-    strength = conference_strength(league.conferences, league.rankings).where("conf_strength IS NOT NULL")
-    adjusted = strength_adjust(season_stats(league.games).join(strength, TEAM_SEASON))
+    strength = conference_strength(league.conferences, consensus_rank(league.rankings))
+    adjusted = strength_adjust(season_stats(league.games).join(strength, TEAM_SEASON)).where("adj_win_pct IS NOT NULL")
     listed = adjusted.join(team_directory(league.teams).where("league_id IS NOT NULL"), "team_id")
     best = top_rows(listed, BRACKET, [F.round("adj_win_pct", 7).desc(), "team_id"], places, "place")
     name = f"{DISPLAY_NAME} AS team_name"

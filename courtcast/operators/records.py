@@ -45,7 +45,7 @@ def game_margins(games: DataFrame) -> DataFrame:
 
 def active_teams(games: DataFrame) -> DataFrame:
     """Each season and team that played at least once."""
-    return team_games(games).select(TEAM_FIRST).distinct()
+    return per_team(team_games(games), "count(*)").select(TEAM_SEASON)
 
 
 def season_totals(games: DataFrame) -> DataFrame:

@@ -52,7 +52,7 @@ def conference_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 def conference_strength(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every team with the strength index of its conference."""
     league = League.from_parquet(spark, data_dir)
-    return ranks.conference_strength(league.conferences, league.rankings)
+    return ranks.conference_strength(league.conferences, ranks.consensus_rank(league.rankings))
 
 
 def seed_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
