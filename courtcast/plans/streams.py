@@ -1,6 +1,7 @@
 """Jobs that read an input table as a stream and keep a stored table, `current`, up to date after each batch.
 
-Each returns that table once it has caught up. Given the same folder, it carries on where it stopped.
+Each returns that table once it has caught up. Given the same folder, it carries on where it stopped. The input
+table must hold at least one file, which may be empty.
 """
 
 from __future__ import annotations

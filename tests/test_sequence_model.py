@@ -73,3 +73,9 @@ def test_training_is_repeatable_however_the_samples_are_stored(odd_sets):
     stored = odd_sets["sequence"]
     reordered = replace(stored, samples=stored.samples.repartition(5))
     np.testing.assert_array_equal(*(fit_sequence_model(samples, epochs=2).weights for samples in (stored, reordered)))
+
+
+def test_equal_inputs_get_equal_chances_wherever_they_stand_in_a_batch(batch):
+    weights, samples, _ = batch
+    chances = sigmoid(network.predict_log_odds(weights, np.tile(samples, (67, 1, 1)))).reshape(67, 3)
+    assert np.ptp(chances, axis=0).max() < 1e-14
