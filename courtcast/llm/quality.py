@@ -26,6 +26,8 @@ DICTIONARY_BYTES = 1 << 16
 MIN_SCORE = 0.3
 
 _LEVEL = 3
+# A compressor soon draws on the text itself more than on a dictionary, so long texts go through it frame by frame.
+_FRAME_BYTES = 4096
 # The lengths of the segments and of the matches from which the trainer builds a dictionary.
 _SEGMENT_BYTES, _MATCH_BYTES = 256, 6
 _FEWEST_PASSAGES = 16
@@ -101,8 +103,12 @@ def _gain(text: Column, bad_dictionary: bytes, good_dictionary: bytes) -> Column
             zstandard.ZstdCompressor(_LEVEL, zstandard.ZstdCompressionDict(dictionary), write_dict_id=False).compress
             for dictionary in (bad_dictionary, good_dictionary)
         )
+
+        def gain(data: bytes) -> float:
+            frames = (data[start : start + _FRAME_BYTES] for start in range(0, len(data), _FRAME_BYTES))
+            return sum(len(bad(frame)) - len(good(frame)) for frame in frames) / max(len(data), 1) ** 0.5
+
         for texts in text_slices(arrays):
-            encoded = texts.cast(pa.binary()).to_pylist()
-            yield pa.array([(len(bad(data)) - len(good(data))) / max(len(data), 1) ** 0.5 for data in encoded])
+            yield pa.array(map(gain, texts.cast(pa.binary()).to_pylist()), pa.float64())
 
     return batch_function(gains, "double")(text)
