@@ -40,7 +40,7 @@ def batch_function(work: Callable[[Iterator[pa.Array]], Iterator[pa.Array]], ret
 
     It is marked as nondeterministic only so that a filter on its result does not make Spark evaluate it twice.
     """
-    return F.arrow_udf(work, returns, F.ArrowUDFType.SCALAR_ITER).asNondeterministic()
+    return F.arrow_udf(work, returns).asNondeterministic()
 
 
 def bounds_of(sizes: np.ndarray) -> np.ndarray:

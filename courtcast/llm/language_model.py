@@ -4,7 +4,7 @@ Tokens are the runs between ASCII white space, with A to Z in lower case, and th
 them. The network predicts the most frequent ones, and a stand-in for all the rare ones, whose probability these share
 by their add-one counts. Probabilities thus sum to one over all counted tokens and one unknown token.
 
-The full vocabulary grows with the corpus and stays a table. Only its head is broadcast; the tail is looked up by a join.
+The full vocabulary grows with the corpus and stays a table. Only its head is broadcast; the tail is joined.
 """
 
 from __future__ import annotations
