@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from courtcast.defaults import RANDOM_SEED
 from courtcast.operators.brackets import bracket_keys
-from courtcast.operators.knockout import advancement_counts
+from courtcast.operators.knockout import title_counts
 from courtcast.sources.stored_table import StoredTable
 
 TRIALS_PER_STEP = 2_500
@@ -30,11 +30,13 @@ def title_odds(
         raise ValueError(f"Cannot give the odds of {n_trials} trials: {folder} holds {n_done}")
     for first in range(n_done, n_trials, trials_per_step):
         trials = range(first, min(first + trials_per_step, n_trials))
-        counts.append(advancement_counts(brackets, trials, frozen.mark).where("survivors = 1"), mark=trials.stop)
+        counts.append(title_counts(brackets, trials, frozen.mark), mark=trials.stop)
+    keys = bracket_keys(brackets)
     return (
         counts.read()
-        .groupBy(*bracket_keys(brackets), "team_id")
-        .agg(F.sum("advanced").alias("titles"))
+        .unionByName(brackets.selectExpr(*keys, "explode(teams) AS team_id", "0L AS titles"))
+        .groupBy(*keys, "team_id")
+        .agg(F.sum("titles").alias("titles"))
         .selectExpr("*", f"titles / {n_trials} AS odds")
         .selectExpr("*", f"sqrt(odds * (1 - odds) / {n_trials}) AS std_error")
     )

@@ -60,6 +60,11 @@ def test_a_field_that_does_not_fill_a_bracket_is_refused(spark, operator):
         operator(bracket_of(spark, {(0, 1): 0.5, (0, 2): 0.5, (1, 2): 0.5})).collect()
 
 
+def test_a_field_beyond_the_declared_size_is_refused_rather_than_cut(spark):
+    with pytest.raises(PySparkException, match="4 teams does not fill a bracket of up to 2"):
+        knockout.advancement_odds(bracket_of(spark, FOUR_TEAMS), max_size=2).collect()
+
+
 @pytest.mark.parametrize("damage", [{}, {(1, 3): None}, {(1, 3): float("nan")}, {(1, 3): 1.5}])
 def test_a_pair_without_a_valid_chance_is_refused(spark, damage):
     chances = {pair: p for pair, p in FOUR_TEAMS.items() if pair != (1, 3)} | damage
@@ -157,9 +162,9 @@ def test_a_stopped_run_resumes_with_the_trials_it_lacks(spark, tmp_path, monkeyp
         played.append(trials.start)
         if len(played) == 3:
             raise InterruptedError
-        return knockout.advancement_counts(rows, trials, seed)
+        return knockout.title_counts(rows, trials, seed)
 
-    monkeypatch.setattr(long_runs, "advancement_counts", stop_at_the_third_step)
+    monkeypatch.setattr(long_runs, "title_counts", stop_at_the_third_step)
     with pytest.raises(InterruptedError):
         long_runs.title_odds(bracket, f"{tmp_path}/stopped", 1_000, trials_per_step=300)
     changed_meanwhile = bracket_of(spark, dict.fromkeys(FOUR_TEAMS, 0.5))

@@ -5,7 +5,7 @@ import numpy as np
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
-from courtcast.kernels import knockout, network, trees
+from courtcast.kernels import network, trees
 from courtcast.models import shards as shards_module
 from courtcast.models.shards import MAX_SHARD_ROWS, Shards, predict_column, shard_count
 
@@ -40,6 +40,6 @@ def test_predictions_keep_their_rows_and_their_nulls(spark):
 
 
 def test_kernels_run_where_the_package_is_not_installed(tmp_path):
-    shipped = cloudpickle.dumps([knockout.win_matrix, network.train_batch, trees.gradient_sums])
+    shipped = cloudpickle.dumps([network.train_batch, trees.gradient_sums])
     load = "import pickle, sys; pickle.load(sys.stdin.buffer); assert 'courtcast' not in sys.modules"
     subprocess.run([sys.executable, "-c", load], input=shipped, cwd=tmp_path, check=True)
