@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,6 @@ from courtcast.defaults import UNRANKED
 from courtcast.functions.numbers import NOISE
 from courtcast.operators.features import strength_adjust
 from courtcast.operators.ranks import conference_strength, final_week_ranks
-from courtcast.operators.records import add_totals, season_means, season_ratios, season_totals
 from courtcast.operators.skew import lookup, top_rows
 from courtcast.operators.splits import shuffle_positions
 from courtcast.sources.deliveries import ARRIVAL
@@ -27,28 +28,32 @@ def mergeable(rows: DataFrame) -> DataFrame:
 
 def upsert_rankings(table: StoredTable, delivered: DataFrame) -> DataFrame:
     """Merge accepted ranking lines into the stored table, and return the rows that changed it."""
-    return table.upsert(_changes(table, delivered).select(table.read().columns))
+    return table.upsert(_changes(table, delivered).select(table.columns))
 
 
 def upsert_games(table: StoredTable, delivered: DataFrame) -> DataFrame:
     """Merge accepted game lines into the stored table, and return the rows that changed it.
 
-    A correction takes the lowest id of the rows that it replaces; new games are numbered on from the highest id.
+    A correction takes the lowest id of the rows that it replaces. New games are numbered on from the highest id, which
+    the table keeps as its mark.
     """
-    stored = table.read()
     changes = materialize(_changes(table, delivered, game_id=F.min("game_id")))
-    next_id = stored.selectExpr("coalesce(max(game_id), 0) + 1").first()[0]
-    inserted = shuffle_positions(changes.where("origin = 'inserted'"), table.key)
-    numbered = changes.where("origin = 'replaced'").unionByName(
-        inserted.withColumn("game_id", F.col("shuffle_pos") + next_id).drop("shuffle_pos")
-    )
-    return table.upsert(numbered.withColumn("loaded_at", F.col("delivery.arrived_at")).select(stored.columns))
+    highest = highest_game_id(table.read()) if table.mark is None else table.mark
+    new_games = changes.where("origin = 'inserted'")
+    inserted = shuffle_positions(new_games, table.key).withColumn("game_id", F.col("shuffle_pos") + highest + 1)
+    numbered = changes.where("origin = 'replaced'").unionByName(inserted.drop("shuffle_pos"))
+    stamped = numbered.withColumn("loaded_at", F.col("delivery.arrived_at"))
+    return table.upsert(stamped.select(table.columns), mark=highest + new_games.count())
+
+
+def highest_game_id(games: DataFrame) -> int:
+    return games.selectExpr("coalesce(max(game_id), 0)").first()[0]
 
 
 def upsert_team_names(table: StoredTable, delivered: DataFrame) -> DataFrame:
     """Merge accepted name lines into the stored directory. A renamed team keeps its league and its `old_name`."""
     changes = _changes(table, delivered, league_id=F.max("league_id"), old_name=F.max("team_name"))
-    return table.upsert(changes.select(table.read().columns))
+    return table.upsert(changes.select(table.columns))
 
 
 def _changes(table: StoredTable, delivered: DataFrame, **carried: Column) -> DataFrame:
@@ -60,7 +65,7 @@ def _changes(table: StoredTable, delivered: DataFrame, **carried: Column) -> Dat
     last = top_rows(delivered, table.key, [F.desc(name) for name in ARRIVAL])
     last = materialize(last.withColumn("delivery", F.struct(*ARRIVAL)).drop(*ARRIVAL))
     matched = (
-        lookup(table.read(), last.select(table.key), table.key, "left_semi")
+        lookup(table.read_around(last), last.select(table.key), table.key, "left_semi")
         .groupBy(table.key)
         .agg(
             F.lit("replaced").alias("origin"),
@@ -72,36 +77,15 @@ def _changes(table: StoredTable, delivered: DataFrame, **carried: Column) -> Dat
     return newer.fillna({"origin": "inserted"})
 
 
-def update_season_stats(table: StoredTable, games: DataFrame) -> DataFrame:
-    """Add the games loaded since the last update to stored season statistics, and return the rows that changed.
-
-    The table's mark is the last game counted, by `loaded_at` and then `game_id`. It is stored together with the
-    new totals, so no game counts twice, and it filters the scan, so files of older games are skipped.
-    """
-    if table.mark:
-        loaded_at, game_id = _loaded(table.mark)
-        games = games.where(f"loaded_at >= {loaded_at} AND (loaded_at > {loaded_at} OR game_id > {game_id})")
-    newest = games.orderBy(F.desc("loaded_at"), F.desc("game_id")).selectExpr("string(loaded_at)", "game_id").first()
-    if newest:
-        loaded_at, game_id = _loaded(newest)
-        games = games.where(f"loaded_at < {loaded_at} OR (loaded_at = {loaded_at} AND game_id <= {game_id})")
-    totals = season_totals(games if newest else games.where("false")).withColumn("n_new", F.col("n_games"))
-    if table.exists:
-        totals = add_totals(table.read().withColumn("n_new", F.lit(0)), totals)
-    return table.upsert(season_ratios(season_means(totals)), mark=newest)
-
-
-def _loaded(mark: list) -> tuple[str, int]:
-    loaded_at, game_id = mark
-    return f"TIMESTAMP_NTZ '{loaded_at}'", game_id
-
-
-def refresh_features(table: StoredTable, conferences: DataFrame, rankings: DataFrame) -> DataFrame:
-    """Update stored team features from current rankings, without reading any game.
+def refresh_features(
+    table: StoredTable, conferences: DataFrame, rankings: StoredTable, seasons: Sequence[int]
+) -> DataFrame:
+    """Update the stored team features of some seasons from the current rankings, without reading any game.
 
     Returns the teams that moved, with `old_rank` and `old_conf_strength` beside their new features.
     """
-    stored, ranks = table.read(), final_week_ranks(rankings)
+    stored, ranks = table.read(seasons), final_week_ranks(rankings.read(seasons))
+    conferences = conferences.where(F.col("season").isin(list(seasons)))
     refreshed = (
         stored.withColumnsRenamed({"rank": "old_rank", "conf_strength": "old_conf_strength"})
         .join(conference_strength(conferences, ranks).drop("conf"), TEAM_SEASON, "left")

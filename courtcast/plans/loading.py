@@ -8,13 +8,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtcast.operators import features, merges, names, ranks, records
+from courtcast.operators import features, merges, names, ranks, records, running_totals
 from courtcast.session import run_together
 from courtcast.sources import deliveries
-from courtcast.sources.league import League, read_table
+from courtcast.sources.league import League, read_table, seasons_of, table_path
 from courtcast.sources.schemas import GAME_KEY, RANKING_KEY, TEAM_SEASON
 from courtcast.sources.stored_table import StoredTable
-from courtcast.sources.workspace import state_dir
+from courtcast.sources.workspace import materialize, state_dir
 
 FIRST_LOAD_END = "2026-03-01 00:00:00"
 
@@ -36,8 +36,10 @@ def ingest_team_files(spark: SparkSession, data_dir: str, folder: str | None = N
 
 def upsert_games(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Merge delivered results and corrections into the stored `games`, and return all rows with their origin."""
-    path = f"{state_dir(spark, 'upsert_games', folder)}/games"
-    table = _stored_copy(merges.mergeable(read_table(spark, data_dir, "games")), path, GAME_KEY)
+    table = StoredTable(spark, f"{state_dir(spark, 'upsert_games', folder)}/games", GAME_KEY)
+    if not table.exists:
+        games = read_table(spark, data_dir, "games")
+        table.replace(merges.mergeable(games), mark=merges.highest_game_id(games))
     merges.upsert_games(table, _delivered(spark, data_dir, "games"))
     return table.read().drop("loaded_at", "delivery")
 
@@ -67,11 +69,13 @@ def incremental_season_stats(
 
     On the first run in a folder, the statistics are first built from the games loaded before `first_load_end`.
     """
-    games = read_table(spark, data_dir, "games")
     table = StoredTable(spark, f"{state_dir(spark, 'incremental_season_stats', folder)}/season_stats", TEAM_SEASON)
+    games, sources = running_totals.unread_files(table, table_path(data_dir, "games"))
     if not table.exists:
-        merges.update_season_stats(table, games.where(f"loaded_at < TIMESTAMP_NTZ '{first_load_end}'"))
-    changed = merges.update_season_stats(table, games)
+        is_early = f"loaded_at < TIMESTAMP_NTZ '{first_load_end}'"
+        running_totals.update_season_stats(table, games.where(is_early))
+        games = games.where(f"({is_early}) IS NOT TRUE")
+    changed = running_totals.update_season_stats(table, games, sources)
     outcome = "if(n_new = n_games, 'inserted', 'updated') AS outcome"
     return changed.selectExpr(*TEAM_SEASON, outcome, "n_new", *records.STAT_COLUMNS)
 
@@ -82,18 +86,19 @@ def refresh_team_features(spark: SparkSession, data_dir: str, folder: str | None
     Only final-week lists reach a feature, so only those are stored and merged, as `late_rankings`.
     """
     league, folder = League.from_parquet(spark, data_dir), state_dir(spark, "refresh_team_features", folder)
+    delivered = materialize(ranks.late_rankings(_delivered(spark, data_dir, "rankings")))
 
     def merge_rankings() -> StoredTable:
         late = merges.mergeable(ranks.late_rankings(league.rankings))
         table = _stored_copy(late, f"{folder}/late_rankings", RANKING_KEY)
-        merges.upsert_rankings(table, ranks.late_rankings(_delivered(spark, data_dir, "rankings")))
+        merges.upsert_rankings(table, delivered)
         return table
 
     def store_features() -> StoredTable:
         return _stored_copy(features.team_features(league), f"{folder}/features", TEAM_SEASON)
 
     tables = run_together(spark, {"rankings": merge_rankings, "features": store_features})
-    moved = merges.refresh_features(tables["features"], league.conferences, tables["rankings"].read())
+    moved = merges.refresh_features(tables["features"], league.conferences, tables["rankings"], seasons_of(delivered))
     return moved.select(
         *TEAM_SEASON, "old_rank", "rank", "old_conf_strength", "conf_strength", "adj_win_pct", "adj_point_diff"
     )

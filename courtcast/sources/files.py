@@ -1,12 +1,14 @@
-"""Small JSON documents and listings on any file system that Spark can reach."""
+"""Small JSON documents, listings and sliced writes on any file system that Spark can reach."""
 
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from typing import Any
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -37,6 +39,40 @@ def last_entry(spark: SparkSession, folder: str) -> str | None:
     return entries[len(entries) - 1].getPath().toString() if entries else None
 
 
+def names_in(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    system, location = _locate(spark, f"{folder}/{pattern}")
+    return [entry.getPath().getName() for entry in system.globStatus(location) or []]
+
+
+def write_slices(rows: DataFrame, folder: str, slice_of: Column) -> list[str]:
+    """Write rows as Parquet into a new folder, with a subfolder per slice, and return the subfolders' names.
+
+    Without rows, the folder that this has just made is removed again.
+    """
+    rows.withColumn("slice", slice_of).write.partitionBy("slice").parquet(folder, mode="errorifexists")
+    written = names_in(rows.sparkSession, folder, "slice=*")
+    if not written:
+        system, location = _locate(rows.sparkSession, folder)
+        system.delete(location, True)
+    return written
+
+
+def as_pattern(uri: str) -> str:
+    """From a file's URI as Spark reports it, the path that makes a reader take just that file."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
+
+
+def head(spark: SparkSession, uri: str, n_bytes: int) -> bytes:
+    """The first bytes of a file, unpacked if its name says that it is compressed."""
+    system, location = _locate(spark, unquote(uri))
+    codec = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(system.getConf()).getCodec(location)
+    stream = codec.createInputStream(system.open(location)) if codec else system.open(location)
+    try:
+        return bytes(stream.readNBytes(n_bytes))
+    finally:
+        stream.close()
+
+
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
     """Publish a new document in one step: readers find all of it or nothing. Never replaces a file."""
     system, location = _locate(spark, path)

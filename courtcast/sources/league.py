@@ -26,6 +26,10 @@ def season_slice(rows: DataFrame, season: int) -> DataFrame:
     return rows.where(F.col("season") == season) if "season" in rows.columns else rows
 
 
+def seasons_of(rows: DataFrame) -> list[int]:
+    return sorted(row.season for row in rows.select("season").distinct().collect())
+
+
 class League:
     """The input tables by name. Each is opened on first use, so a job needs only those that it reads."""
 

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Iterable, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,87 +13,126 @@ from pyspark.sql.types import StructType
 
 from courtcast.operators.skew import lookup, top_rows
 from courtcast.sources import files
+from courtcast.sources.league import seasons_of
 
 log = logging.getLogger(__name__)
 
+# For each slice, the parts that hold rows of it, oldest first.
+Slices = dict[str, list[str]]
+
 
 class StoredTable:
     """A table kept as Parquet folders that are written once and never touched again.
 
-    Every change writes a new folder and then a small numbered JSON file that lists the folders in use. A job
-    that stops half way has not written that file, so readers still see the previous table. An upsert writes
-    only its own rows, which hide older rows of the same `key`; the table is rewritten in one piece when more
-    than `max_changes` upserts have piled up. The key is fixed by the first write, and its columns hold no nulls.
+    Every change writes a new part and then a small numbered JSON file that lists the parts in use. A job that stops
+    half way has not written that file, so readers still see the previous table. An upsert writes only its own rows,
+    which hide older rows of the same `key`. The key is fixed by the first write, and its columns hold no nulls.
     One job writes to a table at a time.
+
+    A table whose key includes `season` is kept in one slice per season; any other is a single slice. Reads and
+    changes touch only their own slices, and a slice is rewritten when more than `max_changes` upserts lie on it.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), max_changes: int = 16):
         newest = files.last_entry(spark, f"{path}/versions")
-        self._version = files.read_json(spark, newest) if newest else {"number": 0, "parts": [], "mark": None}
+        self._version = files.read_json(spark, newest) if newest else {"number": 0, "slices": {}, "mark": None}
         self.spark, self.path, self.max_changes = spark, path, max_changes
         self.key = self._version["key"] if newest else list(key)
 
     @property
     def exists(self) -> bool:
-        return bool(self._version["parts"])
+        return self._version["number"] > 0
 
     @property
     def mark(self) -> Any:
         """How far the writer had come. It is stored with the rows, so a restart can skip what is done."""
         return self._version["mark"]
 
-    def read(self) -> DataFrame:
-        """The current rows. Later changes to the table do not affect the returned DataFrame."""
+    @property
+    def columns(self) -> list[str]:
+        return StructType.fromJson(self._version["schema"]).names
+
+    def read(self, seasons: Iterable[int] | None = None) -> DataFrame:
+        """The current rows, of all seasons or of some. Later changes do not affect the returned DataFrame."""
         if not self.exists:
             raise FileNotFoundError(f"No table has been stored in {self.path}")
-        base, *changes = self._version["parts"]
-        if not (self.key and changes):
-            return self._scan(base, *changes)
-        untouched = lookup(self._scan(base), self._scan(*changes).select(self.key), self.key, "left_anti")
-        return untouched.unionByName(self._newest_rows(changes))
+        if seasons is None:
+            return self._merged(self._version["slices"])
+        if "season" not in self.key:
+            raise ValueError("Only a table whose key includes the season can be read by season")
+        wanted = {f"slice={season}" for season in seasons}
+        return self._merged({name: parts for name, parts in self._version["slices"].items() if name in wanted})
+
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """The current rows of the slices that `rows` belong to."""
+        return self.read(seasons_of(rows) if "season" in self.key else None)
 
     def replace(self, rows: DataFrame, mark: Any = None) -> DataFrame:
         """Make `rows` the whole table, and return them as stored."""
-        return self._commit([], rows, mark)
+        return self._commit({}, rows, mark)
 
     def append(self, rows: DataFrame, mark: Any = None) -> DataFrame:
         """Add rows to a table without a key, and return them as stored."""
         if self.key:
             raise ValueError("A table with a key takes upserts, not appends")
-        return self._commit(self._version["parts"], rows, mark)
+        return self._commit(self._version["slices"], rows, mark)
 
     def upsert(self, rows: DataFrame, mark: Any = None) -> DataFrame:
         """Let each row, one per key, take the place of all stored rows of its key; return them as stored."""
         if not self.key:
             raise ValueError("An upsert needs a table with a key")
-        if len(self._version["parts"]) > self.max_changes:
-            self.replace(self.read())
-        return self._commit(self._version["parts"], rows, mark)
-
-    def _commit(self, kept_parts: list[str], rows: DataFrame, mark: Any) -> DataFrame:
+        slices = self._version["slices"]
+        if piled_up := {name: parts for name, parts in slices.items() if len(parts) > self.max_changes}:
+            others = {name: parts for name, parts in slices.items() if name not in piled_up}
+            self._commit(others, self._merged(piled_up), None)
+        return self._commit(self._version["slices"], rows, mark)
+
+    def unused_folders(self) -> list[str]:
+        """The folders that the table no longer needs. They can be deleted once no job is reading or writing it."""
+        return [
+            f"{self.path}/parts/{part}/{name}"
+            for part in files.names_in(self.spark, f"{self.path}/parts")
+            for name in files.names_in(self.spark, f"{self.path}/parts/{part}", "slice=*")
+            if part not in self._version["slices"].get(name, [])
+        ]
+
+    def _commit(self, kept: Slices, rows: DataFrame, mark: Any) -> DataFrame:
+        """A change that neither holds rows nor moves the mark leaves no trace."""
         number = self._version["number"] + 1
         part = f"{number:08d}-{uuid.uuid4().hex[:8]}"
-        rows.write.parquet(f"{self.path}/parts/{part}")
+        slice_of = F.col("season") if "season" in self.key else F.lit("all")
+        written = files.write_slices(rows, f"{self.path}/parts/{part}", slice_of)
         version = {
             "number": number,
-            "parts": [*kept_parts, part],
+            "slices": kept | {name: [*kept.get(name, []), part] for name in written},
             "key": self.key,
             "mark": self.mark if mark is None else mark,
-            "schema": rows.schema.jsonValue(),
+            "schema": rows.schema.toNullable().jsonValue(),
         }
-        files.write_json(self.spark, f"{self.path}/versions/{number:08d}.json", version)
-        self._version = version
-        return self._scan(part)
-
-    def _scan(self, *parts: str) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(self._version["schema"]))
-        return reader.parquet(*[f"{self.path}/parts/{part}" for part in parts])
-
-    def _newest_rows(self, parts: list[str]) -> DataFrame:
-        if len(parts) == 1:
-            return self._scan(*parts)
-        aged = [self._scan(part).withColumn("_age", F.lit(age)) for age, part in enumerate(reversed(parts))]
-        return top_rows(reduce(DataFrame.unionByName, aged), self.key, ["_age"]).drop("_age")
+        if version != self._version | {"number": number}:
+            files.write_json(self.spark, f"{self.path}/versions/{number:08d}.json", version)
+            self._version = version
+        return self._scan(dict.fromkeys(written, [part]))
+
+    def _scan(self, slices: Slices) -> DataFrame:
+        schema = StructType.fromJson(self._version["schema"])
+        folders = [f"{self.path}/parts/{part}/{name}" for name, parts in slices.items() for part in parts]
+        return self.spark.read.schema(schema).parquet(*folders)
+
+    def _merged(self, slices: Slices) -> DataFrame:
+        """Slices without upserts are only scanned. In the others, each key has the rows of its newest part."""
+        changed = {name: parts for name, parts in slices.items() if self.key and len(parts) > 1}
+        settled = self._scan({name: parts for name, parts in slices.items() if name not in changed})
+        if not changed:
+            return settled
+        base = self._scan({name: parts[:1] for name, parts in changed.items()})
+        changes = self._scan({name: parts[1:] for name, parts in changed.items()})
+        untouched = lookup(base, changes.select(self.key), self.key, "left_anti")
+        if max(map(len, changed.values())) > 2:
+            # Parts are named by their number, so a newer row has the greater path.
+            located = changes.withColumn("_file", F.col("_metadata.file_path"))
+            changes = top_rows(located, self.key, [F.desc("_file")]).drop("_file")
+        return settled.unionByName(untouched).unionByName(changes)
 
 
 def report(findings: DataFrame, path: str, subject: str) -> int:

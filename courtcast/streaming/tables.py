@@ -41,7 +41,7 @@ def keep_conference_strength(rankings: DataFrame, conferences: DataFrame, folder
 
     def apply(changed: DataFrame, batch: int) -> None:
         moved = members.upsert(changed.join(conference_of, TEAM_SEASON, "left"))
-        touched = lookup(members.read(), moved.select(CONFERENCE).distinct(), CONFERENCE, "left_semi")
+        touched = lookup(members.read_around(moved), moved.select(CONFERENCE).distinct(), CONFERENCE, "left_semi")
         table.upsert(
             touched.groupBy(CONFERENCE).agg(
                 F.expr("count(*) AS n_ranked"), F.expr("sum(n_ranks) AS n_ranks"), strength_index(F.avg("consensus"))
@@ -68,7 +68,7 @@ def keep_recent_games(games: DataFrame, folder: str, n: int = SEQUENCE_LENGTH) -
             return
         margins = game_margins(arrived)
         changed = per_team(margins, "count(*) AS n_games").join(latest_games(margins, n), TEAM_SEASON)
-        table.upsert(_after(table.read(), changed, n) if table.exists else changed, mark=batch)
+        table.upsert(_after(table.read_around(arrived), changed, n) if table.exists else changed, mark=batch)
 
     catch_up(games, f"{folder}/checkpoint", apply)
     return table.read()

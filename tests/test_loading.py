@@ -1,10 +1,12 @@
 from datetime import timedelta
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from courtcast.defaults import FEATURES
-from courtcast.operators import features, merges, records
+from courtcast.operators import features, records, running_totals
 from courtcast.plans import loading
 from courtcast.plans.loading_sql import MERGED_GAMES_SQL
 from courtcast.plans.teams_sql import SEASON_STATS_SQL
@@ -13,7 +15,7 @@ from courtcast.sources.league import League, read_table
 from courtcast.sources.schemas import TEAM_SEASON
 from courtcast.sources.stored_table import StoredTable
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.leagues import GAME_HEADER, LOADED, RANKING_HEADER, frame, game, write_tables
+from tests.leagues import GAME_HEADER, LOADED, RANKING_HEADER, arrow_table, frame, game, write_tables
 
 
 def test_each_line_gets_the_first_status_that_applies(spark):
@@ -90,13 +92,61 @@ def test_incremental_statistics_equal_a_full_build_and_count_nothing_twice(spark
 
 def test_an_update_needs_no_old_game_and_takes_one_loaded_at_the_same_instant(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), TEAM_SEASON)
-    merges.update_season_stats(table, frame(spark, "games", []))
-    merges.update_season_stats(table, frame(spark, "games", [game(1, 1, 2, 80, 60)]))
-    changed = merges.update_season_stats(table, frame(spark, "games", [game(2, 1, 3, 70, 60)]))
+    running_totals.update_season_stats(table, frame(spark, "games", []))
+    running_totals.update_season_stats(table, frame(spark, "games", [game(1, 1, 2, 80, 60)]))
+    changed = running_totals.update_season_stats(table, frame(spark, "games", [game(2, 1, 3, 70, 60)]))
     found = changed.select("team_id", "n_new", "n_games", "avg_points").collect()
     assert sorted(found) == [(1, 1, 2, 75), (3, 1, 1, 60)]
 
 
+@pytest.mark.parametrize("rewritten", [False, True], ids=["new file", "rewritten file"])
+def test_late_games_count_once_whatever_their_id_and_load_time(spark, tmp_path, rewritten):
+    def loaded(game_id, seconds):
+        return *game(game_id, 1, game_id, 60 + game_id, 50)[:-1], LOADED + timedelta(seconds=seconds)
+
+    def update():
+        return dict(loading.incremental_season_stats(spark, data_dir, folder).select("team_id", "n_new").collect())
+
+    first, late = [loaded(10, 0)], [loaded(5, 0), loaded(11, -1)]
+    data_dir, folder, arrivals = str(tmp_path), f"{tmp_path}/kept", tmp_path / "games.parquet"
+    arrivals.mkdir()
+    pq.write_table(arrow_table("games", first), arrivals / "first load.parquet")
+    update()
+    name, rows = ("first load.parquet", first + late) if rewritten else ("late.parquet", late)
+    pq.write_table(arrow_table("games", rows), arrivals / name)
+
+    unread, _ = running_totals.unread_files(StoredTable(spark, f"{folder}/season_stats"), str(arrivals))
+    assert unread.count() == len(rows)
+    assert (update(), update()) == ({1: 2, 5: 1, 11: 1}, {})
+    table = StoredTable(spark, f"{folder}/season_stats").read()
+    assert_matches_sql(table.select(*TEAM_SEASON, *records.STAT_COLUMNS), SEASON_STATS_SQL, data_dir)
+
+
+@pytest.mark.parametrize(
+    ("job", "kind", "text"),
+    [
+        (loading.upsert_games, "games", f"{GAME_HEADER}\n2026,11,1,70,2,60,,,,,,"),
+        (loading.upsert_rankings, "rankings", f"{RANKING_HEADER}\n2026,133,POM,1,9"),
+        (loading.refresh_team_features, "rankings", f"{RANKING_HEADER}\n2026,133,POM,1,9"),
+    ],
+)
+def test_a_delivery_neither_reads_nor_rewrites_another_season(spark, tmp_path, job, kind, text):
+    tables = {
+        "games": [(season, season, *game(1, 1, 2)[2:]) for season in (2025, 2026)],
+        "rankings": [(season, 133, "POM", 1, 3) for season in (2025, 2026)],
+        "conferences": [(season, 1, "east") for season in (2025, 2026)],
+        "tourney_seeds": [],
+    }
+    folder = Path(tmp_path, "kept")
+    job(spark, write_tables(tmp_path / "before", **tables, csv_files=[]), str(folder))
+    before = set(folder.glob("*/parts/*/slice=*"))
+    # The other season's files are spoiled on purpose, so that reading them would fail.
+    spoiled = [file.write_text("spoiled") for file in folder.glob("*/parts/*/slice=2025/*.parquet")]
+    job(spark, write_tables(tmp_path / "after", **tables, csv_files=[(1, kind, LOADED, text)]), str(folder))
+
+    assert spoiled and {added.name for added in set(folder.glob("*/parts/*/slice=*")) - before} == {"slice=2026"}
+
+
 def test_refreshed_features_equal_a_full_build_and_then_stay_put(spark, odd_dir, tmp_path):
     assert loading.refresh_team_features(spark, odd_dir, str(tmp_path)).count() > 0
     assert loading.refresh_team_features(spark, odd_dir, str(tmp_path)).count() == 0

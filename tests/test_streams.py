@@ -3,6 +3,7 @@
 import random
 from pathlib import Path
 
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -57,3 +58,22 @@ def test_a_single_file_is_read_in_several_batches_and_only_once(spark, odd_dir,
         result = streams.stream_season_stats(spark, odd_dir, str(tmp_path))
         assert len(list(tmp_path.glob("current/versions/*.json"))) == 3
     assert_matches_sql(result, teams_sql.SEASON_STATS_SQL, odd_dir)
+
+
+@pytest.mark.parametrize(
+    ("job", "table"), [(streams.stream_recent_games, "games"), (streams.stream_conference_strength, "rankings")]
+)
+def test_a_batch_reads_only_the_stored_seasons_that_it_touches(spark, tmp_path, job, table):
+    tables = odd_league()
+    rows = arrow_table(table, tables.pop(table))
+    data_dir, folder = write_tables(tmp_path / "input", **tables), tmp_path / "kept"
+    arrivals = Path(data_dir, f"{table}.parquet")
+    arrivals.mkdir()
+    pq.write_table(rows, arrivals / "all.parquet")
+    job(spark, data_dir, str(folder))
+
+    # The other seasons' files are spoiled on purpose, so that reading them would fail.
+    spoiled = [file.write_text("spoiled") for file in folder.glob("*/parts/*/slice=202[0-5]/*.parquet")]
+    pq.write_table(rows.filter(pc.field("season") == 2026), arrivals / "more.parquet")
+    job(spark, data_dir, str(folder))
+    assert spoiled and [added.name for added in folder.glob("current/parts/00000002-*/slice=*")] == ["slice=2026"]
