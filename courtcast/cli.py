@@ -15,6 +15,7 @@ from courtcast.plans import forecast, loading, modelling, odds, quality, reports
 from courtcast.session import build_session
 from courtcast.sources import league_csv
 from courtcast.sources.league import League
+from courtcast.sources.schemas import LEAGUE_TABLES
 
 JOB_MODULES = (forecast, teams, training, modelling, odds, reports, quality, loading, streams)
 CSV_LAYOUTS = {"published": league_csv.published_league, "tables": league_csv.csv_league}
@@ -50,7 +51,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
-    league_csv.store_league(spark, CSV_LAYOUTS[options.layout](spark, options.csv_dir), options.data_dir)
+    league = CSV_LAYOUTS[options.layout](spark, options.csv_dir, options.multi_line)
+    league_csv.store_league(spark, league, options.data_dir)
 
 
 def _forecast(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -87,6 +89,9 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("csv_dir")
     load.add_argument("data_dir")
     load.add_argument("--layout", choices=CSV_LAYOUTS, default="published")
+    load.add_argument(
+        "--multi-line", nargs="+", choices=LEAGUE_TABLES, default=(), help="tables whose fields may hold line breaks"
+    )
 
     whole = commands.add_parser("forecast", help="train and compare the models, and play every bracket")
     whole.set_defaults(action=_forecast)

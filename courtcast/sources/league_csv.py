@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import csv
-from collections.abc import Mapping
-from functools import partial
+from collections.abc import Collection, Mapping
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from courtcast.session import run_together
+from courtcast.sources import files
 from courtcast.sources.league import League, table_path
 from courtcast.sources.schemas import HEADERS, LEAGUE_TABLES, SCHEMAS
 
@@ -41,47 +42,115 @@ GIVEN_AT_LOAD = {
     "loaded_at": "convert_timezone('UTC', localtimestamp())",
 }
 
+MAX_HEADER_BYTES = 1 << 16
 
-def read_league_csv(spark: SparkSession, path: str, table: str, headers: Mapping[str, str] | None = None) -> DataFrame:
-    """Read one table from a CSV file or a folder of them, by header name and with its declared types.
+# Matches a line that ends inside quotes. A quote opens a field only at its start; elsewhere it is an ordinary sign.
+_QUOTED = '"(?:[^"]++|"")*+'
+_ENDS_IN_QUOTES = rf'^(?:(?:{_QUOTED}"|(?!"))[^,]*+,)*+{_QUOTED}\z'
+
+
+def read_league_csv(
+    spark: SparkSession, path: str, table: str, headers: Mapping[str, str] | None = None, multi_line: bool = False
+) -> DataFrame:
+    """Read one table from a CSV file or a folder of them, each by its own header and with the declared types.
 
     `headers` gives the header of each column that the files hold; by default all but `loaded_at` stand under their
     own names. Other columns are ignored and an empty field is null. A missing header, a value of the wrong type or
-    a file whose header differs from the first one's is an error.
+    a quote that never closes is an error that names the file.
+
+    Files are split between tasks and read once. Set `multi_line` if quoted fields may hold line breaks; each file is
+    then checked first, and read by one task from start to end.
     """
     columns = SCHEMAS[table].names
     headers = headers or {name: name for name in columns if name != "loaded_at"}
     needed = {headers[field.name]: field.dataType for field in SCHEMAS[table] if field.name in headers}
-    first_line = spark.read.text(path, lineSep="\n").first()
-    header = first_line.value.removeprefix("\N{BYTE ORDER MARK}") if first_line else ""
-    found = next(csv.reader([header]))
-    if missing := [name for name in needed if name not in found]:
-        raise ValueError(f"{path} cannot be loaded as {table}: its header lacks {', '.join(missing)}")
-
-    reader = spark.read.options(**DIALECT, mode="FAILFAST", enforceSchema=False)
-    if _has_line_breaks_in_fields(spark, path):
-        # Left to detect CRLF by itself, the reader would also rewrite it inside the fields.
-        reader = reader.options(multiLine=True, **({"lineSep": "\r\n"} if header.endswith("\r") else {}))
-    rows = reader.csv(path, StructType([StructField(name, needed.get(name, StringType())) for name in found]))
-    return rows.selectExpr(
+    groups = []
+    for header, uris in (_files_by_header(spark, path) or {"": [path]}).items():
+        found = next(csv.reader([header]))
+        if missing := [name for name in needed if name not in found]:
+            raise ValueError(f"{uris[0]} cannot be loaded as {table}: its header lacks {', '.join(missing)}")
+        schema = StructType([StructField(name, needed.get(name, StringType())) for name in found])
+        read = _read_records if multi_line else _read_lines
+        rows = read(spark, list(map(files.as_pattern, uris)), header, schema)
+        groups.append(rows.select([f"`{name}`" for name in needed]))
+    return reduce(DataFrame.unionByName, groups).selectExpr(
         *[f"`{headers[name]}` AS {name}" if name in headers else f"{GIVEN_AT_LOAD[name]} AS {name}" for name in columns]
     )
 
 
-def _has_line_breaks_in_fields(spark: SparkSession, path: str) -> bool:
-    """Whether any line leaves a quote open. Only then must each file be read by one task from start to end."""
-    odd_quotes = F.col("value").contains('"') & (F.regexp_count("value", F.lit('"')).bitwiseAND(1) == 1)
-    return spark.read.text(path).where(odd_quotes).count() > 0
+def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The files that are not empty, by their first line. Only the start of each is read."""
+
+    def first_line(uri: str) -> str | None:
+        start = files.head(spark, uri, MAX_HEADER_BYTES)
+        return start.split(b"\n")[0].decode("utf-8-sig", "replace") if start else None
+
+    uris, grouped = sorted(spark.read.text(path).inputFiles()), {}
+    for uri, header in run_together(spark, {uri: partial(first_line, uri) for uri in uris}).items():
+        if header is not None:
+            grouped.setdefault(header, []).append(uri)
+    return grouped
+
+
+def _read_lines(spark: SparkSession, paths: list[str], header: str, schema: StructType) -> DataFrame:
+    """One row per line. Spark's CSV reader would let a line pass that leaves a quote open."""
+
+    def failure(fault: str) -> Column:
+        return F.raise_error(F.concat("file", F.lit(f": {fault}: "), F.left("value", F.lit(200))))
+
+    line = F.col("value")
+    fields = F.from_csv(line, f"{schema.toDDL()}, _bad STRING", {**DIALECT, "columnNameOfCorruptRecord": "_bad"})
+    checked = (
+        F.when(line.contains('"') & line.rlike(_ENDS_IN_QUOTES), failure("a quote never closes on this line"))
+        .when(F.col("fields._bad").isNotNull(), failure("MALFORMED_RECORD"))
+        .otherwise(F.col("fields"))
+    )
+    return (
+        spark.read.text(paths)
+        .where((F.trim(line) != "") & (line != header.removesuffix("\r")))
+        .select("value", F.col("_metadata.file_path").alias("file"), fields.alias("fields"))
+        # Passing the result through a generator keeps the line from being parsed again for every column.
+        .select(F.inline(F.array(checked)))
+    )
+
+
+def _read_records(spark: SparkSession, paths: list[str], header: str, schema: StructType) -> DataFrame:
+    if damaged := _files_ending_in_quotes(spark.read.text(paths)).first():
+        raise ValueError(f"{damaged.file}: a quote never closes")
+    # Left to detect CRLF by itself, the reader would also rewrite it inside the fields.
+    ending = {"lineSep": "\r\n"} if header.endswith("\r") else {}
+    reader = spark.read.options(**DIALECT, **ending, mode="FAILFAST", unescapedQuoteHandling="RAISE_ERROR")
+    return reader.csv(paths, schema, multiLine=True)
+
+
+def _files_ending_in_quotes(lines: DataFrame) -> DataFrame:
+    """A line that holds a quote keeps the state of being inside quotes, flips it, or sets it whatever it was."""
+    quoting = lines.where(F.col("value").contains('"')).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
+        F.col("value").rlike(_ENDS_IN_QUOTES).alias("opens"),
+        F.concat(F.lit('"'), "value").rlike(_ENDS_IN_QUOTES).alias("stays_open"),
+    )
+    later_lines = Window.partitionBy("file").orderBy(F.desc("place")).rowsBetween(Window.unboundedPreceding, -1)
+    deciding = quoting.withColumn("overruled", F.count_if(F.expr("opens = stays_open")).over(later_lines) > 0)
+    return deciding.where("opens AND NOT overruled").groupBy("file").count().where("count % 2 = 1")
+
 
+def csv_league(spark: SparkSession, csv_dir: str, multi_line: Collection[str] = ()) -> League:
+    """The league in six folders of CSV files that are named like the tables and headed like their columns.
 
-def csv_league(spark: SparkSession, csv_dir: str) -> League:
-    """The league in six folders of CSV files that are named like the tables and headed like their columns."""
-    return League(lambda table: read_league_csv(spark, f"{csv_dir}/{table}", table))
+    `multi_line` names the tables whose fields may hold line breaks.
+    """
+    return League(lambda table: read_league_csv(spark, f"{csv_dir}/{table}", table, multi_line=table in multi_line))
 
 
-def published_league(spark: SparkSession, csv_dir: str) -> League:
+def published_league(spark: SparkSession, csv_dir: str, multi_line: Collection[str] = ()) -> League:
     """A single league in the published layout. It becomes league 1, and its rows are numbered in file order."""
-    return League(lambda table: read_league_csv(spark, f"{csv_dir}/{PUBLISHED_FILES[table]}", table, HEADERS))
+
+    def read(table: str) -> DataFrame:
+        return read_league_csv(spark, f"{csv_dir}/{PUBLISHED_FILES[table]}", table, HEADERS, table in multi_line)
+
+    return League(read)
 
 
 def store_league(spark: SparkSession, league: League, data_dir: str) -> League:

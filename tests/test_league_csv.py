@@ -1,9 +1,12 @@
 import csv
+import gzip
 from pathlib import Path
 
 import pytest
 
+from courtcast import cli
 from courtcast.sources import league_csv
+from courtcast.sources.league import read_table
 from courtcast.sources.schemas import HEADERS, LEAGUE_TABLES, SCHEMAS
 from tests.compare import assert_same_rows
 from tests.leagues import frame, odd_league
@@ -26,7 +29,7 @@ def test_text_survives_and_columns_bind_by_name(spark, tmp_path, ending, encodin
     header = ["team_name", "note", "league_id", "team_id", "row_pos"]
     rows = [(name, "x", 2**40, number, number) for number, name in enumerate([*names, ""])]
     path = write_csv(tmp_path / "teams.csv", header, rows, ending, encoding)
-    loaded = league_csv.read_league_csv(spark, path, "teams")
+    loaded = league_csv.read_league_csv(spark, path, "teams", multi_line=names != NAMES)
 
     assert loaded.schema == SCHEMAS["teams"]
     assert sorted(loaded.collect()) == [(number, number, name, 2**40) for number, name in enumerate([*names, None])]
@@ -37,7 +40,8 @@ def test_what_spark_writes_in_the_same_dialect_comes_back(spark, tmp_path, names
     teams = frame(spark, "teams", [(number, 1, name, None) for number, name in enumerate([*names, None, ""])])
     reordered = teams.select("league_id", "team_id", "row_pos", "team_name")
     reordered.write.options(**league_csv.DIALECT).csv(f"{tmp_path}/teams")
-    assert_same_rows(league_csv.read_league_csv(spark, f"{tmp_path}/teams", "teams"), teams.replace("", None))
+    loaded = league_csv.read_league_csv(spark, f"{tmp_path}/teams", "teams", multi_line=names != NAMES)
+    assert_same_rows(loaded, teams.replace("", None))
 
 
 def test_a_large_file_is_split_between_tasks_and_keeps_its_order(spark, tmp_path, configure):
@@ -61,11 +65,39 @@ def test_a_value_of_the_wrong_type_fails_the_load(spark, tmp_path):
         league_csv.read_league_csv(spark, path, "conferences").collect()
 
 
-def test_files_of_one_folder_are_never_bound_by_each_others_header(spark, tmp_path):
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_each_file_of_a_folder_is_bound_by_its_own_header(spark, tmp_path, multi_line):
     write_csv(tmp_path / "a.csv", ["season", "team_id", "conf"], [(2026, 1, "east")])
-    write_csv(tmp_path / "b.csv", ["team_id", "season", "conf"], [(2, 2026, "east")])
-    with pytest.raises(Exception, match="header does not conform"):
-        league_csv.read_league_csv(spark, str(tmp_path), "conferences").collect()
+    write_csv(tmp_path / "b [2] 5%.csv", ["team_id", "season", "conf"], [(2, 2026, "east")])
+    (tmp_path / "c.csv.gz").write_bytes(gzip.compress(b"conf,extra,team_id,season\nwest,x,3,2025\n"))
+    (tmp_path / "empty.csv").touch()
+    loaded = league_csv.read_league_csv(spark, str(tmp_path), "conferences", multi_line=multi_line)
+    assert sorted(loaded.collect()) == [(2025, 3, "west"), (2026, 1, "east"), (2026, 2, "east")]
+
+
+def damaged_teams(path: Path, names: dict[int, str]) -> str:
+    """A made-up file of a thousand teams, some of whose names are damaged on purpose."""
+    path.write_text("TeamID,TeamName\n" + "".join(f"{n},{names.get(n, f'Team {n}')}\n" for n in range(1_000)))
+    return str(path)
+
+
+@pytest.mark.parametrize("multi_line", [False, True])
+@pytest.mark.parametrize("more", [{}, {5: 'c"1'}, {500: 'c"1'}, {500: '"a,b"'}, {500: '"Team 500'}])
+def test_a_quote_that_never_closes_fails_the_load_and_names_the_file(spark, tmp_path, multi_line, more):
+    path = damaged_teams(tmp_path / "damaged.csv", {10: '"Team 10', **more})
+    with pytest.raises(Exception, match="damaged.csv"):
+        league_csv.read_league_csv(spark, path, "teams", HEADERS, multi_line).collect()
+
+
+def test_a_stray_quote_stays_in_its_field_and_leaves_the_file_split(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "1k"})
+    path = damaged_teams(tmp_path / "teams.csv", {10: 'c"1'})
+    split, whole = (league_csv.read_league_csv(spark, path, "teams", HEADERS, mode) for mode in (False, True))
+
+    assert split.rdd.getNumPartitions() > 8
+    for loaded in (split, whole):
+        names = dict(loaded.select("team_id", "team_name").collect())
+        assert (len(names), names[10]) == (1_000, 'c"1')
 
 
 def test_a_published_league_is_stored_with_its_rows_numbered_in_file_order(spark, tmp_path):
@@ -73,10 +105,23 @@ def test_a_published_league_is_stored_with_its_rows_numbered_in_file_order(spark
     for table, name in league_csv.PUBLISHED_FILES.items():
         header = [HEADERS.get(column, f"Unused_{column}") for column in SCHEMAS[table].names]
         write_csv(tmp_path / "csv" / name, header, tables[table])
-    league = league_csv.store_league(spark, league_csv.published_league(spark, f"{tmp_path}/csv"), f"{tmp_path}/tables")
+    published = league_csv.published_league(spark, f"{tmp_path}/csv", multi_line=["tourney_seeds", "teams"])
+    league = league_csv.store_league(spark, published, f"{tmp_path}/tables")
 
     assert [league.table(table).count() for table in LEAGUE_TABLES] == [len(tables[table]) for table in LEAGUE_TABLES]
     seeds = league.tourney_seeds.orderBy("row_pos").select("league_id", "season", "team_id", "seed_code").collect()
     assert seeds == [(1, season, team, code or None) for _, _, season, team, code in tables["tourney_seeds"]]
     games = league.games.where("loaded_at IS NOT NULL").orderBy("game_id").drop("game_id", "loaded_at").collect()
     assert games == [row[1:-1] for row in tables["games"]]
+
+
+def test_the_load_command_gives_back_all_six_tables_from_scrambled_files(spark, odd_dir, tmp_path):
+    originals = {table: read_table(spark, odd_dir, table).drop("loaded_at") for table in LEAGUE_TABLES}
+    for table, rows in originals.items():
+        scrambled = rows.selectExpr("'x' AS note", *reversed(rows.columns))
+        scrambled.write.options(**league_csv.DIALECT).csv(f"{tmp_path}/csv/{table}")
+    layout = ["--layout", "tables", "--multi-line", "tourney_seeds", "teams"]
+    cli.main(["load", f"{tmp_path}/csv", f"{tmp_path}/tables", *layout])
+
+    for table, rows in originals.items():
+        assert_same_rows(read_table(spark, f"{tmp_path}/tables", table).drop("loaded_at"), rows.replace("", None))
