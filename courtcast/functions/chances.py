@@ -37,7 +37,7 @@ def settled(p: Column) -> Column:
 
 def is_favoured(p: Column, threshold: float = 0.5) -> Column:
     """Whether a chance predicts a win. An even chance does not."""
-    return settled(p) > threshold
+    return p > threshold
 
 
 def log_loss(p: Column, target: Column) -> Column:
