@@ -41,6 +41,7 @@ def log_losses(log_odds: np.ndarray, target: np.ndarray) -> np.ndarray:
 
 
 def loss_sums(log_odds: np.ndarray, block: dict[str, np.ndarray]) -> np.ndarray:
-    """The summed log loss of a block's training and held-out samples, and then how many there are of each."""
-    side = block["is_val"].astype(np.intp)
-    return np.concatenate([np.bincount(side, log_losses(log_odds, block["target"]), 2), np.bincount(side, None, 2)])
+    """For a block's training and held-out samples: their summed log losses, their right picks, and their numbers."""
+    side, target = block["is_val"].astype(np.intp), block["target"]
+    measures = log_losses(log_odds, target), (log_odds > 0) == (target == 1), None
+    return np.stack([np.bincount(side, measure, 2) for measure in measures])

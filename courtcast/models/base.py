@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Protocol
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,19 +33,23 @@ def score_matchups(models: Mapping[str, WinModel], pairs: DataFrame, keep: Seque
 
 @dataclass
 class LossCurve:
-    """Mean log loss on the training and the held-out samples after each iteration."""
+    """Mean log loss and accuracy on the training and the held-out samples after each iteration."""
 
     train: list[float] = field(default_factory=list)
     held_out: list[float | None] = field(default_factory=list)
+    train_accuracy: list[float] = field(default_factory=list)
+    held_out_accuracy: list[float | None] = field(default_factory=list)
 
     def __len__(self) -> int:
         return len(self.train)
 
-    def record(self, loss_sums: Sequence[float]) -> None:
-        """Add an iteration from its summed losses and sample counts, as `kernels.loss_sums` lays them out."""
-        train_loss, val_loss, n_train, n_val = map(float, loss_sums)
+    def record(self, loss_sums: np.ndarray) -> None:
+        """Add an iteration from its sums, as `kernels.loss_sums` lays them out."""
+        (train_loss, val_loss), (train_hits, val_hits), (n_train, n_val) = loss_sums.tolist()
         self.train.append(train_loss / n_train)
+        self.train_accuracy.append(train_hits / n_train)
         self.held_out.append(val_loss / n_val if n_val else None)
+        self.held_out_accuracy.append(val_hits / n_val if n_val else None)
 
     @property
     def best(self) -> int:

@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtcast.defaults import SEQUENCE_LENGTH
+from courtcast.models.array_model import ArrayModel
 from courtcast.models.base import WinModel, score_matchups
 from courtcast.models.boosted import BoostedModel, fit_boosted
 from courtcast.models.forest import ForestModel, fit_forest
 from courtcast.models.logistic import LogisticModel, fit_logistic
 from courtcast.models.sequence import SequenceModel, fit_sequence_model
+from courtcast.operators.brackets import brackets_from_lists, brackets_from_pairs
 from courtcast.operators.fields import PAIR_COLUMNS, feature_pairs, sequence_pairs
 from courtcast.operators.matchups import SAMPLE_COLUMNS
-from courtcast.operators.training_sets import TrainingSet, sequence_training_set, tabular_training_set
+from courtcast.operators.training_sets import TrainingSet, sequence_training_set, tabular_training_set, team_inputs
 from courtcast.session import run_together
 from courtcast.sources.league import League
 from courtcast.sources.schemas import BRACKET
@@ -25,21 +28,43 @@ ALL_MODELS = (*TABULAR_MODELS, "sequence")
 
 LEARNERS = {"logistic": fit_logistic, "forest": fit_forest, "boosted": fit_boosted, "sequence": fit_sequence_model}
 MODEL_TYPES = {"logistic": LogisticModel, "forest": ForestModel, "boosted": BoostedModel, "sequence": SequenceModel}
-TRAINING_SETS = {"tabular": tabular_training_set, "sequence": sequence_training_set}
-PAIR_INPUTS = {"tabular": feature_pairs, "sequence": sequence_pairs}
+MODEL_BRACKET = ["model", *BRACKET]
+
+_BOTH_PLAYED = "has_inputs_a AND has_inputs_b"
 
 
 def input_kind(name: str) -> str:
-    """Which of `TRAINING_SETS` a model learns from."""
+    """Which of the two training sets a model learns from."""
     if name not in ALL_MODELS:
         raise ValueError(f"Unknown model {name!r}; choose from {', '.join(ALL_MODELS)}")
     return "tabular" if name in TABULAR_MODELS else "sequence"
 
 
-def build_training_sets(league: League, names: Sequence[str]) -> dict[str, TrainingSet]:
+def build_team_inputs(league: League, names: Sequence[str], n_games: int = SEQUENCE_LENGTH) -> DataFrame:
+    """The one table of teams that the named models are trained on and score from."""
+    kinds = set(map(input_kind, names))
+    return team_inputs(league, "tabular" in kinds, n_games if "sequence" in kinds else None)
+
+
+def scoring_inputs(league: League, models: Mapping[str, WinModel]) -> DataFrame:
+    """The same table for models that are already trained, with as many games as the sequence model has stored."""
+    length = models["sequence"].length if "sequence" in models else SEQUENCE_LENGTH
+    return build_team_inputs(league, list(models), length)
+
+
+def build_training_sets(
+    league: League, names: Sequence[str], teams: DataFrame | None = None, n_games: int = SEQUENCE_LENGTH
+) -> dict[str, TrainingSet]:
     """The training sets that the named models need, with the same games held out in each."""
-    builders = {input_kind(name): partial(TRAINING_SETS[input_kind(name)], league) for name in names}
-    return {kind: built.with_holdout() for kind, built in run_together(league.games.sparkSession, builders).items()}
+    kinds = dict.fromkeys(map(input_kind, names))
+    if teams is None and len(kinds) > 1:
+        teams = build_team_inputs(league, names, n_games)
+    builders = {
+        "tabular": partial(tabular_training_set, league, teams),
+        "sequence": partial(sequence_training_set, league, n_games, teams),
+    }
+    built = run_together(league.games.sparkSession, {kind: builders[kind] for kind in kinds})
+    return {kind: training.with_holdout() for kind, training in built.items()}
 
 
 def train_models(
@@ -79,15 +104,33 @@ def score_samples(models: Mapping[str, WinModel], sets: Mapping[str, TrainingSet
     return reduce(DataFrame.unionByName, scored)
 
 
-def score_field(models: Mapping[str, WinModel], league: League, field: DataFrame) -> DataFrame:
+def score_field(models: Mapping[str, WinModel], teams: DataFrame, field: DataFrame) -> DataFrame:
     """Each model's `p` for every pair that could meet in `field`; null if either team has played no game."""
     keep = [*BRACKET, *PAIR_COLUMNS, "has_inputs_a", "has_inputs_b"]
-    groups = _by_input(models)
-    scored = [score_matchups(group, PAIR_INPUTS[kind](league, field), keep) for kind, group in groups.items()]
-    chance = F.expr("if(has_inputs_a AND has_inputs_b, p, NULL) AS p")
+    scored = [score_matchups(group, _pairs_for(group, teams, field), keep) for group in _by_input(models).values()]
+    chance = F.expr(f"if({_BOTH_PLAYED}, p, NULL) AS p")
     return reduce(DataFrame.unionByName, scored).select("model", *BRACKET, *PAIR_COLUMNS, chance)
 
 
+def model_brackets(models: Mapping[str, WinModel], teams: DataFrame, field: DataFrame) -> DataFrame:
+    """One bracket row per model and field. Each possible game is scored once, in the task that gathers it."""
+
+    def brackets_of(name: str, model: WinModel) -> DataFrame:
+        if not isinstance(model, ArrayModel):
+            return brackets_from_pairs(score_field({name: model}, teams, field), MODEL_BRACKET)
+        listed = model.score_by_bracket(_pairs_for({name: model}, teams, field), F.expr(_BOTH_PLAYED))
+        return brackets_from_lists(listed.withColumn("model", F.lit(name)), MODEL_BRACKET)
+
+    return reduce(DataFrame.unionByName, [brackets_of(name, model) for name, model in models.items()])
+
+
+def _pairs_for(models: Mapping[str, WinModel], teams: DataFrame, field: DataFrame) -> DataFrame:
+    """The pairs of a field with the differences that models of one kind of input score."""
+    if "sequence" in models:
+        return sequence_pairs(teams, field, models["sequence"].length)
+    return feature_pairs(teams, field)
+
+
 def _by_input(models: Mapping[str, WinModel]) -> dict[str, dict[str, WinModel]]:
     groups = {}
     for name, model in models.items():

@@ -55,7 +55,7 @@ def fit_logistic(training: TrainingSet, c: float = 1.0) -> LogisticModel:
     weights, (n_train, _) = np.zeros(len(terms)), training.sizes()
     if n_train:
         columns = [design, "target", F.lit(0).alias("group")]
-        with Shards(training.fitting_rows, columns, shard_count(n_train)) as shards:
+        with Shards(training.fitting_rows, columns, shard_count(training.samples.sparkSession, n_train)) as shards:
             (weights,) = _minimize(shards, [_Fit((0,), c, np.ones(len(terms)))])
     return LogisticModel(training.scaler, dict(zip(terms, weights.tolist())))
 
@@ -121,7 +121,8 @@ class _SeasonFolds:
         if not fits:
             return []
         columns = [F.expr(f"array({', '.join(self._terms)}) AS x"), "target", F.col("season").alias("group")]
-        with Shards(self._samples, columns, shard_count(self.size(self.seasons))) as shards:
+        n_shards = shard_count(self._samples.sparkSession, self.size(self.seasons) * len(fits))
+        with Shards(self._samples, columns, n_shards) as shards:
             models = [weights / fit.scale for fit, weights in zip(fits, _minimize(shards, fits))]
 
             def scores(block: Block) -> list[np.ndarray]:

@@ -6,6 +6,7 @@ fixed-size arrays of sums, and those are added up. No sample leaves the executor
 
 from __future__ import annotations
 
+import gc
 import math
 import pickle
 from collections.abc import Callable, Iterator, Sequence
@@ -13,7 +14,7 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructType
 
@@ -21,6 +22,7 @@ from courtcast.defaults import RANDOM_SEED
 from courtcast.functions.draws import random_key
 from courtcast.kernels import add_up, to_numpy
 from courtcast.operators.matchups import SAMPLE_KEY
+from courtcast.session import shuffle_width
 from courtcast.sources.workspace import materialize
 
 # The arrays of one Arrow batch of rows; at first one per column.
@@ -30,18 +32,23 @@ MAX_SHARD_ROWS = 500_000
 MAX_SUMS_PER_TASK = 32
 
 # The number of samples that are worth a task of their own, for little and for much work per sample.
-LIGHT_WORK = 8_000
+LIGHT_WORK = 5_000
 HEAVY_WORK = 800
 
 VALUE_SCHEMA = StructType().add("value", BinaryType())
 
 
-def shard_count(n_rows: int, grain: int = LIGHT_WORK) -> int:
-    """Shards grow in number and in size with the square root of the rows, until they are full.
+def shard_count(spark: SparkSession, n_rows: int, grain: int = LIGHT_WORK) -> int:
+    """For work whose result does not depend on the shards: the session's width, if the rows keep that many busy."""
+    return max(2, min(shuffle_width(spark), math.ceil(n_rows / grain)), math.ceil(n_rows / MAX_SHARD_ROWS))
 
-    The count ignores the cluster, so that the same samples give the same model everywhere.
+
+def repeatable_shard_count(n_rows: int) -> int:
+    """For learners that draw at random within each shard: a count that is the same on every cluster.
+
+    Shards grow in number and in size with the square root of the rows, until they are full.
     """
-    return max(2, math.ceil(math.sqrt(n_rows / grain)), math.ceil(n_rows / MAX_SHARD_ROWS))
+    return max(2, math.ceil(math.sqrt(n_rows / HEAVY_WORK)), math.ceil(n_rows / MAX_SHARD_ROWS))
 
 
 def deal(samples: DataFrame, n_shards: int, seed: int = RANDOM_SEED) -> DataFrame:
@@ -53,16 +60,25 @@ def deal(samples: DataFrame, n_shards: int, seed: int = RANDOM_SEED) -> DataFram
 class Shards:
     """Columns of samples as blocks of NumPy arrays: checkpointed to survive lost executors, and cached for speed.
 
-    Use it in a `with` statement, which releases the cache. A task streams through its blocks.
+    Blocks pass through `prepare` and are then written once. Use the shards in a `with` statement, which releases the
+    cache. A task streams through its blocks.
     """
 
-    def __init__(self, samples: DataFrame, columns: Sequence[Column | str], n_shards: int, seed: int = RANDOM_SEED):
+    def __init__(
+        self,
+        samples: DataFrame,
+        columns: Sequence[Column | str],
+        n_shards: int,
+        seed: int = RANDOM_SEED,
+        prepare: Callable[[Block], Block] = dict,
+    ):
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
             for batch in batches:
-                yield {name: to_numpy(batch[name]) for name in batch.schema.names}
+                yield prepare({name: to_numpy(batch[name]) for name in batch.schema.names})
 
         self._count = n_shards
-        self._blocks = materialize(_pickled(deal(samples, n_shards, seed).select(*columns), pack)).persist()
+        self._written = materialize(_pickled(deal(samples, n_shards, seed).select(*columns), pack))
+        self._blocks = self._written.persist()
 
     def __enter__(self) -> Shards:
         return self
@@ -70,11 +86,10 @@ class Shards:
     def __exit__(self, *failure: Any) -> None:
         self._blocks.unpersist()
 
-    def update(self, change: Callable[[Block], Block]) -> None:
-        """Replace every block with its changed version."""
-        earlier = self._blocks
-        self._blocks = materialize(_mapped(earlier, lambda blocks: map(change, blocks))).persist()
-        earlier.unpersist()
+    def derive(self, change: Callable[[Block], Block]) -> None:
+        """Let later passes see a changed form of each written block. It is only cached, and made again if lost."""
+        self._blocks.unpersist()
+        self._blocks = _mapped(self._written, lambda blocks: map(change, blocks)).persist()
 
     def sum_blocks(self, summarize: Callable[[Block], list[np.ndarray]]) -> list[np.ndarray]:
         """One pass: add up the arrays that `summarize` gives for each block."""
@@ -96,6 +111,9 @@ def _pickled(rows: DataFrame, produce: Callable) -> DataFrame:
     """One binary row for each object that `produce` makes from the Arrow batches of a partition."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A worker collects garbage after every task, and sifting the imported libraries takes longer than a small pass.
+        if not gc.get_freeze_count():
+            gc.freeze()
         for value in produce(batches):
             yield pa.record_batch({"value": [pickle.dumps(value, pickle.HIGHEST_PROTOCOL)]})
 
@@ -107,15 +125,3 @@ def _mapped(pickled: DataFrame, produce: Callable) -> DataFrame:
         return produce(pickle.loads(cell.as_buffer()) for batch in batches for cell in batch["value"])
 
     return _pickled(pickled, from_objects)
-
-
-def predict_column(predict: Callable[[np.ndarray], np.ndarray], inputs: Column | str) -> Column:
-    """Apply a NumPy model to a column of equally shaped arrays, one Arrow batch at a time. Null stays null."""
-
-    def run(batch):
-        chances, is_null = np.zeros(len(batch)), batch.is_null().to_numpy(zero_copy_only=False)
-        if not is_null.all():
-            chances[~is_null] = predict(to_numpy(batch.drop_null()))
-        return pa.array(chances, mask=is_null)
-
-    return F.arrow_udf(run, "double")(inputs)

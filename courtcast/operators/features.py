@@ -44,17 +44,22 @@ def strength_adjust(rows: DataFrame) -> DataFrame:
     )
 
 
-def with_context(teams: DataFrame, league: League, how: str = "left") -> DataFrame:
+def with_context(teams: DataFrame, league: League, how: str = "left", flag: str | None = None) -> DataFrame:
     """Join conference, strength, seed and rank onto one row per season and team.
 
-    An inner join keeps only the teams that have a row, even one of nulls, in all three tables.
+    An inner join keeps only the teams that have a row, even one of nulls, in all three tables. A left join can mark
+    those teams in a column named by `flag`.
     """
     ranks = final_week_ranks(league.rankings)
-    return (
-        teams.join(conference_strength(league.conferences, ranks), TEAM_SEASON, how)
-        .join(team_seeds(league.tourney_seeds), TEAM_SEASON, how)
-        .join(ranks.where("in_snapshot").select(*TEAM_SEASON, "rank"), TEAM_SEASON, how)
-    )
+    tables = {
+        "_is_member": conference_strength(league.conferences, ranks),
+        "_is_entrant": team_seeds(league.tourney_seeds),
+        "_is_listed": ranks.where("in_snapshot").select(*TEAM_SEASON, "rank"),
+    }
+    for found, table in tables.items():
+        teams = teams.join(table.withColumn(found, F.lit(True)), TEAM_SEASON, how)
+    flagged = teams.withColumn(flag, F.expr(f"({' AND '.join(tables)}) IS TRUE")) if flag else teams
+    return flagged.drop(*tables)
 
 
 def team_features(league: League) -> DataFrame:

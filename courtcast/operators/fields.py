@@ -8,14 +8,12 @@ from pyspark.sql import functions as F
 from courtcast.defaults import FEATURES, FIELD_SIZE
 from courtcast.functions.seeds import draw_slot, lacks_digits, seed_number
 from courtcast.functions.stages import is_bracket_size
-from courtcast.operators.features import fill_defaults, team_features
+from courtcast.operators.features import fill_defaults
 from courtcast.operators.matchups import feature_diffs
 from courtcast.operators.ranks import rank_snapshot
-from courtcast.operators.records import active_teams
-from courtcast.operators.sequences import channel_diffs, team_sequence_context
+from courtcast.operators.sequences import channel_diffs, padded_channels
 from courtcast.operators.skew import lookup, top_rows
 from courtcast.session import shuffle_width
-from courtcast.sources.league import League
 from courtcast.sources.schemas import BRACKET, TEAM_SEASON
 
 PAIR_COLUMNS = ["slot_a", "slot_b", "team_a", "team_b"]
@@ -43,9 +41,12 @@ def unplayable(seeds: DataFrame, size: int = FIELD_SIZE) -> DataFrame:
     return sizes.where(~is_bracket_size(F.col("field_size")))
 
 
-def field_check(seeds: DataFrame, games: DataFrame, size: int = FIELD_SIZE) -> DataFrame:
-    """Per bracket: how many entrants made the field, what is wrong with them, and whether models can play it."""
-    played = active_teams(games).withColumn("has_games", F.lit(True))
+def field_check(seeds: DataFrame, active: DataFrame, size: int = FIELD_SIZE) -> DataFrame:
+    """Per bracket: how many entrants made the field, what is wrong with them, and whether models can play it.
+
+    `active` has a row for each season and team that played.
+    """
+    played = active.select(TEAM_SEASON).withColumn("has_games", F.lit(True))
     faults = (
         lookup(tournament_field(seeds, size), played, TEAM_SEASON)
         .groupBy(BRACKET)
@@ -102,9 +103,9 @@ def draw_with_play_ins(seeds: DataFrame) -> DataFrame:
     return slot_holders(seeds).selectExpr(*BRACKET, "2 * slot + claim - 1 AS slot", "team_id", "seed_code")
 
 
-def draw_check(seeds: DataFrame, games: DataFrame) -> DataFrame:
+def draw_check(seeds: DataFrame, active: DataFrame) -> DataFrame:
     """Per bracket of the true draw: its entrants, those without games, and whether models can play it."""
-    members = with_team_inputs(draw_with_play_ins(seeds), active_teams(games))
+    members = with_team_inputs(draw_with_play_ins(seeds), active.select(TEAM_SEASON))
     status = "CASE WHEN field_size < 2 THEN 'bad_size' WHEN n_without_games > 0 THEN 'missing_games' ELSE 'ok' END"
     return (
         members.groupBy(BRACKET)
@@ -152,11 +153,11 @@ def field_pairs(field: DataFrame) -> DataFrame:
     )
 
 
-def feature_pairs(league: League, field: DataFrame) -> DataFrame:
+def feature_pairs(teams: DataFrame, field: DataFrame) -> DataFrame:
     """The pairs of a field with the feature differences that the tabular models score."""
-    return feature_diffs(field_pairs(with_team_inputs(field, team_features(league).select(*TEAM_SEASON, *FEATURES))))
+    return feature_diffs(field_pairs(with_team_inputs(field, teams.select(*TEAM_SEASON, *FEATURES))))
 
 
-def sequence_pairs(league: League, field: DataFrame) -> DataFrame:
-    """The pairs of a field with the channel differences that the sequence model scores."""
-    return channel_diffs(field_pairs(with_team_inputs(field, team_sequence_context(league).drop("n_taken"))))
+def sequence_pairs(teams: DataFrame, field: DataFrame, n: int) -> DataFrame:
+    """The pairs of a field with the channel differences of their last `n` games, which the sequence model scores."""
+    return channel_diffs(field_pairs(with_team_inputs(field, padded_channels(teams, n).drop("n_taken"))))

@@ -39,9 +39,14 @@ def recent_games(games: DataFrame, n: int = SEQUENCE_LENGTH) -> DataFrame:
 
 def team_sequence_context(league: League, n: int = SEQUENCE_LENGTH, how: str = "left") -> DataFrame:
     """Padded sequences with strength, seed and rank, none of them null. `how` is that of `with_context`."""
-    teams = fill_defaults(with_context(recent_games(league.games, n), league, how), conf_strength=0.0)
-    padded = teams.withColumns({name: pad_sequence(name, n) for name in ("margins", "points")})
-    return padded.select(*TEAM_SEASON, "n_taken", *TEAM_CHANNELS)
+    return padded_channels(with_context(recent_games(league.games, n), league, how), n)
+
+
+def padded_channels(teams: DataFrame, n: int = SEQUENCE_LENGTH) -> DataFrame:
+    """`TEAM_CHANNELS` of the last `n` games, from teams with their context and at least so many `recent_games`."""
+    taken = teams.withColumn("n_taken", F.least("n_taken", F.lit(n)))
+    arrays = {name: pad_sequence(F.slice(name, -F.col("n_taken"), n), n) for name in ("margins", "points")}
+    return fill_defaults(taken.withColumns(arrays), conf_strength=0.0).select(*TEAM_SEASON, "n_taken", *TEAM_CHANNELS)
 
 
 def channel_diffs(pairs: DataFrame) -> DataFrame:
@@ -53,8 +58,12 @@ def channel_diffs(pairs: DataFrame) -> DataFrame:
 
 def matchup_sequences(league: League, n: int = SEQUENCE_LENGTH) -> DataFrame:
     """Mirrored games with unscaled channel differences, if both teams are in a conference, seeded and ranked."""
-    teams = team_sequence_context(league, n, "inner").drop("n_taken")
-    return channel_diffs(labelled_sides(league.playoff_games, teams)).select(*SAMPLE_COLUMNS, *PAIR_CHANNELS)
+    return labelled_sequences(league.playoff_games, team_sequence_context(league, n, "inner"))
+
+
+def labelled_sequences(playoff_games: DataFrame, teams: DataFrame) -> DataFrame:
+    """Mirrored games with unscaled channel differences, if both teams are among the `padded_channels` given."""
+    return channel_diffs(labelled_sides(playoff_games, teams.drop("n_taken"))).select(*SAMPLE_COLUMNS, *PAIR_CHANNELS)
 
 
 def fit_channel_scaler(samples: DataFrame, columns: Sequence[str] = PAIR_CHANNELS) -> Scaler:

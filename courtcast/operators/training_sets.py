@@ -9,12 +9,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtcast.defaults import FEATURES, HOLDOUT_SHARE, RANDOM_SEED, SEQUENCE_LENGTH
-from courtcast.operators.features import team_features
+from courtcast.operators.features import fill_defaults, strength_adjust, team_features, with_context
 from courtcast.operators.matchups import DIFF_COLUMNS, SAMPLE_COLUMNS, matchup_features
+from courtcast.operators.records import season_stats
 from courtcast.operators.scaling import Scaler, fit_scaler
-from courtcast.operators.sequences import fit_channel_scaler, matchup_sequences
+from courtcast.operators.sequences import (
+    fit_channel_scaler,
+    labelled_sequences,
+    matchup_sequences,
+    padded_channels,
+    recent_games,
+)
 from courtcast.operators.splits import holdout_split
 from courtcast.sources.league import League
+from courtcast.sources.schemas import TEAM_SEASON
 from courtcast.sources.workspace import materialize
 
 
@@ -22,11 +30,13 @@ from courtcast.sources.workspace import materialize
 class TrainingSet:
     """Labelled differences, still unfilled and unscaled, and the statistics that prepare them for a model.
 
-    Models apply the statistics themselves, so training rows and rows to score take the same path.
+    Models apply the statistics themselves, so training rows and rows to score take the same path. `length` is the
+    number of games per team, in a set of sequences.
     """
 
     samples: DataFrame
     scaler: Scaler
+    length: int | None = None
 
     def with_holdout(
         self, key: Sequence[str] = ("game_id",), share: float = HOLDOUT_SHARE, seed: int = RANDOM_SEED
@@ -43,15 +53,27 @@ class TrainingSet:
         return tuple(self.samples.selectExpr("count_if(NOT is_val)", "count_if(is_val)").first())
 
 
-def tabular_samples(league: League) -> DataFrame:
+def team_inputs(league: League, with_features: bool = True, n: int | None = SEQUENCE_LENGTH) -> DataFrame:
+    """All that models need to know about each team that played, computed once for training and for scoring.
+
+    A row holds the team's context, its features if they are asked for, and its last `n` games unless `n` is None.
+    """
+    teams = season_stats(league.games) if with_features else recent_games(league.games, n)
+    if with_features and n:
+        teams = teams.join(recent_games(league.games, n), TEAM_SEASON)
+    teams = fill_defaults(with_context(teams, league, flag="has_context"))
+    return materialize(strength_adjust(teams) if with_features else teams)
+
+
+def tabular_samples(league: League, teams: DataFrame | None = None) -> DataFrame:
     """The feature differences of all mirrored playoff games, computed once. None is held out yet."""
-    matchups = matchup_features(league.playoff_games, team_features(league))
+    matchups = matchup_features(league.playoff_games, team_features(league) if teams is None else teams)
     return materialize(matchups.selectExpr(*SAMPLE_COLUMNS, *DIFF_COLUMNS)).withColumn("is_val", F.lit(False))
 
 
-def tabular_training_set(league: League) -> TrainingSet:
-    """Feature differences, with statistics fitted on all of them."""
-    samples = tabular_samples(league)
+def tabular_training_set(league: League, teams: DataFrame | None = None) -> TrainingSet:
+    """Feature differences, with statistics fitted on all of them. Pass `team_inputs` as `teams` if they are at hand."""
+    samples = tabular_samples(league, teams)
     return TrainingSet(samples, fit_scaler(samples, FEATURES, "_diff"))
 
 
@@ -61,7 +83,11 @@ def leak_free_training_set(league: League, share: float = HOLDOUT_SHARE, seed: i
     return TrainingSet(samples, fit_scaler(samples.where("NOT is_val"), FEATURES, "_diff"))
 
 
-def sequence_training_set(league: League, n: int = SEQUENCE_LENGTH) -> TrainingSet:
-    """Channel differences of the last `n` games, with statistics fitted on all of them."""
-    samples = materialize(matchup_sequences(league, n)).withColumn("is_val", F.lit(False))
-    return TrainingSet(samples, fit_channel_scaler(samples))
+def sequence_training_set(league: League, n: int = SEQUENCE_LENGTH, teams: DataFrame | None = None) -> TrainingSet:
+    """Channel differences of the last `n` games, with statistics fitted on all of them. `teams` is as above."""
+    if teams is None:
+        matchups = matchup_sequences(league, n)
+    else:
+        matchups = labelled_sequences(league.playoff_games, padded_channels(teams.where("has_context"), n))
+    samples = materialize(matchups).withColumn("is_val", F.lit(False))
+    return TrainingSet(samples, fit_channel_scaler(samples), n)

@@ -126,4 +126,5 @@ def _pair_scores(spark: SparkSession, data_dir: str, names: Sequence[str], folde
     _train(spark, data_dir, names, f"{folder}/models")
     loaded = catalog.load_models(spark, f"{folder}/models", names)
     league = League.from_parquet(spark, data_dir).in_season(season)
-    return catalog.score_field(loaded, league, fields.tournament_field(league.tourney_seeds)).drop("season")
+    teams = catalog.scoring_inputs(league, loaded)
+    return catalog.score_field(loaded, teams, fields.tournament_field(league.tourney_seeds)).drop("season")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courtcast.defaults import FORECAST_SEASON, TRIALS
 from courtcast.functions.chances import SeedRankModel
-from courtcast.operators import brackets, fields, knockout, long_runs, names
+from courtcast.operators import brackets, features, fields, knockout, long_runs, names
 from courtcast.operators.fields import PAIR_COLUMNS
 from courtcast.operators.matchups import DIFF_COLUMNS
 from courtcast.sources.league import League, read_table
@@ -34,7 +34,7 @@ def seeded_draw(spark: SparkSession, data_dir: str) -> DataFrame:
 def field_pairs(spark: SparkSession, data_dir: str, *, season: int = FORECAST_SEASON) -> DataFrame:
     """The games that could happen in a season's brackets, with the feature differences that a model needs."""
     league = League.from_parquet(spark, data_dir).in_season(season)
-    pairs = fields.feature_pairs(league, fields.tournament_field(league.tourney_seeds))
+    pairs = fields.feature_pairs(features.team_features(league), fields.tournament_field(league.tourney_seeds))
     return pairs.selectExpr("league_id", *PAIR_COLUMNS, "has_inputs_a AND has_inputs_b AS has_features", *DIFF_COLUMNS)
 
 

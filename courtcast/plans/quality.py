@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtcast.operators import audit, features, fields, profiles
+from courtcast.operators import audit, features, fields, profiles, records
 from courtcast.sources import deliveries
 from courtcast.sources.league import League, read_table
 
@@ -22,7 +22,7 @@ def league_input_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def field_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each bracket can be played, before any model scores it."""
     league = League.from_parquet(spark, data_dir)
-    return fields.field_check(league.tourney_seeds, league.games)
+    return fields.field_check(league.tourney_seeds, records.active_teams(league.games))
 
 
 def training_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

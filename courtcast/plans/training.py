@@ -83,10 +83,19 @@ def sequence_scaler_fit(spark: SparkSession, data_dir: str, folder: str | None =
     return stored.selectExpr("feature AS channel", "n_rows AS n_values", "mean", "sd")
 
 
-def inference_sequences(spark: SparkSession, data_dir: str, *, season: int = FORECAST_SEASON) -> DataFrame:
-    """Each team's sequence in the season to forecast, scaled like the training set, one row per step."""
+def inference_sequences(
+    spark: SparkSession, data_dir: str, folder: str | None = None, *, season: int = FORECAST_SEASON
+) -> DataFrame:
+    """Each team's sequence in the season to forecast, scaled like the training set, one row per step.
+
+    `folder` is one in which `sequence_scaler_fit` or `sequence_training_set` stored the channel statistics. Only the
+    one season is then read. Without it, the statistics are fitted first.
+    """
     league = League.from_parquet(spark, data_dir)
-    scaler = sequences.fit_channel_scaler(sequences.matchup_sequences(league))
+    if folder:
+        scaler = scaling.Scaler.load(spark, folder)
+    else:
+        scaler = sequences.fit_channel_scaler(sequences.matchup_sequences(league))
     teams = sequences.team_sequence_context(league.in_season(season))
     arrays = sequences.standardize_sequences(teams, scaler, sequences.TEAM_CHANNELS)
     return sequences.step_rows(arrays.select("team_id", "steps"))

@@ -3,6 +3,7 @@ import pytest
 from courtcast import cli
 from courtcast.functions.chances import SeedRankModel
 from courtcast.functions.stages import ROUND_LABELS
+from courtcast.models import catalog
 from courtcast.models.catalog import ALL_MODELS
 from courtcast.operators import brackets, fields
 from courtcast.plans import forecast
@@ -11,7 +12,7 @@ from courtcast.plans.quality_sql import FIELD_CHECK_SQL
 from courtcast.plans.teams_sql import SEASON_STATS_SQL, TEAM_NAME_MAP_SQL
 from courtcast.sources.league import League
 from courtcast.sources.stored_table import StoredTable
-from tests.compare import assert_matches_sql, connect
+from tests.compare import assert_matches_sql, assert_same_rows, connect
 
 
 @pytest.mark.parametrize("tables", ["medium_dir", "odd_dir"])
@@ -65,6 +66,16 @@ def test_scored_pairs_of_a_draw_give_the_same_odds_as_the_rule_that_scored_them(
     assert_matches_sql(odds, f"FROM ({SEEDED_DRAW_ODDS_SQL}) WHERE league_id != 5", odd_dir)
 
 
+def test_pairs_listed_while_they_are_scored_give_the_same_brackets_across_batches(spark, odd_dir, odd_sets, configure):
+    models = catalog.train_models(odd_sets, ["boosted"], {"boosted": {"rounds": 2}})
+    league = League.from_parquet(spark, odd_dir)
+    teams = catalog.scoring_inputs(league, models)
+    field = fields.tournament_field(league.tourney_seeds.join(teams, ["season", "team_id"], "left_semi"))
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "700"})
+    gathered = brackets.brackets_from_pairs(catalog.score_field(models, teams, field), catalog.MODEL_BRACKET)
+    assert_same_rows(catalog.model_brackets(models, teams, field), gathered)
+
+
 def test_the_command_line_lists_and_runs_jobs(spark, odd_dir, tmp_path, capsys):
     cli.main(["jobs"])
     assert "season_stats " in capsys.readouterr().out

@@ -1,9 +1,12 @@
+from concurrent.futures import ThreadPoolExecutor
+
 import numpy as np
 import pytest
 
 from courtcast.defaults import FEATURES
 from courtcast.models import catalog, tree_studies
 from courtcast.models.forest import fit_forest
+from courtcast.operators import metrics
 from courtcast.operators.fields import PAIR_COLUMNS
 from courtcast.operators.matchups import SAMPLE_COLUMNS
 from courtcast.operators.scaling import fit_scaler
@@ -11,6 +14,7 @@ from courtcast.operators.training_sets import TrainingSet
 from courtcast.plans import modelling
 from courtcast.plans.odds_sql import FIELD_PAIRS_SQL
 from courtcast.plans.training_sql import MATCHUP_FEATURES_SQL, MATCHUP_SEQUENCES_SQL
+from courtcast.session import small_frame
 from tests.compare import assert_same_rows, assert_stopped_early, connect, mean_log_loss
 
 QUICK = {"forest": {"n_trees": 5}, "boosted": {"rounds": 5}, "sequence": {"epochs": 2}}
@@ -20,6 +24,29 @@ def fixed_chances(rows):
     return 1 / (1 + np.exp(0.15 * rows.seed_diff.astype(float) + 0.002 * rows.rank_diff.astype(float)))
 
 
+@pytest.fixture(scope="module")
+def search_dir(tmp_path_factory):
+    return str(tmp_path_factory.mktemp("search"))
+
+
+@pytest.fixture(scope="module")
+def result_of(spark, small_dir, medium_dir, odd_dir, search_dir):
+    """The result of each training job. They spend their time waiting for many small passes, so they run at once."""
+    arguments = {
+        modelling.tree_model_search: [odd_dir, search_dir],
+        **{getattr(modelling, f"{name}_model"): [medium_dir] for name in catalog.ALL_MODELS},
+        modelling.tabular_pair_scores: [odd_dir],
+        modelling.sequence_pair_scores: [odd_dir],
+        modelling.model_comparison: [small_dir],
+        modelling.early_stopping_curves: [small_dir],
+        modelling.tree_feature_importance: [small_dir],
+    }
+    pool = ThreadPoolExecutor(4)
+    runs = {job: pool.submit(job, spark, *given) for job, given in arguments.items()}
+    yield lambda job: runs[job].result()
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture(scope="module")
 def one_signal(spark):
     """Samples in which `signal` sets the chance of a win to 60% or 90%, and `noise` means nothing."""
@@ -33,8 +60,8 @@ def one_signal(spark):
 
 
 @pytest.mark.parametrize("name", catalog.ALL_MODELS)
-def test_each_model_beats_the_fixed_model_on_held_out_games(spark, medium_dir, name):
-    scored = getattr(modelling, f"{name}_model")(spark, medium_dir).toPandas()
+def test_each_model_beats_the_fixed_model_on_held_out_games(result_of, medium_dir, name):
+    scored = result_of(getattr(modelling, f"{name}_model")).toPandas()
     samples = connect(medium_dir).sql(MATCHUP_SEQUENCES_SQL if name == "sequence" else MATCHUP_FEATURES_SQL).df()
     rows = samples.merge(scored, on=SAMPLE_COLUMNS)
     held_out = rows[rows.is_val]
@@ -67,10 +94,25 @@ def test_the_forest_tells_apart_leaves_that_favour_the_same_side(one_signal):
     assert scored.groupby("signal_diff").p.mean().tolist() == pytest.approx([0.6, 0.9], abs=0.03)
 
 
+def test_the_forest_has_200_trees_of_depth_7_with_at_least_10_samples_in_a_leaf(spark, odd_sets, tmp_path):
+    model = fit_forest(odd_sets["tabular"])
+    model.save(spark, str(tmp_path))
+    leaves = spark.read.parquet(f"{tmp_path}/trees/data").where("nodeData.leftChild < 0")
+
+    assert max(tree.depth for tree in model.trees.trees) == 7
+    assert leaves.selectExpr("count(DISTINCT treeID)", "min(nodeData.rawCount)").first() == (200, 10)
+
+
+def test_the_comparison_takes_a_chance_just_above_one_half_as_a_pick(spark):
+    scored = small_frame(spark, [("any", 0.5 + 1e-12, 1, True)], "model string, p double, target int, is_val boolean")
+    assert [metrics.compare_models(scored, ["any"], settle).first().accuracy for settle in (False, True)] == [1, 0]
+    assert metrics.compare_models(scored, ["any"]).first().accuracy == 1
+
+
 @pytest.mark.parametrize(("job", "n_models"), [(modelling.tabular_pair_scores, 3), (modelling.sequence_pair_scores, 1)])
-def test_pair_scores_are_null_exactly_where_a_team_has_no_games(spark, odd_dir, job, n_models):
+def test_pair_scores_are_null_exactly_where_a_team_has_no_games(result_of, odd_dir, job, n_models):
     pairs = connect(odd_dir).sql(FIELD_PAIRS_SQL).df()
-    scored = job(spark, odd_dir).toPandas()
+    scored = result_of(job).toPandas()
     rows = pairs.merge(scored, on=["league_id", *PAIR_COLUMNS])
 
     assert len(rows) == len(scored) == n_models * len(pairs)
@@ -79,8 +121,8 @@ def test_pair_scores_are_null_exactly_where_a_team_has_no_games(spark, odd_dir,
     assert rows.p.corr(fixed_chances(rows)) > 0.6
 
 
-def test_the_comparison_measures_held_out_samples(spark, small_dir):
-    compared = {row.model: row for row in modelling.model_comparison(spark, small_dir).collect()}
+def test_the_comparison_measures_held_out_samples(spark, result_of, small_dir):
+    compared = {row.model: row for row in result_of(modelling.model_comparison).collect()}
     scored = modelling.logistic_model(spark, small_dir).toPandas()
     held_out = scored[scored.is_val]
     hits = ((held_out.p > 0.5) == held_out.target).mean()
@@ -98,8 +140,8 @@ def test_calibration_bins_the_held_out_scores(spark, odd_dir):
     np.testing.assert_allclose(found, np.column_stack([expected.index, expected]))
 
 
-def test_curves_end_where_patience_does(spark, small_dir):
-    curves = modelling.early_stopping_curves(spark, small_dir).toPandas().sort_values("iteration")
+def test_curves_end_where_patience_does(result_of):
+    curves = result_of(modelling.early_stopping_curves).toPandas().sort_values("iteration")
     for name, patience, limit in (("boosted", 20, 500), ("sequence", 5, 30)):
         curve = curves[curves.model == name]
         assert curve.iteration.tolist() == list(range(1, len(curve) + 1))
@@ -117,15 +159,15 @@ def test_importance_finds_the_feature_that_matters(one_signal):
             assert row.place == 2 and abs(row.loss_increase) < 0.01
 
 
-def test_importance_covers_all_features_of_both_models(spark, small_dir):
-    rows = modelling.tree_feature_importance(spark, small_dir).toPandas()
+def test_importance_covers_all_features_of_both_models(result_of):
+    rows = result_of(modelling.tree_feature_importance).toPandas()
     assert rows.groupby("model").feature.agg(set).to_dict() == dict.fromkeys(["boosted", "forest"], set(FEATURES))
     assert rows.groupby("model").importance.sum().tolist() == pytest.approx([1, 1])
 
 
-def test_the_search_stores_the_candidates_with_the_lowest_held_out_loss(spark, odd_dir, odd_sets, tmp_path):
-    candidates = modelling.tree_model_search(spark, odd_dir, str(tmp_path)).toPandas()
-    stored = catalog.load_models(spark, f"{tmp_path}/models", ["forest", "boosted"])
+def test_the_search_stores_the_candidates_with_the_lowest_held_out_loss(spark, result_of, odd_sets, search_dir):
+    candidates = result_of(modelling.tree_model_search).toPandas()
+    stored = catalog.load_models(spark, f"{search_dir}/models", ["forest", "boosted"])
     kept = catalog.score_samples(stored, odd_sets).toPandas()
 
     for name, tried in candidates.groupby("model"):

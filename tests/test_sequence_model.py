@@ -4,8 +4,11 @@ import numpy as np
 import pytest
 
 from courtcast.kernels import log_losses, network, sigmoid
+from courtcast.models import catalog, sequence
 from courtcast.models.sequence import fit_sequence_model
-from tests.compare import assert_stopped_early, mean_log_loss
+from courtcast.operators import fields, sequences
+from courtcast.sources.league import League
+from tests.compare import assert_same_rows, assert_stopped_early, mean_log_loss
 
 
 @pytest.fixture
@@ -67,6 +70,46 @@ def test_the_model_has_the_weights_of_its_best_epoch(odd_sets):
     assert_stopped_early(model.curve.held_out, patience=5, limit=30)
     assert mean_log_loss(scored[scored.is_val]) == pytest.approx(min(model.curve.held_out), rel=1e-5)
     assert mean_log_loss(scored[~scored.is_val]) == pytest.approx(model.curve.train[model.curve.best - 1], rel=1e-5)
+    accuracies = [curve[model.curve.best - 1] for curve in (model.curve.train_accuracy, model.curve.held_out_accuracy)]
+    assert ((scored.p > 0.5) == scored.target).groupby(scored.is_val).mean().tolist() == pytest.approx(accuracies)
+
+
+@pytest.mark.parametrize("max_tasks", [1, 100])
+def test_every_sample_is_trained_on_in_every_epoch_by_replicas_of_fixed_length(
+    odd_sets, tmp_path, monkeypatch, max_tasks
+):
+    def note_batch(state, update, steps, target, random):
+        """Stands in for a step: counts the steps since the last average in the state, and logs the samples."""
+        state[1, 0] += 1
+        with open(tmp_path / "batches", "a") as log:
+            log.write("".join(f"{state[1, 0]} {sample.sum(dtype=float)}\n" for sample in steps))
+
+    monkeypatch.setattr(sequence, "train_batch", note_batch)
+    monkeypatch.setattr(sequence, "MAX_TASKS", max_tasks)
+    training = odd_sets["sequence"]
+    fit_sequence_model(training, epochs=2, batch_size=8, steps_per_average=5)
+    first, second = np.split(np.loadtxt(tmp_path / "batches"), 2)
+    samples = sequences.standardize_sequences(training.fitting_rows, training.scaler).collect()
+
+    assert first[:, 0].max() == 5 and np.ptp(second[:, 0]) == pytest.approx(4)
+    for epoch in (first, second):
+        assert sorted(epoch[:, 1]) == pytest.approx(sorted(np.sum(row.steps) for row in samples), abs=1e-4)
+
+
+def test_a_stored_model_is_scored_at_the_length_that_it_was_trained_on(spark, odd_dir, odd_sets, tmp_path):
+    league = League.from_parquet(spark, odd_dir)
+    sets = catalog.build_training_sets(league, catalog.ALL_MODELS, n_games=10)
+    catalog.train_models(sets, ["sequence"], {"sequence": {"epochs": 1}}, str(tmp_path))
+    loaded = catalog.load_models(spark, str(tmp_path), ["sequence"])
+    field = fields.tournament_field(league.tourney_seeds)
+    pairs = catalog.score_field(loaded, catalog.scoring_inputs(league, loaded), field)
+    met = catalog.score_samples(loaded, sets).toPandas().merge(pairs.toPandas(), on=["season", "team_a", "team_b"])
+
+    assert_same_rows(sets["sequence"].samples.drop("is_val"), sequences.matchup_sequences(league, 10))
+    assert loaded["sequence"].length == 10 and len(met) > 50
+    np.testing.assert_allclose(met.p_x, met.p_y)
+    with pytest.raises(Exception, match="trained on 10 games cannot score sequences of 15"):
+        catalog.score_samples(loaded, odd_sets).collect()
 
 
 def test_training_is_repeatable_however_the_samples_are_stored(odd_sets):

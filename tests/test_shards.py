@@ -7,15 +7,22 @@ from pyspark.sql import functions as F
 
 from courtcast.kernels import network, trees
 from courtcast.models import shards as shards_module
-from courtcast.models.shards import MAX_SHARD_ROWS, Shards, predict_column, shard_count
+from courtcast.models.array_model import predict_column
+from courtcast.models.shards import MAX_SHARD_ROWS, Shards, repeatable_shard_count, shard_count
 
 
 def samples(spark, n):
     return spark.range(n).selectExpr("id AS game_id", "1 AS target", "array(array(id, 1), array(2, 3)) AS x")
 
 
-def test_shards_stay_bounded():
-    assert all(n / shard_count(n) <= MAX_SHARD_ROWS for n in (0, 10**3, 10**9, 10**12))
+def test_shards_stay_bounded(spark):
+    for n in (0, 10**3, 10**9, 10**12):
+        assert n / min(shard_count(spark, n), repeatable_shard_count(n)) <= MAX_SHARD_ROWS
+
+
+def test_sums_use_the_width_of_the_session(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "300"})
+    assert shard_count(spark, 5_000_000) == 300
 
 
 def test_sums_cover_every_row_with_a_tree_of_sums_and_many_blocks(spark, configure, monkeypatch):
@@ -26,9 +33,9 @@ def test_sums_cover_every_row_with_a_tree_of_sums_and_many_blocks(spark, configu
     assert total.tolist() == [[199_990_000, 20_000], [40_000, 60_000]]
 
 
-def test_updated_shards_survive_the_loss_of_their_cache(spark):
+def test_derived_shards_survive_the_loss_of_their_cache(spark):
     with Shards(samples(spark, 1), ["x"], 2) as shards:
-        shards.update(lambda block: {"x": block["x"] * 10})
+        shards.derive(lambda block: {"x": block["x"] * 10})
         spark.catalog.clearCache()
         assert shards.sum_blocks(lambda block: [block["x"].sum()]) == [60]
 
