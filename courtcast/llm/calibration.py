@@ -1,4 +1,4 @@
-"""Platt scaling: a logistic curve from a classifier's raw value to the chance of label 1."""
+"""Platt scaling: a logistic curve from a classifier's raw values to the chance of label 1."""
 
 from __future__ import annotations
 
@@ -14,33 +14,39 @@ _NEWTON_STEPS = 50
 
 @dataclass(frozen=True)
 class Calibration:
-    slope: float
+    slopes: tuple[float, ...]
     intercept: float
 
-    def chance(self, value: Column) -> Column:
-        return 1 / (1 + F.exp(-(value * self.slope + self.intercept)))
+    def chance(self, *values: Column) -> Column:
+        log_odds = sum((value * slope for value, slope in zip(values, self.slopes, strict=True)), self.intercept)
+        return 1 / (1 + F.exp(-log_odds))
 
 
-def fit_calibration(sample: DataFrame, value: Column) -> Calibration:
-    """Fit the curve on a bounded sample with a column `label`. Without rows, every chance is one half."""
-    tallies = sample.select(value.alias("value"), "label").groupBy(F.round("value", 3), "label").count()
-    values, labels, counts = np.array(sorted(tallies.collect()), float).reshape(-1, 3).T
-    # Targets short of 0 and 1 keep the curve finite where the value separates the classes.
+def fit_calibration(sample: DataFrame, *values: Column, shift: float = 0.0) -> Calibration:
+    """Fit the curve on a bounded sample with a column `label`. Without rows, every chance is one half.
+
+    `shift` is added to the log odds, to undo a sampling that favoured one class.
+    """
+    rounded = [F.round(value, 3).alias(f"value_{number}") for number, value in enumerate(values)]
+    rows = sample.select("label", *rounded)
+    tallies = np.array(sorted(rows.groupBy(rows.columns).count().collect()), float).reshape(-1, len(values) + 2)
+    labels, counts = tallies[:, 0], tallies[:, -1]
+    # Targets short of 0 and 1 keep the curve finite where the values separate the classes.
     positives, negatives = counts @ labels, counts @ (1 - labels)
     targets = np.where(labels == 1, (positives + 1) / (positives + 2), 1 / (negatives + 2))
-    design = np.column_stack([values, np.ones_like(values)])
+    design = np.column_stack([tallies[:, 1:-1], np.ones(len(tallies))])
 
     def loss(weights: np.ndarray) -> float:
         log_odds = design @ weights
         return counts @ (np.logaddexp(0, log_odds) - targets * log_odds) + _RIDGE * weights @ weights / 2
 
-    weights = np.zeros(2)
+    weights = np.zeros(len(values) + 1)
     for _ in range(_NEWTON_STEPS):
         chances = (1 + np.tanh(design @ weights / 2)) / 2
         gradient = design.T @ (counts * (chances - targets)) + _RIDGE * weights
-        curvature = design.T * (counts * chances * (1 - chances)) @ design + _RIDGE * np.eye(2)
+        curvature = design.T * (counts * chances * (1 - chances)) @ design + _RIDGE * np.eye(len(weights))
         step = np.linalg.solve(curvature, gradient)
         while loss(weights - step) > loss(weights):
             step /= 2
         weights -= step
-    return Calibration(*weights.tolist())
+    return Calibration(tuple(weights[:-1].tolist()), float(weights[-1]) + shift)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Callable
 
@@ -23,10 +24,16 @@ def with_results(docs: DataFrame, result: Column, columns: Callable[[Column], di
 
 
 def stash(rows: DataFrame) -> DataFrame:
-    """Cut lineage with a Parquet table in the shared folder. Unlike a checkpoint, it is read column by column."""
+    """Cut lineage with a Parquet table in the shared folder. Unlike a checkpoint, it is read column by column.
+
+    Where the session has Spark clean up its checkpoints, the table is removed when the application ends.
+    """
     spark = rows.sparkSession
-    path = f"{shared_dir(spark)}/stash-{spark.sparkContext.applicationId}/{uuid.uuid4().hex}"
-    rows.write.parquet(path)
+    path = f"{shared_dir(spark)}/stash-{uuid.uuid4().hex}"
+    rows.write.parquet(path, mode="errorifexists")
+    if spark.conf.get("spark.cleaner.referenceTracking.cleanCheckpoints", "false") == "true":
+        written = spark._jvm.org.apache.hadoop.fs.Path(path)
+        written.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(written)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -37,21 +44,24 @@ def stash_numbered(rows: DataFrame, name: str) -> DataFrame:
 
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, label_col: str, per_class: int, id_col: str = "doc_id", text_col: str = "text"
-) -> DataFrame:
+) -> tuple[DataFrame, float]:
     """Distinct texts to learn from, as (text, label), of at most `per_class` documents for each of labels 0 and 1.
 
     The ids with the lowest hashes are taken. They are few enough to broadcast, so the corpus is not shuffled.
     Null ids and other labels are ignored. Copies count once, and a text that has both labels is left out.
+    The second result is by how much the log odds of label 1 are higher among all labels than among those taken.
     """
     labels = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).dropna().distinct()
     negative, positive = (
         labels.where(F.col("label") == label).orderBy(F.xxhash64("id"), "id").limit(per_class) for label in (0, 1)
     )
     texts = docs.select(F.col(id_col).alias("id"), whole_text(text_col).alias("text"))
-    return stash(
+    sample = stash(
         texts.join(F.broadcast(negative.union(positive)), "id")
         .groupBy("text")
         .agg(F.min("label").alias("label"), F.max("label").alias("highest"))
         .where("label = highest")
         .drop("highest")
     )
+    sizes = dict(labels.where("label IN (0, 1)").groupBy("label").count().collect())
+    return sample, math.log(max(sizes.get(1, 0), per_class) / max(sizes.get(0, 0), per_class))

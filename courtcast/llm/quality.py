@@ -2,7 +2,8 @@
 
 One dictionary is built from text labelled good and one from text labelled bad. The bytes that the good one saves over
 the bad one, divided by the root of the text's size so that chance differences weigh alike at all lengths, are
-calibrated into the chance that the text is good.
+calibrated into the chance that the text is good. A text that merely repeats itself needs neither dictionary and so
+shows no difference; the calibration therefore also weighs how far the text compresses at all.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame
@@ -22,12 +24,12 @@ from courtcast.llm.frames import labelled_sample, whole_text, with_results
 DOCUMENTS_PER_CLASS = 10_000
 PASSAGES_PER_CLASS = 8192
 PASSAGE_BYTES = 512
-DICTIONARY_BYTES = 1 << 16
+DICTIONARY_BYTES = 1 << 18
 MIN_SCORE = 0.3
 
 _LEVEL = 3
 # A compressor soon draws on the text itself more than on a dictionary, so long texts go through it frame by frame.
-_FRAME_BYTES = 4096
+_FRAME_BYTES = 1024
 # The lengths of the segments and of the matches from which the trainer builds a dictionary.
 _SEGMENT_BYTES, _MATCH_BYTES = 256, 6
 _FEWEST_PASSAGES = 16
@@ -56,13 +58,14 @@ def fit_quality(
     half, which the dictionaries have not seen, calibrates the score. Null labels are ignored, and without any labels
     every text scores 0.5.
     """
-    sample = labelled_sample(docs, labels, label_col, documents_per_class, id_col, text_col)
+    sample, shift = labelled_sample(docs, labels, label_col, documents_per_class, id_col, text_col)
     builds = F.pmod(F.xxhash64("text"), F.lit(2)) == 0
     classes = [_passages(sample.where(builds & (F.col("label") == label)), passages_per_class) for label in (0, 1)]
     # A larger dictionary compresses everything better, so both get the size that the smaller class can fill well.
-    size = min(dictionary_bytes, *(sum(map(len, passages)) // 4 for passages in classes))
+    size = min(dictionary_bytes, *(sum(map(len, passages)) // 2 for passages in classes))
     bad, good = (_dictionary(passages, size) for passages in classes)
-    return QualityModel(bad, good, fit_calibration(sample.where(~builds), F.asinh(_gain(F.col("text"), bad, good))))
+    unseen = sample.where(~builds).select("label", _compress(F.col("text"), bad, good).alias("sizes"))
+    return QualityModel(bad, good, fit_calibration(unseen, *_calibrated_values(F.col("sizes")), shift=shift))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text") -> DataFrame:
@@ -72,8 +75,11 @@ def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text")
     alone, so copies tie. Other columns pass through, nulls included, except that the two new ones replace any of
     their names. An empty table gives no rows.
     """
-    gain = _gain(whole_text(text_col), model.bad_dictionary, model.good_dictionary)
-    return with_results(docs, gain, lambda gain: {"gain": gain, "score": model.calibration.chance(F.asinh(gain))})
+
+    def columns(sizes: Column) -> dict[str, Column]:
+        return {"gain": sizes["gain"], "score": model.calibration.chance(*_calibrated_values(sizes))}
+
+    return with_results(docs, _compress(whole_text(text_col), model.bad_dictionary, model.good_dictionary), columns)
 
 
 def keep_good(docs: DataFrame, model: QualityModel, min_score: float = MIN_SCORE, text_col: str = "text") -> DataFrame:
@@ -93,22 +99,30 @@ def _passages(texts: DataFrame, limit: int) -> list[bytes]:
 def _dictionary(passages: list[bytes], size: int) -> bytes:
     """A trained dictionary, or the text itself where there is too little to train on."""
     if len(passages) < _FEWEST_PASSAGES or size < 4 * _SEGMENT_BYTES:
-        return b"\n" + b"".join(passages)[: 4 * size]
+        return b"\n" + b"".join(passages)[: 2 * size]
     return zstandard.train_dictionary(size, passages, k=_SEGMENT_BYTES, d=_MATCH_BYTES, level=_LEVEL).as_bytes()
 
 
-def _gain(text: Column, bad_dictionary: bytes, good_dictionary: bytes) -> Column:
-    def gains(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        bad, good = (
-            zstandard.ZstdCompressor(_LEVEL, zstandard.ZstdCompressionDict(dictionary), write_dict_id=False).compress
+def _calibrated_values(sizes: Column) -> tuple[Column, Column]:
+    return F.asinh(sizes["gain"]), sizes["ratio"]
+
+
+def _compress(text: Column, bad_dictionary: bytes, good_dictionary: bytes) -> Column:
+    """The `gain` of the good dictionary over the bad one, and the `ratio` to which it shrinks the text."""
+
+    def measure(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        compressors = [
+            zstandard.ZstdCompressor(_LEVEL, zstandard.ZstdCompressionDict(dictionary), write_dict_id=False)
             for dictionary in (bad_dictionary, good_dictionary)
-        )
+        ]
 
-        def gain(data: bytes) -> float:
-            frames = (data[start : start + _FRAME_BYTES] for start in range(0, len(data), _FRAME_BYTES))
-            return sum(len(bad(frame)) - len(good(frame)) for frame in frames) / max(len(data), 1) ** 0.5
+        def sizes(data: bytes) -> list[int]:
+            frames = [data[start : start + _FRAME_BYTES] for start in range(0, len(data), _FRAME_BYTES)]
+            return [max(len(data), 1), *(sum(map(len, map(each.compress, frames))) for each in compressors)]
 
         for texts in text_slices(arrays):
-            yield pa.array(map(gain, texts.cast(pa.binary()).to_pylist()), pa.float64())
+            plain, bad, good = np.array([sizes(data) for data in texts.cast(pa.binary()).to_pylist()]).T
+            measures = (bad - good) / np.sqrt(plain), np.minimum(good / plain, 1)
+            yield pa.StructArray.from_arrays(measures, ["gain", "ratio"])
 
-    return batch_function(gains, "double")(text)
+    return batch_function(measure, "gain double, ratio double")(text)

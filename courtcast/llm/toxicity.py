@@ -103,7 +103,7 @@ def fit_toxicity(
     the calibration, each labelled text is scanned as if it had been left out of the counts. Null labels are ignored.
     Without labels of both classes no word is significant, and all texts get the same score.
     """
-    sample = labelled_sample(docs, labels, label_col, documents_per_class, id_col, text_col)
+    sample, shift = labelled_sample(docs, labels, label_col, documents_per_class, id_col, text_col)
     lexicon = _lexicon(sample, lexicon_size, prior_count)
 
     def log_odds(column: str) -> dict[str, float]:
@@ -117,7 +117,7 @@ def fit_toxicity(
     )
     scans = stash(clean.union(toxic))
     law = _chance_law(scans.where("label = 0").select("scan.*"))
-    calibration = fit_calibration(scans, F.log1p(law.evidence(F.col("scan"))))
+    calibration = fit_calibration(scans, F.log1p(law.evidence(F.col("scan"))), shift=shift)
     return ToxicityModel(log_odds("log_odds"), word_cost, law, calibration)
 
 
