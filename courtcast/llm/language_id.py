@@ -28,6 +28,7 @@ MIN_SCORE = 0.5
 MAX_LANGUAGES = 256
 
 _SLICE_BYTES = 1 << 17
+_WINDOW = 2 * _SLICE_BYTES
 _HASH_FACTOR = 0x9E3779B1
 
 
@@ -60,9 +61,11 @@ def fit_language_id(
                 total = totals.setdefault(lang, np.zeros(buckets + 1, np.int64))
                 _check_languages(len(totals), max_languages)
                 for texts in text_slices([rows["text"].filter(pc.equal(rows["lang"], lang))], _SLICE_BYTES):
-                    owners, ngrams = hashed_ngrams(texts, letters, longest_ngram, bucket_bits)
-                    total[:buckets] += np.bincount(ngrams, minlength=buckets)
-                    total[buckets] += np.count_nonzero(np.bincount(owners))
+                    has_letters = np.zeros(len(texts), bool)
+                    for owners, ngrams in hashed_ngrams(texts, letters, longest_ngram, bucket_bits):
+                        total[:buckets] += np.bincount(ngrams, minlength=buckets)
+                        has_letters[owners] = True
+                    total[buckets] += has_letters.sum()
         for lang, total in totals.items():
             seen = np.flatnonzero(total)
             yield pa.record_batch({"lang": pa.repeat(lang, len(seen)), "bucket": seen, "n": total[seen]})
@@ -97,14 +100,17 @@ def identify_language(docs: DataFrame, model: LanguageIdModel, text_col: str = "
     def predict(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
         letters = letter_table()
         for texts in text_slices(arrays, _SLICE_BYTES):
+            joint, known = np.tile(log_priors, (len(texts), 1)), np.zeros(len(texts), bool)
+            for owners, ngrams in hashed_ngrams(texts, letters, longest, bits):
+                if len(ngrams) and len(log_priors):
+                    rows, sums = _sparse_product(owners, ngrams, bits, matrix.value)
+                    # Every n-gram length tells of the same characters, so together they count as one witness.
+                    joint[rows] += sums / longest
+                    known[rows] = True
             best, score = np.full(len(texts), len(log_priors)), np.zeros(len(texts))
-            owners, ngrams = hashed_ngrams(texts, letters, longest, bits)
-            if len(ngrams) and len(log_priors):
-                rows, sums = _sparse_product(owners, ngrams, bits, matrix.value)
-                # Every n-gram length tells of the same characters, so together they count as one witness.
-                joint = sums / longest + log_priors
-                best[rows] = joint.argmax(axis=1)
-                score[rows] = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
+            if known.any():
+                best[known] = joint[known].argmax(axis=1)
+                score[known] = 1 / np.exp(joint - joint.max(axis=1, keepdims=True))[known].sum(axis=1)
             yield pa.StructArray.from_arrays([names.take(best), pa.array(score)], ["lang", "score"])
 
     prediction = batch_function(predict, "lang string, score double")(whole_text(text_col))
@@ -129,8 +135,10 @@ def keep_languages(
     return rows.where(F.col("lang_pred").isin(accepted) & (F.col("score") >= min_score)).select("row.*")
 
 
-def hashed_ngrams(texts: pa.Array, letters: np.ndarray, longest: int, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """The number of the text and the bucket of each n-gram. A lone space is no n-gram."""
+def hashed_ngrams(
+    texts: pa.Array, letters: np.ndarray, longest: int, bits: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The text's number and the bucket of each n-gram, for one window of characters at a time. A space is no n-gram."""
     space, nothing = pa.scalar(" ", texts.type), pa.scalar("", texts.type)
     points, bounds = code_points(pc.binary_join_element_wise(nothing, pc.utf8_lower(texts), nothing, space))
     is_letter = letters.take(points)
@@ -139,14 +147,16 @@ def hashed_ngrams(texts: pa.Array, letters: np.ndarray, longest: int, bits: int)
     is_letter, owners = is_letter[wanted], owners_of(bounds).astype(np.uint32)[wanted]
     points = np.where(is_letter, points[wanted], ord(" "))
 
-    hashes = points * _HASH_FACTOR
-    found = [(owners[is_letter], hashes[is_letter])]
-    for extra in range(1, longest):
-        hashes = ((hashes ^ (hashes >> 15))[:-1] + points[extra:]) * _HASH_FACTOR
-        within = owners[extra:] == owners[:-extra]
-        found.append((owners[extra:][within], hashes[within]))
-    all_owners, all_hashes = map(np.concatenate, zip(*found))
-    return all_owners, all_hashes >> (32 - bits)
+    for start in range(0, len(points), _WINDOW):
+        window = slice(start, start + _WINDOW + longest - 1)
+        characters, texts_of = points[window], owners[window]
+        hashes, counted, found = characters * _HASH_FACTOR, is_letter[window], []
+        for length in range(1, longest + 1):
+            found.append([values[:_WINDOW][counted[:_WINDOW]] for values in (texts_of[: len(hashes)], hashes)])
+            hashes = ((hashes ^ (hashes >> 15))[:-1] + characters[length:]) * _HASH_FACTOR
+            counted = texts_of[length:] == texts_of[:-length]
+        all_owners, all_hashes = map(np.concatenate, zip(*found))
+        yield all_owners, all_hashes >> (32 - bits)
 
 
 def _sparse_product(
