@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courtcast.llm.frames import stash
 from courtcast.llm.salting import lookup, with_group_totals
 from courtcast.sources.workspace import materialize
 
@@ -37,6 +38,20 @@ def with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
     return rows.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
+def with_survivors(rows: DataFrame, nodes: DataFrame, components: DataFrame) -> DataFrame:
+    """Add `component_id` and `kept` to rows of (id, digest), and any further columns of their nodes.
+
+    `nodes` holds the `node` and the smallest `id` of each digest that can link. The smallest id of a component stays.
+    A null id loses to every other, and between equal ids the digest decides.
+    """
+    placed = stash(with_components(nodes, components))
+    first = F.min(F.struct(F.isnull("id").alias("missing"), "id", "digest"))
+    ranked = with_group_totals(placed, ["component"], "node", {"first": first}).drop("component", "node", "id")
+    is_first = F.col("first.id").eqNullSafe(F.col("id")) & (F.col("first.digest") == F.col("digest"))
+    verdict = {"component_id": F.coalesce("first.id", "id"), "kept": F.isnull("first") | is_first}
+    return lookup(rows, ranked, "digest", spread_by="id", how="left").withColumns(verdict).drop("first")
+
+
 def smallest_reachable(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """For nodes 0 to count - 1 and links that fit in memory, the smallest node that each one reaches."""
     root = np.arange(count)

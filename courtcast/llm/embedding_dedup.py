@@ -19,9 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtcast.llm.batches import rows_as_lists
-from courtcast.llm.components import connected_components, smallest_reachable, with_components
+from courtcast.llm.components import connected_components, smallest_reachable, with_survivors
 from courtcast.llm.frames import stash, stash_numbered
-from courtcast.llm.salting import lookup, with_group_totals
 
 THRESHOLD = 0.9
 _BLOCK_CELLS = 1 << 21
@@ -53,8 +52,8 @@ def embedding_duplicates(
 
     Every link is verified in double precision, and a cosine equal to the threshold links. Null, empty and zero vectors,
     and those with a null or non-finite component, link with nothing; nor do vectors of different lengths. Rows that
-    share an id count each on its own, and a row with a null id can link others but is never kept. Other columns are
-    ignored, whatever their names, and an empty table gives no rows.
+    share an id count each on its own, rows equal in id and vector get the same result, and a null id loses to every
+    other. Other columns are ignored, whatever their names, and an empty table gives no rows.
     """
     rows = _keyed(embeddings, id_col, vector_col)
     nodes = stash_numbered(
@@ -66,17 +65,10 @@ def embedding_duplicates(
     found = stash(_search(_describe(nodes, _choose_pivots(nodes, threshold, index), index), threshold, index))
     forest = found.where("node != root").select(F.col("node").alias("a"), F.col("root").alias("b")).distinct()
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
-    placed = stash(with_components(nodes.drop("vector").join(degrees, "node", "left"), connected_components(forest)))
-    named = with_group_totals(placed, ["component"], "node", {"smallest": F.min("id")}).select(
-        "digest", "smallest", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
-    )
-    component_id = F.coalesce("smallest", "id")
-    return lookup(stash(rows.drop("vector")), named, "digest", spread_by="id", how="left").select(
-        F.col("id").alias(id_col),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
-        component_id.alias("component_id"),
-        F.coalesce(F.col("id") == component_id, F.lit(False)).alias("kept"),
-    )
+    counted = nodes.drop("vector").join(degrees, "node", "left")
+    n_links = (F.coalesce("links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).alias("n_links")
+    groups = with_survivors(stash(rows.drop("vector")), counted, connected_components(forest))
+    return groups.select(F.col("id").alias(id_col), n_links, "component_id", "kept")
 
 
 def link_recall(

@@ -60,7 +60,7 @@ def test_recall_just_above_the_threshold_and_no_link_below_it(spark, dimensions)
 def test_a_tie_with_the_threshold_odd_ids_and_clashing_columns(spark):
     rows = [(5, [1.0, 0.0]), (5, [1.0, 0.0]), (None, [4.0, 3.0]), (2, [3.0, 4.0]), (None, [-1.0, 0.0])]
     found = embedding_duplicates(with_clashing_columns(small_frame(spark, rows, SCHEMA)), threshold=0.8).collect()
-    expected = [(5, 2, 2, False), (5, 2, 2, False), (None, 3, 2, False), (2, 1, 2, True), (None, 0, None, False)]
+    expected = [(5, 2, 2, False), (5, 2, 2, False), (None, 3, 2, False), (2, 1, 2, True), (None, 0, None, True)]
     assert sorted(map(tuple, found), key=str) == sorted(expected, key=str)
 
 
