@@ -44,17 +44,18 @@ def names_in(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     return [entry.getPath().getName() for entry in system.globStatus(location) or []]
 
 
-def write_slices(rows: DataFrame, folder: str, slice_of: Column) -> list[str]:
-    """Write rows as Parquet into a new folder, with a subfolder per slice, and return the subfolders' names.
+def write_part(rows: DataFrame, parent: str, prefix: str, slice_of: Column) -> tuple[str, list[str]]:
+    """Write rows as Parquet into a new folder with a subfolder per slice; return its name and those of the slices.
 
     Without rows, the folder that this has just made is removed again.
     """
-    rows.withColumn("slice", slice_of).write.partitionBy("slice").parquet(folder, mode="errorifexists")
-    written = names_in(rows.sparkSession, folder, "slice=*")
-    if not written:
-        system, location = _locate(rows.sparkSession, folder)
+    part = f"{prefix}-{uuid.uuid4().hex[:8]}"
+    rows.withColumn("slice", slice_of).write.partitionBy("slice").parquet(f"{parent}/{part}", mode="errorifexists")
+    slices = names_in(rows.sparkSession, f"{parent}/{part}", "slice=*")
+    if not slices:
+        system, location = _locate(rows.sparkSession, f"{parent}/{part}")
         system.delete(location, True)
-    return written
+    return part, slices
 
 
 def as_pattern(uri: str) -> str:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import uuid
 from collections.abc import Iterable, Sequence
 from typing import Any
 
@@ -99,9 +98,8 @@ class StoredTable:
     def _commit(self, kept: Slices, rows: DataFrame, mark: Any) -> DataFrame:
         """A change that neither holds rows nor moves the mark leaves no trace."""
         number = self._version["number"] + 1
-        part = f"{number:08d}-{uuid.uuid4().hex[:8]}"
         slice_of = F.col("season") if "season" in self.key else F.lit("all")
-        written = files.write_slices(rows, f"{self.path}/parts/{part}", slice_of)
+        part, written = files.write_part(rows, f"{self.path}/parts", f"{number:08d}", slice_of)
         version = {
             "number": number,
             "slices": kept | {name: [*kept.get(name, []), part] for name in written},
