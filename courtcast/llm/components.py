@@ -48,8 +48,8 @@ def with_survivors(rows: DataFrame, nodes: DataFrame, components: DataFrame) ->
     first = F.min(F.struct(F.isnull("id").alias("missing"), "id", "digest"))
     ranked = with_group_totals(placed, ["component"], "node", {"first": first}).drop("component", "node", "id")
     is_first = F.col("first.id").eqNullSafe(F.col("id")) & (F.col("first.digest") == F.col("digest"))
-    verdict = {"component_id": F.coalesce("first.id", "id"), "kept": F.isnull("first") | is_first}
-    return lookup(rows, ranked, "digest", spread_by="id", how="left").withColumns(verdict).drop("first")
+    outcome = {"component_id": F.coalesce("first.id", "id"), "kept": F.isnull("first") | is_first}
+    return lookup(rows, ranked, "digest", spread_by="id", how="left").withColumns(outcome).drop("first")
 
 
 def smallest_reachable(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:

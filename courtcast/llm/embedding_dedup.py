@@ -206,6 +206,7 @@ def _search_tile(tile: pa.Table, threshold: float, min_shared: int) -> pa.Table:
     vectors = _matrix(tile["vector"])
     norms = np.linalg.norm(vectors, axis=1)
     a, b = np.nonzero(candidates)
+    # One matrix product is far cheaper than gathering the two vectors of each candidate.
     close = (vectors @ vectors.T)[a, b] / (norms[a] * norms[b]) >= threshold
     a, b = a[close], b[close]
     links = (np.bincount(a, copies[b], len(tile)) + np.bincount(b, copies[a], len(tile))).astype(np.int64)
