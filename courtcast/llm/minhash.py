@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtcast.llm.batches import bounds_of, owners_of, row_slices, rows_as_lists, spaced_words
-from courtcast.llm.components import connected_components, with_components
+from courtcast.llm.components import connected_components, with_components, with_survivors
 from courtcast.llm.frames import stash, stash_numbered, whole_text
 from courtcast.llm.salting import lookup, with_group_totals
 
@@ -80,8 +80,8 @@ def near_duplicates(
 
     Words are the runs between ASCII white space, with A to Z in lower case. A text with too few words has one shingle,
     and a null or blank text has none and links with nothing. Texts of any length are used whole. Rows that share an
-    id are judged each by its own text. A row with a null id can link others but is never kept. Other columns are
-    ignored, whatever their names, and an empty table gives no rows.
+    id are judged each by its own text. Rows equal in id and text get the same result, and a null id loses to
+    every other. Other columns are ignored, whatever their names, and an empty table gives no rows.
     """
     groups = _groups(_texts(docs, id_col, text_col), method, tile_side)
     return groups.select(F.col("id").alias(id_col), "n_shingles", "component_id", "kept")
@@ -91,9 +91,9 @@ def drop_near_duplicates(
     docs: DataFrame, method: MinHash = MinHash(), id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """The rows that `near_duplicates` keeps, with all their columns. Of rows equal in id and text, one stays."""
-    kept = _groups(_texts(docs, id_col, text_col), method, TILE_SIDE).where("kept")
-    rows = _texts(docs, id_col, text_col, F.struct("*").alias("row"))
-    return rows.join(kept, ["id", "digest"], "left_semi").dropDuplicates(["id", "digest"]).select("row.*")
+    kept = _groups(_texts(docs, id_col, text_col), method, TILE_SIDE).where("kept").select(_origin())
+    rows = _texts(docs, id_col, text_col, F.struct("*").alias("row")).select(_origin(), "row")
+    return rows.join(kept, "origin", "left_semi").dropDuplicates(["origin"]).select("row.*")
 
 
 def sketch(texts: pa.Array, method: MinHash) -> dict[str, pa.Array]:
@@ -147,6 +147,11 @@ def _texts(docs: DataFrame, id_col: str, text_col: str, *more: Column) -> DataFr
     return texts.withColumn("digest", F.unhex(F.sha2("text", 256)))
 
 
+def _origin() -> Column:
+    """The key that finds a row again. As a struct it also matches null ids, and the id spreads copies over tasks."""
+    return F.struct("id", "digest").alias("origin")
+
+
 def _groups(texts: DataFrame, method: MinHash, tile_side: int) -> DataFrame:
     """Each row's (id, digest, n_shingles, component_id, kept)."""
 
@@ -161,12 +166,8 @@ def _groups(texts: DataFrame, method: MinHash, tile_side: int) -> DataFrame:
         .agg(F.min("id").alias("id"), *(F.first(name).alias(name) for name in ("n_shingles", "signature", "buckets"))),
         "node",
     )
-    placed = stash(with_components(nodes.select("node", "digest", "id"), _components(nodes, texts, method, tile_side)))
-    named = with_group_totals(placed, ["component"], "node", {"smallest": F.min("id")}).select("digest", "smallest")
-    rows = lookup(sketches.select("id", "digest", "n_shingles"), named, "digest", spread_by="id", how="left")
-    component_id = F.coalesce("smallest", "id")
-    kept = F.coalesce(F.col("id") == component_id, F.lit(False))
-    return rows.withColumns({"component_id": component_id, "kept": kept}).drop("smallest")
+    components = _components(nodes, texts, method, tile_side)
+    return with_survivors(sketches.drop("signature", "buckets"), nodes.select("node", "digest", "id"), components)
 
 
 def _components(nodes: DataFrame, texts: DataFrame, method: MinHash, tile_side: int) -> DataFrame:
@@ -186,8 +187,8 @@ def _components(nodes: DataFrame, texts: DataFrame, method: MinHash, tile_side:
 
 
 def _with_texts(nodes: DataFrame, texts: DataFrame) -> DataFrame:
-    """Fetch each node's text from one of its rows. The id is part of the key, so that copies spread over tasks."""
-    origin = F.struct("id", "digest").alias("origin")
+    """Fetch each node's text from one of its rows."""
+    origin = _origin()
     found = nodes.select(origin, "node", "signature").hint("shuffle_hash").join(texts.select(origin, "text"), "origin")
     return stash(found.dropDuplicates(["origin"]).drop("origin"))
 

@@ -68,7 +68,8 @@ def test_long_texts_odd_ids_and_clashing_columns(spark):
     kept = drop_near_duplicates(docs)
 
     assert kept.columns == docs.columns
-    assert sorted(row[:2] for row in kept.collect()) == [(1, texts[1]), (3, texts[2]), (6, other), (8, None), (9, None)]
+    expected = [(1, texts[1]), (3, texts[2]), (6, other), (8, None), (9, None), (None, "lone")]
+    assert sorted((row[:2] for row in kept.collect()), key=str) == expected
 
 
 def test_an_empty_table_gives_no_rows(spark):
