@@ -3,8 +3,8 @@
     python corpus_pipeline.py DATA_DIR OUTPUT_DIR
 
 Each stage works on all that the one before it kept. Its result is written to the shared folder and read again, so a
-lost executor never costs more than a part of one stage. Filtering stages pass all columns through unchanged, and treat
-nulls, repeated rows and empty tables as their operators describe.
+lost executor never costs more than a part of one stage. Every stage takes texts of any length whole, and gives no
+rows for an empty table. All but the last pass the columns through unchanged, whatever their names and nulls.
 """
 
 from __future__ import annotations
@@ -19,27 +19,44 @@ from courtcast.llm.frames import stash
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the compression classifier, fitted on the labels, rejects. Without labels, everything stays."""
+    """Drop what the compression classifier, fitted on the labels, rejects.
+
+    A null text is scored as the empty one, repeated rows stay or go together, and a score at the threshold stays.
+    Null labels are ignored, and without labels everything stays.
+    """
     return quality.keep_good(docs, quality.fit_quality(docs, jobs.read_table(spark, sf_dir, "labels")))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that have no letters, or that are not clearly in one of the languages of the documents."""
+    """Drop texts that have no letters, or that are not clearly in one of the languages of the documents.
+
+    Null and empty texts go. Rows with a null language teach nothing but are judged like any other, and repeated rows
+    stay or go together. A tie of two languages stays. Without any language, only texts without letters go.
+    """
     return language_id.keep_languages(docs, language_id.fit_language_id(docs))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that differ in white space at most, keep the one with the smallest id."""
+    """Of texts that differ in white space at most, keep the one with the smallest id.
+
+    A null text equals the empty one, a null id loses to every other, and of repeated rows one stays.
+    """
     return exact_dedup.drop_exact_duplicates(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near copies, keep the document with the smallest id."""
+    """Of each group of near copies, keep the document with the smallest id.
+
+    Null and blank texts are near nothing and stay. A null id loses to every other, and of repeated rows one stays.
+    """
     return minhash.drop_near_duplicates(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and place their pieces in sequences."""
+    """Tokenise the documents and place their pieces in sequences.
+
+    A null or empty text is the end id alone. Rows with null or repeated ids are packed like any other.
+    """
     return jobs.pack(docs)
 
 
