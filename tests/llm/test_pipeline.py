@@ -13,7 +13,7 @@ from courtcast.llm import jobs
 from courtcast.llm.frames import stash
 from courtcast.session import small_frame
 from tests.compare import assert_same_rows
-from tests.llm.corpora import prose, with_clashing_columns
+from tests.llm.corpora import ODD_TEXTS, prose, with_clashing_columns
 
 SCHEMA = "doc_id long, text string, lang string"
 LABELS = "doc_id long, quality int"
@@ -45,6 +45,18 @@ def test_each_stage_drops_its_own_kind_of_document_and_nothing_else(spark, tmp_p
     assert {piece.doc_id for piece in corpus_pipeline.run(spark, data_dir).collect()} == set(range(120))
 
 
+def test_every_stage_takes_odd_rows_as_it_describes(spark, tmp_path):
+    rows = [(n, text, None) for n, text in enumerate([*ODD_TEXTS, prose(1, 60_000)])] + [(None, "no id", None)]
+    data_dir = write_corpus(spark, tmp_path, rows * 2, [(None, 1), (3, None)])
+    docs = jobs.read_table(spark, data_dir, "documents")
+    *filters, (_, pack) = corpus_pipeline.STAGES
+
+    for (name, stage), expected in zip(filters, [rows * 2, rows[3:] * 2, rows[:1] + rows[2:], rows], strict=True):
+        kept = [row[:3] for row in stage(spark, docs, data_dir).collect()]
+        assert sorted(kept, key=str) == sorted(expected, key=str), name
+    assert pack(spark, docs, data_dir).where("start = 0").count() == 2 * len(rows)
+
+
 def test_empty_tables_give_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).count() == 0
 
