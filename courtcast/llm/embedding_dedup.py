@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from courtcast.llm.batches import rows_as_lists
 from courtcast.llm.components import connected_components, smallest_reachable, with_survivors
-from courtcast.llm.frames import stash, stash_numbered
+from courtcast.llm.frames import bounded_sample, stash, stash_numbered
 
 THRESHOLD = 0.9
 _BLOCK_CELLS = 1 << 21
@@ -84,7 +84,7 @@ def link_recall(
     Ids must be unique. The recall is 1 if those vectors have no links.
     """
     rows = _keyed(embeddings, id_col, vector_col).where("digest IS NOT NULL").drop("digest")
-    sample = stash(rows.orderBy(F.xxhash64("id"), "id").limit(max_queries))
+    sample = stash(bounded_sample(rows, "id", max_queries, rows.count()))
     queries = embeddings.sparkSession.sparkContext.broadcast(_unit_vectors_by_length(sample.toArrow()))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,10 +147,11 @@ def _choose_pivots(nodes: DataFrame, threshold: float, index: PivotIndex) -> dic
 
     Pivots crowded into a group of near copies would tell its members apart, and so hide their links.
     """
-    size = min(index.max_pivots, math.ceil(index.pivots_per_root * math.sqrt(nodes.count())))
+    n_nodes = nodes.count()
+    size = min(index.max_pivots, math.ceil(index.pivots_per_root * math.sqrt(n_nodes)))
     too_close = math.cos(1.5 * math.acos(threshold))
     pivots = {}
-    for length, sample in _unit_vectors_by_length(nodes.orderBy("digest").limit(size).toArrow()).items():
+    for length, sample in _unit_vectors_by_length(bounded_sample(nodes, "digest", size, n_nodes).toArrow()).items():
         step = max(1, _BLOCK_CELLS // len(sample))
         crowded = [
             np.tril(sample[start : start + step] @ sample[: start + step].T > too_close, start - 1).any(axis=1)

@@ -9,6 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from courtcast.functions.draws import uniform
 from courtcast.sources.workspace import shared_dir
 
 
@@ -42,6 +43,12 @@ def stash_numbered(rows: DataFrame, name: str) -> DataFrame:
     return stash(rows.withColumn(name, F.monotonically_increasing_id()))
 
 
+def bounded_sample(rows: DataFrame, key: str, size: int, n_rows: int) -> DataFrame:
+    """The `size` rows whose keys have the lowest hashes. Rows far beyond them are dropped before any are gathered."""
+    draw = uniform(F.xxhash64(key))
+    return rows.where(draw * n_rows < 2 * size + 100).orderBy(draw, key).limit(size)
+
+
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, label_col: str, per_class: int, id_col: str = "doc_id", text_col: str = "text"
 ) -> tuple[DataFrame, float]:
@@ -52,8 +59,9 @@ def labelled_sample(
     The second result is by how much the log odds of label 1 are higher among all labels than among those taken.
     """
     labels = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).dropna().distinct()
+    sizes = {0: 0, 1: 0} | dict(labels.where("label IN (0, 1)").groupBy("label").count().collect())
     negative, positive = (
-        labels.where(F.col("label") == label).orderBy(F.xxhash64("id"), "id").limit(per_class) for label in (0, 1)
+        bounded_sample(labels.where(F.col("label") == label), "id", per_class, size) for label, size in sizes.items()
     )
     texts = docs.select(F.col(id_col).alias("id"), whole_text(text_col).alias("text"))
     sample = stash(
@@ -63,5 +71,4 @@ def labelled_sample(
         .where("label = highest")
         .drop("highest")
     )
-    sizes = dict(labels.where("label IN (0, 1)").groupBy("label").count().collect())
-    return sample, math.log(max(sizes.get(1, 0), per_class) / max(sizes.get(0, 0), per_class))
+    return sample, math.log(max(sizes[1], per_class) / max(sizes[0], per_class))
