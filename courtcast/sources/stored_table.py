@@ -80,11 +80,12 @@ class StoredTable:
         """Let each row, one per key, take the place of all stored rows of its key; return them as stored."""
         if not self.key:
             raise ValueError("An upsert needs a table with a key")
+        stored = self._commit(self._version["slices"], rows, mark)
         slices = self._version["slices"]
-        if piled_up := {name: parts for name, parts in slices.items() if len(parts) > self.max_changes}:
+        if piled_up := {name: parts for name, parts in slices.items() if len(parts[1:]) > self.max_changes}:
             others = {name: parts for name, parts in slices.items() if name not in piled_up}
             self._commit(others, self._merged(piled_up), None)
-        return self._commit(self._version["slices"], rows, mark)
+        return stored
 
     def unused_folders(self) -> list[str]:
         """The folders that the table no longer needs. They can be deleted once no job is reading or writing it."""
