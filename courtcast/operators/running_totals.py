@@ -26,7 +26,9 @@ def unread_files(table: StoredTable, games_path: str) -> tuple[DataFrame, DataFr
     listing = table.spark.read.format("binaryFile").load(games_path).select("path", "length", "modificationTime")
     unread = materialize(listing.subtract(_ledger(table, "files")))
     paths = [files.as_pattern(row.path) for row in unread.collect()]
-    return table.spark.read.schema(SCHEMAS["games"]).parquet(*paths), unread
+    # The base path keeps the columns of a table that is partitioned into folders.
+    base = {} if files.is_file(table.spark, games_path) else {"basePath": games_path}
+    return table.spark.read.schema(SCHEMAS["games"]).options(**base).parquet(*paths), unread
 
 
 def update_season_stats(table: StoredTable, games: DataFrame, sources: DataFrame | None = None) -> DataFrame:

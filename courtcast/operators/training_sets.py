@@ -36,7 +36,7 @@ class TrainingSet:
 
     samples: DataFrame
     scaler: Scaler
-    length: int | None = None
+    length: int = SEQUENCE_LENGTH
 
     def with_holdout(
         self, key: Sequence[str] = ("game_id",), share: float = HOLDOUT_SHARE, seed: int = RANDOM_SEED

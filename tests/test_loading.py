@@ -90,6 +90,11 @@ def test_incremental_statistics_equal_a_full_build_and_count_nothing_twice(spark
     assert_matches_sql(table.select(*TEAM_SEASON, *records.STAT_COLUMNS), SEASON_STATS_SQL, odd_dir)
 
 
+def test_incremental_statistics_take_games_that_are_partitioned_by_season(spark, odd_dir, tmp_path):
+    read_table(spark, odd_dir, "games").write.partitionBy("season").parquet(f"{tmp_path}/games.parquet")
+    assert_same_rows(*(loading.incremental_season_stats(spark, folder) for folder in (str(tmp_path), odd_dir)))
+
+
 def test_an_update_needs_no_old_game_and_takes_one_loaded_at_the_same_instant(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), TEAM_SEASON)
     running_totals.update_season_stats(table, frame(spark, "games", []))
