@@ -6,7 +6,8 @@ their minima, packed into a few longs, suggest enough similarity. Buckets are ne
 1. Identical texts become one node.
 2. Each node is tried against the first node of its buckets. This joins up a group of near copies in linear work.
 3. Where a bucket still spans several components, the nodes outside its largest one are tried against all others,
-   in tiles of bounded size. No link that could change a component is left untried.
+   in tiles of bounded size. A tile leaves no link untried that could change a component, and reports only those
+   that do.
 """
 
 from __future__ import annotations
@@ -14,11 +15,12 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from fractions import Fraction
+from functools import cache
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +30,9 @@ from courtcast.llm.components import connected_components, with_components, with
 from courtcast.llm.frames import stash, stash_numbered, whole_text
 from courtcast.llm.salting import lookup, with_group_totals
 
-TILE_SIDE = 2000
+TILE_SIDE = 1000
+# A long text takes up several places on the side of a tile, one for so many shingles.
+_SHINGLES_PER_PLACE = 250
 _SLICE_BYTES = 1 << 19
 _SKETCH_COLUMNS = "id long, digest binary, n_shingles long, signature array<long>, buckets array<long>"
 
@@ -53,21 +57,28 @@ class MinHash:
         if self.bits not in (1, 2, 4, 8) or self.permutations * self.bits % 64:
             raise ValueError("Signatures take 1, 2, 4 or 8 bits of each minimum, and must fill whole longs")
 
-    def estimate(self, a: str, b: str) -> Column:
-        """The Jaccard similarity that two signature columns suggest, corrected for bits that agree by chance."""
-        lowest_bits = sum(1 << place for place in range(0, 64, self.bits)) if self.bits > 1 else -1
-        counts = []
-        for word in range(self.permutations * self.bits // 64):
-            folded = " | ".join(f"shiftrightunsigned({a}[{word}] ^ {b}[{word}], {bit})" for bit in range(self.bits))
-            counts.append(f"bit_count(({folded}) & {lowest_bits}L)")
-        return 1 - F.expr(" + ".join(counts)) / (self.permutations * (1 - 0.5**self.bits))
+    def estimate(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """The Jaccard similarity that signatures suggest, corrected for low bits that agree by chance."""
+        differing = a ^ b
+        for step in range(self.bits.bit_length() - 1):
+            differing |= differing >> (1 << step)
+        differing &= sum(1 << place for place in range(0, 64, self.bits))
+        return 1 - np.bitwise_count(differing).sum(axis=-1) / (self.permutations * (1 - 0.5**self.bits))
 
-    def is_candidate(self, a: str, b: str) -> Column:
+    def is_candidate(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         telling = 1 - 0.5**self.bits
         differing = (1 - self.threshold) * telling
         error = math.sqrt(differing * (1 - differing) / self.permutations) / telling
         return self.estimate(a, b) >= self.threshold - self.margin * error
 
+    def shingles(self, text: pa.StringScalar) -> set[bytes]:
+        words = text.as_buffer().to_pybytes().lower().split()
+        return set(map(b" ".join, zip(*(words[step:] for step in range(min(self.shingle_words, len(words)))))))
+
+    def is_link(self, a: set[bytes], b: set[bytes]) -> bool:
+        shared = len(a & b)
+        return shared / (len(a) + len(b) - shared) >= self.threshold
+
 
 def near_duplicates(
     docs: DataFrame,
@@ -80,8 +91,8 @@ def near_duplicates(
 
     Words are the runs between ASCII white space, with A to Z in lower case. A text with too few words has one shingle,
     and a null or blank text has none and links with nothing. Texts of any length are used whole. Rows that share an
-    id are judged each by its own text. Rows equal in id and text get the same result, and a null id loses to
-    every other. Other columns are ignored, whatever their names, and an empty table gives no rows.
+    id are judged each by its own text. Rows equal in id and text get the same result, and a null id loses to every
+    other. Other columns are ignored, whatever their names, and an empty table gives no rows.
     """
     groups = _groups(_texts(docs, id_col, text_col), method, tile_side)
     return groups.select(F.col("id").alias(id_col), "n_shingles", "component_id", "kept")
@@ -175,84 +186,102 @@ def _components(nodes: DataFrame, texts: DataFrame, method: MinHash, tile_side:
     totals = {"leader": F.min("node"), "size": F.count("*")}
     shared = stash(with_group_totals(entries, ["bucket"], "node", totals, having="size > 1").drop("size"))
     contenders = _with_texts(nodes.join(shared, "node", "left_semi"), texts)
-    signatures = contenders.select("node", "signature")
-
-    to_leaders = shared.where("node != leader").select(F.col("node").alias("a"), F.col("leader").alias("b")).distinct()
-    likely = _with_both(to_leaders, signatures, "signature").where(method.is_candidate("signature_a", "signature_b"))
-    first_pass = connected_components(_confirmed(likely, contenders, method))
-
-    members = stash(with_components(shared.select("bucket", "node"), first_pass))
-    bridges = _confirmed(_across_components(members, signatures, method, tile_side), contenders, method)
-    return connected_components(bridges.union(first_pass))
+    first_pass = connected_components(_links_to_leaders(shared, contenders, method))
+    members = shared.select("bucket", "node").join(contenders.select("node", "n_shingles"), "node")
+    tiles = _tiles(stash(with_components(members, first_pass)), tile_side)
+    return connected_components(_links_in_tiles(tiles, contenders, method).union(first_pass))
 
 
 def _with_texts(nodes: DataFrame, texts: DataFrame) -> DataFrame:
     """Fetch each node's text from one of its rows."""
     origin = _origin()
-    found = nodes.select(origin, "node", "signature").hint("shuffle_hash").join(texts.select(origin, "text"), "origin")
-    return stash(found.dropDuplicates(["origin"]).drop("origin"))
+    wanted = nodes.select(origin, "node", "n_shingles", "signature", "buckets").hint("shuffle_hash")
+    return stash(wanted.join(texts.select(origin, "text"), "origin").dropDuplicates(["origin"]).drop("origin"))
+
+
+def _longs(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(lists).to_numpy().view(np.uint64).reshape(len(lists), -1)
+
+
+def _links_to_leaders(shared: DataFrame, contenders: DataFrame, method: MinHash) -> DataFrame:
+    def with_both(pairs: DataFrame, column: str) -> DataFrame:
+        own, leaders = (contenders.select(F.col("node").alias(end), F.col(column).alias(f"of_{end}")) for end in "ab")
+        return lookup(pairs, leaders, "b", spread_by="a").join(own, "a")
+
+    def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pairs in batches:
+            yield pairs.select(["a", "b"]).filter(method.is_candidate(_longs(pairs["of_a"]), _longs(pairs["of_b"])))
+
+    def confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pairs in batches:
+            linked = map(method.is_link, map(method.shingles, pairs["of_a"]), map(method.shingles, pairs["of_b"]))
+            yield pairs.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
+    pairs = shared.where("node != leader").select(F.col("node").alias("a"), F.col("leader").alias("b")).distinct()
+    candidates = stash(with_both(stash(pairs), "signature").mapInArrow(likely, "a long, b long"))
+    return with_both(candidates, "text").mapInArrow(confirmed, "a long, b long")
 
-def _with_both(pairs: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
-    """Add a column of the nodes for both ends of each pair. One node may stand in a large share of the pairs."""
-    for end, other in ("ab", "ba"):
-        values = nodes.select(F.col("node").alias(end), F.col(column).alias(f"{column}_{end}"))
-        pairs = lookup(pairs, values, end, spread_by=other)
-    return pairs
 
+def _tiles(members: DataFrame, tile_side: int) -> DataFrame:
+    """Deal the members of buckets that span several components into tiles.
 
-def _across_components(members: DataFrame, signatures: DataFrame, method: MinHash, tile_side: int) -> DataFrame:
-    """The candidate pairs that share a bucket but not yet a component."""
-    size, largest = F.sum("count"), F.max(F.struct("count", "component"))
+    A tile pairs one part of the nodes outside the largest component (`as_a`) with one part of all nodes (`as_b`).
+    """
+    places = F.sum(F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE)).alias("places")
+    size, largest = F.sum("places"), F.max(F.struct("places", "component"))
     mixed = (
         members.groupBy("bucket", "component")
-        .count()
+        .agg(places)
         .groupBy("bucket")
         .agg(
             largest["component"].alias("main"),
-            F.ceil((size - largest["count"]) / tile_side).alias("tiles_a"),
-            F.ceil(size / tile_side).alias("tiles_b"),
+            F.ceil((size - largest["places"]) / tile_side).alias("parts_a"),
+            F.ceil(size / tile_side).alias("parts_b"),
         )
-        .where("tiles_a > 0")
+        .where("parts_a > 0")
     )
-    members = stash(lookup(members, mixed, "bucket", spread_by="node").join(signatures, "node"))
-
-    def side(rows: DataFrame, end: str, other: str) -> DataFrame:
-        return rows.select(
-            "bucket",
-            "main",
-            F.pmod(F.xxhash64("node"), f"tiles_{end}").alias(f"tile_{end}"),
-            F.explode(F.sequence(F.lit(0), F.col(f"tiles_{other}") - 1)).alias(f"tile_{other}"),
-            F.col("node").alias(end),
-            F.col("component").alias(f"component_{end}"),
-            F.col("signature").alias(f"signature_{end}"),
-        )
-
-    outsiders, everyone = side(members.where("component != main"), "a", "b"), side(members, "b", "a")
+    across = "transform(sequence(0, parts_b - 1), b -> pmod(xxhash64(node), parts_a) * parts_b + b)"
+    down = "transform(sequence(0, parts_a - 1), a -> a * parts_b + pmod(xxhash64(node), parts_b))"
     return (
-        outsiders.join(everyone, ["bucket", "main", "tile_a", "tile_b"])
-        .where("component_b = main OR component_b < component_a")
-        .where(method.is_candidate("signature_a", "signature_b"))
-        .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-        .distinct()
+        lookup(members, mixed, "bucket", spread_by="node")
+        .withColumn("outside", F.col("component") != F.col("main"))
+        .withColumn("tile", F.expr(f"explode(if(outside, array_union({across}, {down}), {down}))"))
+        .withColumn("as_a", F.expr("outside AND tile div parts_b = pmod(xxhash64(node), parts_a)"))
+        .withColumn("as_b", F.expr("tile % parts_b = pmod(xxhash64(node), parts_b)"))
+        .select("node", "bucket", "tile", "component", "outside", "as_a", "as_b")
     )
 
 
-def _confirmed(candidates: DataFrame, contenders: DataFrame, method: MinHash) -> DataFrame:
-    """The candidates whose sets of shingles, compared word for word, reach the threshold."""
-    width, threshold = method.shingle_words, Fraction(str(method.threshold))
-
-    def shingles(text: pa.StringScalar) -> set[tuple[bytes, ...]]:
-        words = text.as_buffer().to_pybytes().lower().split()
-        return set(zip(*(words[step:] for step in range(min(width, len(words))))))
-
-    def similar(a: set, b: set) -> bool:
-        shared = len(a & b)
-        return shared >= threshold * (len(a) + len(b) - shared)
-
-    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for pairs in batches:
-            linked = [similar(shingles(a), shingles(b)) for a, b in zip(pairs["text_a"], pairs["text_b"])]
-            yield pairs.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
-
-    return _with_both(stash(candidates.select("a", "b")), contenders, "text").mapInArrow(confirm, "a long, b long")
+def _tile_candidates(tile: pa.Table, method: MinHash) -> Iterator[tuple[int, np.ndarray]]:
+    """Each row that has candidates in other components, with their rows. A pair belongs to its first shared bucket."""
+    signatures, buckets = _longs(tile["signature"]), _longs(tile["buckets"]).view(np.int64)
+    component, outside, as_a, as_b = (tile[name].to_numpy() for name in ("component", "outside", "as_a", "as_b"))
+    earlier_buckets = buckets[:, : np.argmax(buckets[0] == tile["bucket"][0].as_py())]
+    for row in np.flatnonzero(as_a).tolist():
+        others = np.flatnonzero(as_b & (~outside | (component < component[row])))
+        others = others[method.is_candidate(signatures[row], signatures[others])]
+        others = others[(earlier_buckets[others] != earlier_buckets[row]).all(axis=1)]
+        if len(others):
+            yield row, others
+
+
+def _links_in_tiles(tiles: DataFrame, contenders: DataFrame, method: MinHash) -> DataFrame:
+    """Links between components. Tiles first tell which texts they need, so that only those are sent to them."""
+
+    def needed(tile: pa.Table) -> pa.Table:
+        wanted = np.zeros(len(tile), bool)
+        for row, others in _tile_candidates(tile, method):
+            wanted[row] = wanted[others] = True
+        return tile.drop_columns(["signature", "buckets"]).filter(wanted)
+
+    def link(tile: pa.Table) -> pa.Table:
+        shingles, reached = cache(lambda row: method.shingles(tile["text"][row])), tile["component"].to_numpy().copy()
+        for row, others in _tile_candidates(tile, method):
+            for other in others.tolist():
+                if reached[row] != reached[other] and method.is_link(shingles(row), shingles(other)):
+                    reached[reached == reached[row]] = reached[other]
+        return pa.table({"a": tile["component"], "b": reached}).filter(reached != tile["component"].to_numpy())
+
+    sketched = tiles.join(contenders.select("node", "signature", "buckets"), "node")
+    wanted = sketched.groupBy("bucket", "tile").applyInArrow(needed, tiles.schema.toNullable())
+    return wanted.join(contenders, "node").groupBy("bucket", "tile").applyInArrow(link, "a long, b long")

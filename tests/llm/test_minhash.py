@@ -1,12 +1,12 @@
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from courtcast.llm import jobs
 from courtcast.llm.jobs_sql import NEAR_DUPLICATE_GROUPS_SQL
 from courtcast.llm.minhash import MinHash, drop_near_duplicates, near_duplicates, sketch
-from courtcast.session import small_frame
 from tests.compare import assert_same_table
 from tests.llm.corpora import ODD_TEXTS, documents, prose, query, with_clashing_columns, write_documents
 
@@ -45,19 +45,16 @@ def test_no_link_is_lost_in_a_crowded_bucket_that_is_cut_into_tiles(spark, tmp_p
 
 
 @pytest.mark.parametrize("bits", [1, 2, 4, 8])
-def test_the_estimate_is_corrected_for_bits_that_agree_by_chance(spark, bits):
-    method, shifts = MinHash(bits=bits), [0, 100, 300]
-    pairs = [
-        (shift, *sketch(pa.array([run_of(at, at + 304), run_of(at + shift, at + shift + 304)]), method)["signature"])
-        for shift in shifts
-        for at in range(0, 40_000, 1000)
-    ]
-    rows = [(shift, a.as_py(), b.as_py()) for shift, a, b in pairs]
-    signatures = small_frame(spark, rows, "shift int, a array<long>, b array<long>")
-    means = dict(signatures.withColumn("found", method.estimate("a", "b")).groupBy("shift").avg("found").collect())
-
-    assert len(rows[0][1]) == method.permutations * bits // 64
-    assert [means[shift] for shift in shifts] == pytest.approx([1, 0.5, 0], abs=0.03)
+def test_the_estimate_is_corrected_for_bits_that_agree_by_chance(bits):
+    method = MinHash(bits=bits)
+
+    def signatures(shift):
+        texts = pa.array([run_of(first + shift, first + shift + 304) for first in range(0, 40_000, 1000)])
+        return np.array(sketch(texts, method)["signature"].to_pylist()).view(np.uint64)
+
+    means = [method.estimate(signatures(0), signatures(shift)).mean() for shift in (0, 100, 300)]
+    assert signatures(0).shape[1] == method.permutations * bits // 64
+    assert means == pytest.approx([1, 0.5, 0], abs=0.03)
 
 
 def test_long_texts_odd_ids_and_clashing_columns(spark):
