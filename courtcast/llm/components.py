@@ -24,10 +24,10 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     Large-star and small-star steps (Kiveris et al., 2014) then join stars across tasks, until only whole ones are
     left. That takes a polylogarithmic number of steps, and no step gathers the neighbours of a node.
     """
-    links = materialize(links.select(F.col("a").alias("node"), F.col("b").alias("component")))
+    links = materialize(links.select(F.col("a").alias("node"), F.col("b").alias("component")).distinct())
     tasks = max(1, math.ceil(links.count() / links_per_task))
     while True:
-        links = materialize(links.repartition(tasks, "node").mapInArrow(_shrink, "node long, component long"))
+        links = materialize(links.repartition(tasks, *links.columns).mapInArrow(_shrink, "node long, component long"))
         if _only_stars(links):
             return links
         links = _small_star(materialize(_large_star(links)))

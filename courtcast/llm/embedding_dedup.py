@@ -63,7 +63,7 @@ def embedding_duplicates(
         "node",
     )
     found = stash(_search(_describe(nodes, _choose_pivots(nodes, threshold, index), index), threshold, index))
-    forest = found.where("node != root").select(F.col("node").alias("a"), F.col("root").alias("b")).distinct()
+    forest = found.where("node != root").select(F.col("node").alias("a"), F.col("root").alias("b"))
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
     counted = nodes.drop("vector").join(degrees, "node", "left")
     n_links = (F.coalesce("links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).alias("n_links")

@@ -195,7 +195,7 @@ def _components(nodes: DataFrame, texts: DataFrame, method: MinHash, tile_side:
 def _with_texts(nodes: DataFrame, texts: DataFrame) -> DataFrame:
     """Fetch each node's text from one of its rows."""
     origin = _origin()
-    wanted = nodes.select(origin, "node", "n_shingles", "signature", "buckets").hint("shuffle_hash")
+    wanted = nodes.select(origin, "node", "n_shingles", "signature", "buckets")
     return stash(wanted.join(texts.select(origin, "text"), "origin").dropDuplicates(["origin"]).drop("origin"))
 
 
