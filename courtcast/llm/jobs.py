@@ -120,10 +120,7 @@ def piece_encodings(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
     """Each document's SentencePiece ids, and whether decoding them gives back its text."""
     model = sentence_pieces.load_piece_model(_tokenizer_path(tokenizer_dir, PIECE_MODEL))
     encoded = sentence_pieces.encode_pieces(read_table(spark, data_dir, "documents"), model)
-    round_trip = F.col("decoded") == F.coalesce("text", F.lit(""))
-    return sentence_pieces.decode_pieces(encoded, model).select(
-        "doc_id", F.size("ids").cast("long").alias("n_pieces"), round_trip.alias("round_trip"), "ids"
-    )
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), "round_trip", "ids")
 
 
 def _in_fold(fold: int, of: int) -> Column:

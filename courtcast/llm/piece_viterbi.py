@@ -12,44 +12,51 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import pairwise
 
 # How far below the worst piece a character scores that is no piece itself.
 _UNKNOWN_PENALTY = 10.0
-_REMEMBERED = 1 << 18
+_REMEMBERED_PAIRS = 1 << 17
 
 
 class SharedPrefixViterbi:
     def __init__(self, scores: dict[str, float], by_merges: bool) -> None:
-        self._scores, self._by_merges = scores, by_merges
-        self._unknown = min(scores.values(), default=0.0) - _UNKNOWN_PENALTY
-        self._beginnings = {piece[:end] for piece in scores for end in range(1, len(piece) + 1)}
-        self._advance = lru_cache(_REMEMBERED)(self._pieces_ending)
-        self._may_follow = lru_cache(_REMEMBERED)(self._stay_apart)
+        self._scores, self._unknown = scores, min(scores.values(), default=0.0) - _UNKNOWN_PENALTY
+        self._may_follow = lru_cache(_REMEMBERED_PAIRS)(partial(_stay_apart, scores)) if by_merges else None
+        # For each beginning of a piece, the pieces that it ends in, longest first. Any one character is a piece.
+        self._pieces_ending = {
+            text: [text[start:] for start in range(len(text)) if text[start:] in scores or start == len(text) - 1]
+            for text in {piece[:end] for piece in scores for end in range(len(piece) + 1)} | {""}
+        }
+        self.nodes_visited = 0
 
     def segment(self, words: Iterable[str]) -> Iterator[tuple[str, list[str]]]:
         """Each word with its pieces, in sorted order."""
-        advance, may_follow, by_merges = self._advance, self._may_follow, self._by_merges
-        # For each prefix of the current word: its best score, the last piece of that path, and its open ending.
+        pieces_ending, may_follow, score = self._pieces_ending, self._may_follow, self._scores.get
+        # For each prefix of the current word: its best score, the last piece of that path, and its longest ending
+        # that could grow into a piece.
         path, previous = [(0.0, "", "")], ""
         for word in sorted(words):
             depth, limit = 0, min(len(word), len(previous))
             while depth < limit and word[depth] == previous[depth]:
                 depth += 1
             del path[depth + 1 :]
+            self.nodes_visited += len(word) - depth
             ending = path[-1][2]
             for character in word[depth:]:
-                ending, candidates = advance(ending + character)
+                ending += character
+                while ending not in pieces_ending:
+                    ending = ending[1:]
                 best, last = -math.inf, character
-                for piece, length, score in candidates:
-                    forward, before, _ = path[-length]
-                    if by_merges:
-                        if may_follow(before, piece):
-                            best, last = forward + score, piece
-                            break
-                    elif forward + score > best:
-                        best, last = forward + score, piece
+                for piece in pieces_ending[ending] or character:
+                    forward, before, _ = path[-len(piece)]
+                    if may_follow is None:
+                        if (total := forward + score(piece, self._unknown)) > best:
+                            best, last = total, piece
+                    elif may_follow(before, piece):
+                        best, last = forward + score(piece, self._unknown), piece
+                        break
                 path.append((best, last, ending))
 
             pieces, end, previous = [], len(word), word
@@ -58,27 +65,21 @@ class SharedPrefixViterbi:
                 end -= len(pieces[-1])
             yield word, pieces[::-1]
 
-    def _pieces_ending(self, text: str) -> tuple[str, list[tuple[str, int, float]]]:
-        """The longest ending of a text that could grow into a piece, and the pieces that end it, longest first."""
-        endings = [text[start:] for start in range(len(text))]
-        pieces = [ending for ending in endings if ending in self._scores or len(ending) == 1]
-        candidates = [(piece, len(piece), self._scores.get(piece, self._unknown)) for piece in pieces]
-        return next((ending for ending in endings if ending in self._beginnings), ""), candidates
 
-    def _stay_apart(self, before: str, piece: str) -> bool:
-        """Whether merging, best score first and leftmost among equals, turns the characters into these two pieces."""
-        score, never = self._scores.get, -math.inf
-        symbols, border = list(before + piece), len(before) - 1
-        merges = [score(left + right, never) for left, right in pairwise(symbols)]
-        while merges and (best := max(merges)) > never:
-            place = merges.index(best)
-            if place == border:
-                return False
-            border -= place < border
-            symbols[place] += symbols.pop(place + 1)
-            del merges[place]
-            if place:
-                merges[place - 1] = score(symbols[place - 1] + symbols[place], never)
-            if place < len(merges):
-                merges[place] = score(symbols[place] + symbols[place + 1], never)
-        return len(symbols) == 1 + bool(before)
+def _stay_apart(scores: dict[str, float], before: str, piece: str) -> bool:
+    """Whether merging, best score first and leftmost among equals, turns the characters into these two pieces."""
+    score, never = scores.get, -math.inf
+    symbols, border = list(before + piece), len(before) - 1
+    merges = [score(left + right, never) for left, right in pairwise(symbols)]
+    while merges and (best := max(merges)) > never:
+        place = merges.index(best)
+        if place == border:
+            return False
+        border -= place < border
+        symbols[place] += symbols.pop(place + 1)
+        del merges[place]
+        if place:
+            merges[place - 1] = score(symbols[place - 1] + symbols[place], never)
+        if place < len(merges):
+            merges[place] = score(symbols[place] + symbols[place + 1], never)
+    return len(symbols) == 1 + bool(before)

@@ -7,7 +7,7 @@ only the distinct words that it has not met yet. Nothing is shuffled. The ids ar
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 from pathlib import Path
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
 from courtcast.llm.batches import as_lists, batch_function, bounds_of, raw_bytes, text_slices
-from courtcast.llm.frames import whole_text
+from courtcast.llm.frames import whole_text, with_results
 from courtcast.llm.piece_viterbi import SharedPrefixViterbi
 from courtcast.llm.word_cache import ID_TYPE, WordCache
 
@@ -66,21 +66,25 @@ def load_piece_model(path: str) -> PieceModel:
     return PieceModel(definition, by_merges, ids, scores, byte_ids, spec.unk_id, surfaces, marks_first_word)
 
 
-def encode_pieces(docs: DataFrame, model: PieceModel, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
-    """Add the piece ids of each text, without start or end ids.
+def encode_pieces(docs: DataFrame, model: PieceModel, text_col: str = "text") -> DataFrame:
+    """Add the piece `ids` of each text, without start or end ids, and `round_trip`: whether they decode to it exactly.
 
     A null or empty text has no ids, and long texts and words are encoded whole. A character that is no piece becomes
-    its bytes, or the unknown id if the model has no byte pieces. Each row is encoded by its text alone. Other columns
-    pass through, nulls included, except that `ids_col` replaces a column of that name. An empty table gives no rows.
+    its bytes, or the unknown id if the model has no byte pieces. Of paths that tie, the one with the longer last piece
+    wins. Each row is encoded by its text alone. Other columns pass through, nulls included, except that the two new
+    ones replace any of their names. An empty table gives no rows.
     """
 
     def encode(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        normalise, cache = SentencePieceProcessor(model_proto=model.definition).normalize, word_encoder(model)
+        normalise = SentencePieceProcessor(model_proto=model.definition).normalize
+        encoder, decode = word_encoder(model), _decoder(model)
         for texts in text_slices(arrays, _SLICE_BYTES):
-            ids, bounds = cache.encode(pa.array([normalise(text) for text in texts.to_pylist()], pa.large_string()))
-            yield as_lists(bounds, ids.view(np.int32))
+            ids, bounds = encoder.encode(pa.array([normalise(text.as_py()).encode() for text in texts], pa.string()))
+            lists = as_lists(bounds, ids.view(np.int32))
+            yield pa.StructArray.from_arrays([lists, pc.equal(decode(lists), texts)], ["ids", "round_trip"])
 
-    return docs.withColumn(ids_col, batch_function(encode, "array<int>")(whole_text(text_col)))
+    encoded = batch_function(encode, "ids array<int>, round_trip boolean")(whole_text(text_col))
+    return with_results(docs, encoded, lambda result: {name: result[name] for name in ("ids", "round_trip")})
 
 
 def decode_pieces(rows: DataFrame, model: PieceModel, ids_col: str = "ids", text_col: str = "decoded") -> DataFrame:
@@ -90,23 +94,30 @@ def decode_pieces(rows: DataFrame, model: PieceModel, ids_col: str = "ids", text
     empty list gives the empty text. Control ids vanish, null and foreign ids decode like the unknown id, and bytes
     that are no UTF-8 become the replacement character.
     """
+
+    def decode(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return map(_decoder(model), arrays)
+
+    return rows.withColumn(text_col, batch_function(decode, "string")(F.col(ids_col)))
+
+
+def _decoder(model: PieceModel) -> Callable[[pa.ListArray], pa.Array]:
     surfaces, unknown_id = pa.array(model.surfaces, pa.large_binary()), model.unknown_id
     # The mark that encoding puts before the first word is no part of the text.
     opens = np.zeros(len(surfaces), bool)
     opens[[number for piece, number in model.ids.items() if piece.startswith(SPACE_MARK)]] = model.marks_first_word
 
-    def decode(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        step = _ROWS_PER_DECODE
-        for lists in (array[start : start + step] for array in arrays for start in range(0, len(array), step)):
-            ids = lists.flatten().fill_null(unknown_id).to_numpy()
-            ids = np.where((ids >= 0) & (ids < len(surfaces)), ids, unknown_id)
-            data, piece_bounds = raw_bytes(surfaces.take(ids))
-            bounds = piece_bounds[bounds_of(pc.list_value_length(lists).fill_null(0).to_numpy())]
-            first_visible = np.append(ids, unknown_id)[np.searchsorted(piece_bounds, bounds[:-1], "right") - 1]
-            spans = zip(opens[first_visible].tolist(), pairwise(bounds.tolist()))
-            yield pa.array([str(data[start + skip : end], "utf-8", "replace") for skip, (start, end) in spans])
-
-    return rows.withColumn(text_col, batch_function(decode, "string")(F.col(ids_col)))
+    def texts_of(lists: pa.ListArray) -> pa.Array:
+        ids = lists.flatten().fill_null(unknown_id).to_numpy()
+        ids = np.where((ids >= 0) & (ids < len(surfaces)), ids, unknown_id)
+        data, piece_bounds = raw_bytes(surfaces.take(ids))
+        bounds = piece_bounds[bounds_of(pc.list_value_length(lists).fill_null(0).to_numpy())]
+        first_visible = np.append(ids, unknown_id)[np.searchsorted(piece_bounds, bounds[:-1], "right") - 1]
+        spans = zip(opens[first_visible].tolist(), pairwise(bounds.tolist()))
+        return pa.array([str(data[start + skip : end], "utf-8", "replace") for skip, (start, end) in spans])
+
+    step = _ROWS_PER_DECODE
+    return lambda lists: pa.concat_arrays([texts_of(lists[at : at + step]) for at in range(0, len(lists), step)])
 
 
 def word_encoder(model: PieceModel) -> WordCache:
