@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from courtcast.llm.batches import as_lists, batch_function, bounds_of, spaced_words, text_slices
 from courtcast.llm.frames import stash, stash_numbered, whole_text
 from courtcast.llm.log_bilinear import LogBilinear
+from courtcast.operators.skew import Salting, lookup
 
 NETWORK_WORDS = 16_383
 HEAD_WORDS = 250_000
@@ -33,7 +34,10 @@ REPLICA_BYTES = 4 << 20
 
 _MIN_NETWORK_COUNT = 3
 _LONGEST_HEAD_WORD = 100
-_BLOCKS = 16
+# Only so many words can have this share of all tokens, which bounds those that compete for the head.
+_LEAST_HEAD_SHARE = 1e-7
+# The tasks' weights are added up in this many pieces, so that no one task reads much of them.
+_BLOCKS = 256
 _SLICE_BYTES = 4 << 20
 _SUMS_TYPE = (
     "n_tokens long, n_head long, n_rare long, head_counts double, rare_counts double, network double, "
@@ -74,7 +78,8 @@ def fit_language_model(
     texts = docs.select(whole_text(text_col).alias("text"))
     counts = stash(texts.mapInArrow(_count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")))
     n_tokens, n_distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    short = counts.where((F.col("n") > 1) & (F.octet_length("word") <= _LONGEST_HEAD_WORD))
+    frequent = counts.where(F.col("n") > max(1, n_tokens * _LEAST_HEAD_SHARE))
+    short = frequent.where(F.octet_length("word") <= _LONGEST_HEAD_WORD)
     head = short.orderBy(F.desc("n"), "word").limit(head_words).toArrow().combine_chunks()
     predicted = head.filter(pc.field("n") >= _MIN_NETWORK_COUNT)[:network_words]
 
@@ -119,9 +124,10 @@ def score_texts(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", t
 
     summed = batch_function(sum_up, _SUMS_TYPE)(whole_text(text_col))
     sums = stash_numbered(docs.select(F.col(id_col).alias("id"), summed.alias("sums")).select("id", "sums.*"), "row")
+    # A word that was rare in training may be frequent in the texts that are scored.
+    uses = sums.select("row", F.explode("tail").alias("word"))
     tail = (
-        sums.select("row", F.explode("tail").alias("word"))
-        .join(model.counts.hint("shuffle_hash"), "word")
+        lookup(uses, model.counts, ["word"], "inner", salting=Salting.measure(uses, ["word"], spread_by="row"))
         .groupBy("row")
         .agg(F.count("*").alias("n_tail"), F.sum(F.log10(F.col("n") + 1)).alias("tail_counts"))
     )
