@@ -17,7 +17,8 @@ from courtcast.models.logistic import LogisticModel, fit_logistic
 from courtcast.models.sequence import SequenceModel, fit_sequence_model
 from courtcast.operators.brackets import brackets_from_lists, brackets_from_pairs
 from courtcast.operators.fields import PAIR_COLUMNS, feature_pairs, sequence_pairs
-from courtcast.operators.matchups import SAMPLE_COLUMNS
+from courtcast.operators.matchups import SAMPLE_COLUMNS, SAMPLE_KEY, matchup_features
+from courtcast.operators.sequences import labelled_sequences, padded_channels
 from courtcast.operators.training_sets import TrainingSet, sequence_training_set, tabular_training_set, team_inputs
 from courtcast.session import run_together
 from courtcast.sources.league import League
@@ -104,6 +105,19 @@ def score_samples(models: Mapping[str, WinModel], sets: Mapping[str, TrainingSet
     return reduce(DataFrame.unionByName, scored)
 
 
+def score_side_by_side(models: Mapping[str, WinModel], playoff_games: DataFrame, teams: DataFrame) -> DataFrame:
+    """Every mirrored game of two teams that played, with a column `p_<name>` for each of the four models.
+
+    The network also scores teams without a conference, a seed or a rank, which it is not trained on.
+    """
+    tabular, network = matchup_features(playoff_games, teams), models["sequence"]
+    for name in TABULAR_MODELS:
+        tabular = models[name].score(tabular, f"p_{name}")
+    sequences = network.score(labelled_sequences(playoff_games, padded_channels(teams, network.length)), "p_sequence")
+    both = tabular.join(sequences.select(*SAMPLE_KEY, "p_sequence"), SAMPLE_KEY)
+    return both.select(*SAMPLE_COLUMNS, *[f"p_{name}" for name in ALL_MODELS])
+
+
 def score_field(models: Mapping[str, WinModel], teams: DataFrame, field: DataFrame) -> DataFrame:
     """Each model's `p` for every pair that could meet in `field`; null if either team has played no game."""
     keep = [*BRACKET, *PAIR_COLUMNS, "has_inputs_a", "has_inputs_b"]

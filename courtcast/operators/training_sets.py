@@ -83,11 +83,14 @@ def leak_free_training_set(league: League, share: float = HOLDOUT_SHARE, seed: i
     return TrainingSet(samples, fit_scaler(samples.where("NOT is_val"), FEATURES, "_diff"))
 
 
+def sequence_samples(league: League, n: int = SEQUENCE_LENGTH, teams: DataFrame | None = None) -> DataFrame:
+    """The channel differences of the last `n` games, for mirrored playoff games whose teams have their context."""
+    if teams is None:
+        return matchup_sequences(league, n)
+    return labelled_sequences(league.playoff_games, padded_channels(teams.where("has_context"), n))
+
+
 def sequence_training_set(league: League, n: int = SEQUENCE_LENGTH, teams: DataFrame | None = None) -> TrainingSet:
     """Channel differences of the last `n` games, with statistics fitted on all of them. `teams` is as above."""
-    if teams is None:
-        matchups = matchup_sequences(league, n)
-    else:
-        matchups = labelled_sequences(league.playoff_games, padded_channels(teams.where("has_context"), n))
-    samples = materialize(matchups).withColumn("is_val", F.lit(False))
+    samples = materialize(sequence_samples(league, n, teams)).withColumn("is_val", F.lit(False))
     return TrainingSet(samples, fit_channel_scaler(samples), n)

@@ -7,18 +7,26 @@ models are stored under `models`, with the statistics that prepare their inputs.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from courtcast.defaults import FORECAST_SEASON
-from courtcast.models import catalog, logistic, tree_studies
+from courtcast.models import catalog, logistic, sequence_lengths, tree_studies
 from courtcast.models.base import WinModel
+from courtcast.models.blend import fit_blend
 from courtcast.operators import fields, metrics, training_sets
+from courtcast.operators.matchups import SAMPLE_COLUMNS
+from courtcast.operators.splits import holdout_split
 from courtcast.operators.training_sets import TrainingSet
 from courtcast.session import small_frame
 from courtcast.sources.league import League
-from courtcast.sources.workspace import output_dir
+from courtcast.sources.stored_table import StoredTable
+from courtcast.sources.workspace import materialize, output_dir
+
+log = logging.getLogger(__name__)
 
 
 def logistic_model(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -41,6 +49,22 @@ def sequence_model(spark: SparkSession, data_dir: str, folder: str | None = None
     return _scored_samples(spark, data_dir, "sequence", folder)
 
 
+def blended_model(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Train the four models, and score every labelled matchup with the mix of them that does best on held-out games.
+
+    The weights are stored beside the models, where `Blend.load` finds them.
+    """
+    league, names = League.from_parquet(spark, data_dir), catalog.ALL_MODELS
+    models_dir, teams = f"{output_dir(spark, 'blended_model', folder)}/models", catalog.build_team_inputs(league, names)
+    models = catalog.train_models(catalog.build_training_sets(league, names, teams), names, folder=models_dir)
+    scored = materialize(holdout_split(catalog.score_side_by_side(models, league.playoff_games, teams)))
+    blend = fit_blend(scored.where("is_val"), names)
+    blend.save(spark, models_dir)
+    chances = [f"p_{name}" for name in names]
+    weights = [F.lit(blend.weights[name]).alias(f"w_{name}") for name in names]
+    return scored.select(*SAMPLE_COLUMNS, "is_val", *chances, *weights, blend.chance().alias("p"))
+
+
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the four models, and measure their log loss and accuracy on the held-out games."""
     models, sets = _train(spark, data_dir, catalog.ALL_MODELS)
@@ -106,6 +130,21 @@ def tree_model_search(spark: SparkSession, data_dir: str, folder: str | None = N
     return candidates
 
 
+def sequence_length_search(
+    spark: SparkSession, data_dir: str, folder: str | None = None, *, lengths: Sequence[int] = sequence_lengths.LENGTHS
+) -> DataFrame:
+    """Train the network on the last 10, 15 and 20 games, and give the loss and accuracy of every epoch.
+
+    The best epoch of the length with the lowest held-out loss is stored as `best_length`.
+    """
+    folder = output_dir(spark, "sequence_length_search", folder)
+    epochs = sequence_lengths.search_lengths(League.from_parquet(spark, data_dir), f"{folder}/models", lengths)
+    best = StoredTable(spark, f"{folder}/best_length").replace(epochs.orderBy("val_loss", "n_games", "epoch").limit(1))
+    for row in best.take(1):
+        log.info("The last %d games do best, with a held-out log loss of %s", row.n_games, row.val_loss)
+    return epochs
+
+
 def _tabular_set(spark: SparkSession, data_dir: str) -> TrainingSet:
     return training_sets.tabular_training_set(League.from_parquet(spark, data_dir))
 
