@@ -47,6 +47,20 @@ class LogisticModel:
         return cls(Scaler.load(spark, folder), files.read_json(spark, f"{folder}/model.json"))
 
 
+@dataclass(frozen=True)
+class SeasonModels:
+    """One model per season: its intercept, and then its weight for each of the filled but unscaled differences."""
+
+    scaler: Scaler
+    weights: dict[int, list[float]]
+
+    def score(self, pairs: DataFrame, output: str = "p") -> DataFrame:
+        """The pairs of the seasons that have a model, each with the chance that its season's model gives."""
+        by_season = small_frame(pairs.sparkSession, self.weights.items(), "season int, _weights array<double>")
+        log_odds = F.expr(" + ".join(f"_weights[{place}] * {term}" for place, term in enumerate(_terms(self.scaler))))
+        return pairs.join(F.broadcast(by_season), "season").withColumn(output, win_chance(-log_odds)).drop("_weights")
+
+
 def fit_logistic(training: TrainingSet, c: float = 1.0) -> LogisticModel:
     """Fit on the scaled differences of the samples that are not held out."""
     scales = training.scaler.scales
@@ -60,11 +74,18 @@ def fit_logistic(training: TrainingSet, c: float = 1.0) -> LogisticModel:
     return LogisticModel(training.scaler, dict(zip(terms, weights.tolist())))
 
 
+def fit_on_earlier_seasons(training: TrainingSet, c: float = 1.0) -> SeasonModels:
+    """For each season but the first, the model that is scaled and fitted on the seasons before it."""
+    folds = _SeasonFolds(training)
+    weights = folds.solve(folds.fits_before(folds.seasons[1:], c))
+    return SeasonModels(training.scaler, dict(zip(folds.seasons[1:], weights)))
+
+
 def season_backtest(training: TrainingSet, c: float = 1.0) -> DataFrame:
     """Log loss and accuracy of each season but the first, from a model that is scaled and fitted on earlier ones."""
     folds = _SeasonFolds(training)
     tested = folds.seasons[1:]
-    fits = [folds.fit([earlier for earlier in folds.seasons if earlier < season], c) for season in tested]
+    fits = folds.fits_before(tested, c)
     rows = [
         (season, folds.size(fit.groups), folds.size([season]), loss / folds.size([season]), hits / folds.size([season]))
         for season, fit, (loss, hits) in zip(tested, fits, folds.test(fits, tested))
@@ -88,6 +109,11 @@ def penalty_search(training: TrainingSet, exponents: Sequence[int] = (-3, -2, -1
     return small_frame(training.samples.sparkSession, rows, schema)
 
 
+def _terms(scaler: Scaler) -> list[str]:
+    """SQL for the constant and the filled differences. Mirroring makes every fill 0, so none tells of other seasons."""
+    return ["1D", *[scale.filled(f"{scale.feature}_diff") for scale in scaler.scales]]
+
+
 @dataclass(frozen=True)
 class _Fit:
     """One model to fit: on which groups of samples, with what C, and what each term is divided by."""
@@ -102,7 +128,7 @@ class _SeasonFolds:
 
     def __init__(self, training: TrainingSet):
         self._samples = training.samples
-        self._terms = ["1D", *[scale.filled(f"{scale.feature}_diff") for scale in training.scaler.scales]]
+        self._terms = _terms(training.scaler)
         squares = F.expr(f"array({', '.join(f'sum({term} * {term})' for term in self._terms)})")
         per_season = self._samples.groupBy("season").agg(squares).collect()
         self._squares = {season: np.array(sums) for season, sums in per_season}
@@ -116,13 +142,21 @@ class _SeasonFolds:
         deviation = np.sqrt(sum(self._squares[season] for season in seasons) / self.size(seasons))
         return _Fit(tuple(seasons), c, np.where(deviation < NOISE, 1.0, deviation))
 
+    def fits_before(self, seasons: Sequence[int], c: float) -> list[_Fit]:
+        return [self.fit([earlier for earlier in self.seasons if earlier < season], c) for season in seasons]
+
+    def solve(self, fits: Sequence[_Fit]) -> list[list[float]]:
+        """For each fit, the weights of the unscaled terms."""
+        if not fits:
+            return []
+        with self._shards(fits) as shards:
+            return [(weights / fit.scale).tolist() for fit, weights in zip(fits, _minimize(shards, fits))]
+
     def test(self, fits: Sequence[_Fit], seasons: Sequence[int]) -> list[list[float]]:
         """For each fit, the summed log loss and the number of right picks in its test season."""
         if not fits:
             return []
-        columns = [F.expr(f"array({', '.join(self._terms)}) AS x"), "target", F.col("season").alias("group")]
-        n_shards = shard_count(self._samples.sparkSession, self.size(self.seasons) * len(fits))
-        with Shards(self._samples, columns, n_shards) as shards:
+        with self._shards(fits) as shards:
             models = [weights / fit.scale for fit, weights in zip(fits, _minimize(shards, fits))]
 
             def scores(block: Block) -> list[np.ndarray]:
@@ -135,6 +169,11 @@ class _SeasonFolds:
 
             return shards.sum_blocks(scores)[0].tolist()
 
+    def _shards(self, fits: Sequence[_Fit]) -> Shards:
+        columns = [F.expr(f"array({', '.join(self._terms)}) AS x"), "target", F.col("season").alias("group")]
+        n_shards = shard_count(self._samples.sparkSession, self.size(self.seasons) * len(fits))
+        return Shards(self._samples, columns, n_shards)
+
 
 def _minimize(shards: Shards, fits: Sequence[_Fit]) -> np.ndarray:
     """The weights of all fits, one row each, by Newton steps that are halved where they overshoot."""
