@@ -6,16 +6,20 @@ a folder, and has no further effect when it is run there again with the same inp
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
-from courtcast.operators import features, merges, names, ranks, records, running_totals
+from courtcast.operators import cleaning, features, merges, names, ranks, records, running_totals
 from courtcast.session import run_together
-from courtcast.sources import deliveries
+from courtcast.sources import deliveries, editions
 from courtcast.sources.league import League, read_table, seasons_of, table_path
 from courtcast.sources.schemas import GAME_KEY, RANKING_KEY, TEAM_SEASON
 from courtcast.sources.stored_table import StoredTable
 from courtcast.sources.workspace import materialize, state_dir
 
+log = logging.getLogger(__name__)
+
 FIRST_LOAD_END = "2026-03-01 00:00:00"
 
 
@@ -36,32 +40,46 @@ def ingest_team_files(spark: SparkSession, data_dir: str, folder: str | None = N
 
 def upsert_games(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Merge delivered results and corrections into the stored `games`, and return all rows with their origin."""
-    table = StoredTable(spark, f"{state_dir(spark, 'upsert_games', folder)}/games", GAME_KEY)
-    if not table.exists:
-        games = read_table(spark, data_dir, "games")
-        table.replace(merges.mergeable(games), mark=merges.highest_game_id(games))
-    merges.upsert_games(table, _delivered(spark, data_dir, "games"))
-    return table.read().drop("loaded_at", "delivery")
+    league, folder = League.from_parquet(spark, data_dir), state_dir(spark, "upsert_games", folder)
+    return merge_games(league, _delivered(spark, data_dir, "games"), folder).read().drop("loaded_at", "delivery")
 
 
 def upsert_rankings(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Merge delivered and revised lists into the stored `rankings`, and return all rows with their origin."""
-    path = f"{state_dir(spark, 'upsert_rankings', folder)}/rankings"
-    table = _stored_copy(merges.mergeable(read_table(spark, data_dir, "rankings")), path, RANKING_KEY)
-    merges.upsert_rankings(table, _delivered(spark, data_dir, "rankings"))
-    return table.read().drop("delivery")
+    league, folder = League.from_parquet(spark, data_dir), state_dir(spark, "upsert_rankings", folder)
+    return merge_rankings(league, _delivered(spark, data_dir, "rankings"), folder).read().drop("delivery")
 
 
 def upsert_team_names(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Merge delivered names into the stored `directory`, and return every team's name before and after."""
-    directory = names.team_directory(read_table(spark, data_dir, "teams")).selectExpr("*", "team_name AS old_name")
-    path = f"{state_dir(spark, 'upsert_team_names', folder)}/directory"
-    table = _stored_copy(merges.mergeable(directory), path, ["team_id"])
-    merges.upsert_team_names(table, _delivered(spark, data_dir, "teams"))
+    league, folder = League.from_parquet(spark, data_dir), state_dir(spark, "upsert_team_names", folder)
+    table = merge_team_names(league, _delivered(spark, data_dir, "teams"), folder)
     outcome = "if(origin = 'inserted', origin, if(old_name <=> team_name, 'unchanged', 'updated')) AS outcome"
     return table.read().selectExpr("team_id", "old_name", "team_name", outcome)
 
 
+def clean_results(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Publish `games` and `playoff_games` with one row per real game, and return every input row's status.
+
+    The other rows go whole to `games_quarantine` and `playoff_games_quarantine`. Each run publishes a full edition in
+    place of the last one; give `editions.current_edition(spark, folder)` to other jobs as their input folder.
+    """
+    tables = {}
+    for table, order in cleaning.REPORT_ORDER.items():
+        judged = materialize(cleaning.judge_results(read_table(spark, data_dir, table), order))
+        tables[table] = judged.where("status = 'ok'").drop("status", "kept_game_id")
+        tables[f"{table}_quarantine"] = judged.where("status != 'ok'")
+    edition = editions.publish_edition(spark, state_dir(spark, "clean_results", folder), tables)
+    log.info("The clean tables are in %s", edition)
+
+    def statuses(table: str) -> DataFrame:
+        kept = read_table(spark, edition, table).selectExpr("*", "'ok' AS status", "game_id AS kept_game_id")
+        rows = kept.unionByName(spark.read.schema(kept.schema).parquet(table_path(edition, f"{table}_quarantine")))
+        return rows.selectExpr(f"'{table}' AS table_name", "game_id", "season", "status", "kept_game_id")
+
+    return statuses("games").unionByName(statuses("playoff_games"))
+
+
 def incremental_season_stats(
     spark: SparkSession, data_dir: str, folder: str | None = None, *, first_load_end: str = FIRST_LOAD_END
 ) -> DataFrame:
@@ -88,7 +106,7 @@ def refresh_team_features(spark: SparkSession, data_dir: str, folder: str | None
     league, folder = League.from_parquet(spark, data_dir), state_dir(spark, "refresh_team_features", folder)
     delivered = materialize(ranks.late_rankings(_delivered(spark, data_dir, "rankings")))
 
-    def merge_rankings() -> StoredTable:
+    def merge_late_rankings() -> StoredTable:
         late = merges.mergeable(ranks.late_rankings(league.rankings))
         table = _stored_copy(late, f"{folder}/late_rankings", RANKING_KEY)
         merges.upsert_rankings(table, delivered)
@@ -97,16 +115,47 @@ def refresh_team_features(spark: SparkSession, data_dir: str, folder: str | None
     def store_features() -> StoredTable:
         return _stored_copy(features.team_features(league), f"{folder}/features", TEAM_SEASON)
 
-    tables = run_together(spark, {"rankings": merge_rankings, "features": store_features})
+    tables = run_together(spark, {"rankings": merge_late_rankings, "features": store_features})
     moved = merges.refresh_features(tables["features"], league.conferences, tables["rankings"], seasons_of(delivered))
     return moved.select(
         *TEAM_SEASON, "old_rank", "rank", "old_conf_strength", "conf_strength", "adj_win_pct", "adj_point_diff"
     )
 
 
-def _ingest(spark: SparkSession, data_dir: str, kind: str, folder: str) -> DataFrame:
+def store_lines(csv_files: DataFrame, kind: str, folder: str) -> tuple[StoredTable, StoredTable]:
+    """The stored tables `accepted` and `quarantine` of one kind of file, once they hold the lines of all these files."""
+    spark = csv_files.sparkSession
     accepted, quarantine = (StoredTable(spark, f"{folder}/{kind}/{name}") for name in ("accepted", "quarantine"))
-    deliveries.ingest(read_table(spark, data_dir, "csv_files"), kind, accepted, quarantine)
+    deliveries.ingest(csv_files, kind, accepted, quarantine)
+    return accepted, quarantine
+
+
+def merge_games(league: League, delivered: DataFrame, folder: str) -> StoredTable:
+    """The stored copy of the league's games, with the accepted lines merged in."""
+    table = StoredTable(delivered.sparkSession, f"{folder}/games", GAME_KEY)
+    if not table.exists:
+        table.replace(merges.mergeable(league.games), mark=merges.highest_game_id(league.games))
+    merges.upsert_games(table, delivered)
+    return table
+
+
+def merge_rankings(league: League, delivered: DataFrame, folder: str) -> StoredTable:
+    """The stored copy of the league's rankings, with the accepted lines merged in."""
+    table = _stored_copy(merges.mergeable(league.rankings), f"{folder}/rankings", RANKING_KEY)
+    merges.upsert_rankings(table, delivered)
+    return table
+
+
+def merge_team_names(league: League, delivered: DataFrame, folder: str) -> StoredTable:
+    """The stored directory of the league's teams, with the accepted lines merged in."""
+    directory = names.team_directory(league.teams).selectExpr("*", "team_name AS old_name")
+    table = _stored_copy(merges.mergeable(directory), f"{folder}/directory", ["team_id"])
+    merges.upsert_team_names(table, delivered)
+    return table
+
+
+def _ingest(spark: SparkSession, data_dir: str, kind: str, folder: str) -> DataFrame:
+    accepted, quarantine = store_lines(read_table(spark, data_dir, "csv_files"), kind, folder)
     lines = accepted.read().selectExpr("*", "'ok' AS status").unionByName(quarantine.read(), allowMissingColumns=True)
     return lines.select("file_id", "line_no", "status", *deliveries.value_columns(kind))
 

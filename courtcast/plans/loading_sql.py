@@ -110,3 +110,18 @@ WHERE was.rank != now.rank
    OR abs(was.conf_strength - now.conf_strength) > 1e-9
    OR (was.conf_strength IS NULL) != (now.conf_strength IS NULL)
 """
+
+RESULT_STATUSES_SQL = """
+WITH results AS (
+    SELECT *, CASE WHEN w_team = l_team THEN 'same_team' WHEN w_score <= l_score THEN 'bad_score' END AS fault
+    FROM (SELECT 'games' AS table_name, * FROM games
+          UNION ALL BY NAME
+          SELECT 'playoff_games' AS table_name, * FROM playoff_games)),
+ranked AS (
+    SELECT *, first(game_id) OVER (PARTITION BY table_name, season, day_num, w_team, l_team, fault
+                                   ORDER BY loaded_at DESC, game_id DESC) AS last_id
+    FROM results)
+SELECT table_name, game_id, season, coalesce(fault, if(game_id = last_id, 'ok', 'superseded')) AS status,
+       if(fault IS NULL, last_id, NULL) AS kept_game_id
+FROM ranked
+"""

@@ -71,6 +71,7 @@ STATED_JOBS = [
     (loading.ingest_team_files, loading_sql.INGEST_TEAM_FILES_SQL),
     (loading.upsert_rankings, loading_sql.UPSERT_RANKINGS_SQL),
     (loading.upsert_team_names, loading_sql.UPSERT_TEAM_NAMES_SQL),
+    (loading.clean_results, loading_sql.RESULT_STATUSES_SQL),
     (loading.incremental_season_stats, loading_sql.INCREMENTAL_SEASON_STATS_SQL),
     (loading.refresh_team_features, loading_sql.REFRESH_TEAM_FEATURES_SQL),
     (streams.stream_season_stats, teams_sql.SEASON_STATS_SQL),
