@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courtcast.defaults import FORECAST_SEASON, TRIALS
 from courtcast.models.catalog import ALL_MODELS
-from courtcast.plans import forecast, loading, modelling, odds, quality, reports, streams, teams, training
+from courtcast.plans import forecast, loading, modelling, odds, quality, reports, streams, teams, training, updates
 from courtcast.session import build_session
 from courtcast.sources import league_csv
 from courtcast.sources.league import League
 from courtcast.sources.schemas import LEAGUE_TABLES
 
-JOB_MODULES = (forecast, teams, training, modelling, odds, reports, quality, loading, streams)
+JOB_MODULES = (forecast, teams, training, modelling, odds, reports, quality, loading, updates, streams)
 CSV_LAYOUTS = {"published": league_csv.published_league, "tables": league_csv.csv_league}
 
 

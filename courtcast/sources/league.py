@@ -48,6 +48,10 @@ class League:
         """The same tables cut to one season, so that the filter reaches every scan."""
         return League(lambda table: season_slice(self.table(table), season))
 
+    def replacing(self, **tables: DataFrame) -> League:
+        """The same league with other rows for some of its tables."""
+        return League(lambda table: tables[table] if table in tables else self.table(table))
+
     @property
     def games(self) -> DataFrame:
         return self.table("games")

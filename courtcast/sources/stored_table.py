@@ -38,9 +38,14 @@ class StoredTable:
         self.spark, self.path, self.max_changes = spark, path, max_changes
         self.key = self._version["key"] if newest else list(key)
 
+    @property
+    def version(self) -> int:
+        """The number of changes so far."""
+        return self._version["number"]
+
     @property
     def exists(self) -> bool:
-        return self._version["number"] > 0
+        return self.version > 0
 
     @property
     def mark(self) -> Any:
