@@ -18,8 +18,9 @@ CLOSING_DAYS = {64: 135, 32: 137, 16: 139, 8: 144, 4: 146, 2: 152, 1: 154}
 
 
 def bracket_progress(seeds: DataFrame, playoff_games: DataFrame, final_day: int = CLOSING_DAYS[1]) -> DataFrame:
-    """Each bracket's `status`: `finished` if an entrant won on the day of the final, else `unfinished` or `unplayed`."""
-    wins = per_team(playoff_games.withColumnRenamed("w_team", "team_id"), f"bool_or(day_num = {final_day}) AS won_final")
+    """Each bracket's `status`: `finished` if an entrant won on the final day, else `unfinished` or `unplayed`."""
+    winners = playoff_games.withColumnRenamed("w_team", "team_id")
+    wins = per_team(winners, f"bool_or(day_num = {final_day}) AS won_final")
     status = "CASE bool_or(won_final) WHEN true THEN 'finished' WHEN false THEN 'unfinished' ELSE 'unplayed' END"
     return lookup(seeds, wins, TEAM_SEASON).groupBy(BRACKET).agg(F.expr(status).alias("status"))
 

@@ -123,7 +123,7 @@ def refresh_team_features(spark: SparkSession, data_dir: str, folder: str | None
 
 
 def store_lines(csv_files: DataFrame, kind: str, folder: str) -> tuple[StoredTable, StoredTable]:
-    """The stored tables `accepted` and `quarantine` of one kind of file, once they hold the lines of all these files."""
+    """The stored tables `accepted` and `quarantine` of one kind of file, with the lines of these files added."""
     spark = csv_files.sparkSession
     accepted, quarantine = (StoredTable(spark, f"{folder}/{kind}/{name}") for name in ("accepted", "quarantine"))
     deliveries.ingest(csv_files, kind, accepted, quarantine)

@@ -37,11 +37,12 @@ def played_out(data_dir: str, season: int, weights: np.ndarray | None) -> pd.Dat
 
     features = of_season(teams_sql.TEAM_FEATURES_SQL)[list(FEATURES)].astype(float)
     features = dict(zip(features.index, features.to_numpy()))
-    ranks = "SELECT season, team_id, min(ordinal_rank) AS rank FROM rankings WHERE system_name = 'POM' AND rank_day = 133"
     entrants = of_season(f"""
         SELECT draw.*, 0.15 * regexp_extract(seed_code, '[0-9]+')::DOUBLE + 0.002 * coalesce(rank, 362) AS weakness
         FROM ({odds_sql.SEEDED_DRAW_SQL}) AS draw JOIN tourney_seeds USING (season, team_id)
-        LEFT JOIN ({ranks} GROUP BY ALL) USING (season, team_id) WHERE slot IS NOT NULL""")
+        LEFT JOIN (SELECT season, team_id, min(ordinal_rank) AS rank FROM rankings
+                   WHERE system_name = 'POM' AND rank_day = 133 GROUP BY ALL) USING (season, team_id)
+        WHERE slot IS NOT NULL""")
     weakness, rows = entrants.weakness.to_dict(), []
 
     def chance(a: int, b: int) -> float:
@@ -49,6 +50,10 @@ def played_out(data_dir: str, season: int, weights: np.ndarray | None) -> pd.Dat
             return 1 / (1 + np.exp(weakness[a] - weakness[b]))
         return 1 / (1 + np.exp(-np.nan_to_num(features[a] - features[b]) @ weights))
 
+    def survives(team: int, rivals: dict[int, float]) -> float:
+        """A side that meets nobody is given as its own rivals."""
+        return 1.0 if team in rivals else sum(p * chance(team, rival) for rival, p in rivals.items())
+
     for league, bracket in entrants.groupby("league_id"):
         blocks = [(int(slot), {team: 1.0}) for team, slot in bracket.slot.items()]
         for slots_left in CLOSING_DAYS:
@@ -58,7 +63,7 @@ def played_out(data_dir: str, season: int, weights: np.ndarray | None) -> pd.Dat
             blocks = []
             for slot, sides in meetings.items():
                 odds = {
-                    team: so_far * (sum(p * chance(team, rival) for rival, p in other.items()) if other is not own else 1)
+                    team: so_far * survives(team, other)
                     for own, other in zip(sides, reversed(sides))
                     for team, so_far in own.items()
                 }
