@@ -15,7 +15,9 @@ import numpy as np
 from courtcast.llm.batches import bounds_of, owners_of
 
 BATCH_TOKENS = 1024
-NOISE_SAMPLES = 24
+# So many tokens share their noise samples. With many more, a rare word that is drawn gets a push it cannot recover from.
+GROUP_TOKENS = 16
+NOISE_SAMPLES = 8
 LEARNING_RATE = 0.1
 _SCORED_TOKENS = 1 << 16
 _PRODUCT_ROWS = 1024
@@ -54,13 +56,14 @@ class LogBilinear:
         return np.column_stack([np.where(place < step, len(self.unigram), np.roll(tokens, step)) for step in steps])
 
     def train(self, state: np.ndarray, tokens: np.ndarray, bounds: np.ndarray, random: np.random.Generator):
-        """The state after one pass over the tokens in random order."""
+        """The state after one pass over the tokens in random order. The first ones also fill up the last group."""
         weights, squares = state[:, :-1].copy(), state[:, -1].copy()
         contexts = self.contexts(tokens, bounds)
-        batches = np.array_split(random.permutation(len(tokens)), -(-len(tokens) // BATCH_TOKENS))
-        noise = random.choice(len(self.unigram), (len(batches), NOISE_SAMPLES), p=self.unigram)
-        for batch, shared_noise in zip(batches, noise):
-            rows, gradient = self.gradient(weights, contexts.take(batch, axis=0), tokens.take(batch), shared_noise)
+        groups = np.resize(random.permutation(len(tokens)), (-(-len(tokens) // GROUP_TOKENS), GROUP_TOKENS))
+        noise = random.choice(len(self.unigram), (len(groups), NOISE_SAMPLES), p=self.unigram)
+        for chosen in np.array_split(np.arange(len(groups)), -(-len(tokens) // BATCH_TOKENS)):
+            batch = groups[chosen].ravel()
+            rows, gradient = self.gradient(weights, contexts.take(batch, axis=0), tokens.take(batch), noise[chosen])
             squares[rows] += np.einsum("ij,ij->i", gradient, gradient) / self.width
             gradient *= (LEARNING_RATE / np.sqrt(squares[rows]))[:, None]
             weights[rows] = weights.take(rows, axis=0) - gradient
@@ -69,19 +72,23 @@ class LogBilinear:
     def gradient(
         self, weights: np.ndarray, contexts: np.ndarray, tokens: np.ndarray, noise: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The rows that a batch touches, and their gradient of the loss of telling tokens and classes from noise."""
+        """The rows that a batch touches, and their gradient of the loss of telling tokens and classes from noise.
+
+        The tokens come in equally long groups, one for each row of `noise`.
+        """
         inputs, predicted = self._predict(weights, contexts)
+        grouped, samples = predicted.reshape(len(noise), -1, self.width), noise.shape[1]
         rows, parts, backward = [], [], np.zeros_like(predicted)
         for true_rows, noise_rows in (
             (self.first_output + tokens, self.first_output + noise),
             (self.first_class + self.class_of[tokens], self.first_class + self.class_of[noise]),
         ):
             true_vectors, noise_vectors = weights.take(true_rows, axis=0), weights.take(noise_rows, axis=0)
-            true_error = _chance_of_data(np.einsum("ij,ij->i", predicted, true_vectors), len(noise))[:, None] - 1
-            noise_error = _chance_of_data(predicted @ noise_vectors.T, len(noise))
-            backward += true_error * true_vectors + noise_error @ noise_vectors
-            rows += [true_rows, noise_rows]
-            parts += [true_error * predicted, noise_error.T @ predicted]
+            true_error = _chance_of_data(np.einsum("ij,ij->i", predicted, true_vectors), samples)[:, None] - 1
+            noise_error = _chance_of_data(grouped @ noise_vectors.mT, samples)
+            backward += true_error * true_vectors + (noise_error @ noise_vectors).reshape(-1, self.width)
+            rows += [true_rows, noise_rows.ravel()]
+            parts += [true_error * predicted, (noise_error.mT @ grouped).reshape(-1, self.width)]
         backward[:, -1] = 0
         rows += [contexts.ravel(), np.arange(self.first_position, self.rows)]
         parts += [(backward @ weights[self.first_position :].T).reshape(-1, self.width), inputs.T @ backward]

@@ -33,6 +33,23 @@ def test_counts_and_base_scores_match_their_sql_and_the_model_beats_them_on_held
     assert held_out.base_score.sum() < held_out.score.sum() and held_out.score.max() < 0
 
 
+def test_held_out_perplexity_is_a_third_below_that_of_word_counts(spark, medium_dir):
+    held_out = jobs.language_model_scores(spark, medium_dir).where("held_out").toPandas()
+    assert 10 ** ((held_out.base_score.sum() - held_out.score.sum()) / held_out.n_tokens.sum()) < 2 / 3
+
+
+def test_a_pass_trains_on_every_token_when_the_last_group_is_not_full(network, monkeypatch):
+    seen, gradient, random = [], network.gradient, np.random.default_rng(0)
+
+    def recording(weights, contexts, tokens, noise):
+        seen.extend(tokens.tolist())
+        return gradient(weights, contexts, tokens, noise)
+
+    monkeypatch.setattr(network, "gradient", recording)
+    network.train(network.initial_state(random), np.arange(37), np.array([0, 37]), random)
+    assert set(seen) == set(range(37))
+
+
 def test_probabilities_sum_to_one_after_any_context(network):
     weights = np.random.default_rng(0).normal(size=(network.rows, network.width))
     for context in ([], [3], [7, 39, 0]):
@@ -41,10 +58,11 @@ def test_probabilities_sum_to_one_after_any_context(network):
         assert np.exp(found.reshape(tokens.shape)[:, -1]).sum() == pytest.approx(1)
 
 
-def test_the_gradient_is_that_of_the_noise_contrastive_loss(network):
+@pytest.mark.parametrize("groups", [1, 5])
+def test_the_gradient_is_that_of_the_noise_contrastive_loss(network, groups):
     random = np.random.default_rng(0)
     weights, direction = random.normal(0, 0.5, (2, network.rows, network.width))
-    tokens, noise = random.integers(40, size=30), random.integers(40, size=6)
+    tokens, noise = random.integers(40, size=30), random.integers(40, size=(groups, 6))
     contexts = network.contexts(tokens, np.array([0, 12, 30]))
 
     def loss(weights):
@@ -52,8 +70,9 @@ def test_the_gradient_is_that_of_the_noise_contrastive_loss(network):
         predicted[:, -1] = 1
         total = 0
         for row_of in (network.first_output + np.arange(40), network.first_class + network.class_of):
-            log_odds = predicted @ weights[row_of].T - np.log(len(noise))
-            total += np.logaddexp(0, -log_odds[np.arange(30), tokens]).sum() + np.logaddexp(0, log_odds[:, noise]).sum()
+            log_odds = predicted @ weights[row_of].T - np.log(6)
+            of_noise = np.take_along_axis(log_odds, noise.repeat(30 // groups, axis=0), axis=1)
+            total += np.logaddexp(0, -log_odds[np.arange(30), tokens]).sum() + np.logaddexp(0, of_noise).sum()
         return total
 
     rows, gradient = network.gradient(weights, contexts, tokens, noise)
