@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtcast.llm.batches import batch_function, code_points, letter_table, owners_of, row_slices, text_slices
@@ -24,6 +24,7 @@ LONGEST_NGRAM = 4
 BUCKET_BITS = 17
 SMOOTHING = 0.1
 MIN_SCORE = 0.5
+MIN_FIT = 0.0
 # With the default buckets, this bounds the broadcast matrix at 128 MB.
 MAX_LANGUAGES = 256
 
@@ -93,27 +94,7 @@ def identify_language(docs: DataFrame, model: LanguageIdModel, text_col: str = "
     text alone. Other columns pass through, nulls included, except that the two new ones replace any of their names.
     An empty table gives no rows.
     """
-    matrix = docs.sparkSession.sparkContext.broadcast(model.log_likelihoods)
-    names = pa.array([*model.languages, UNDETERMINED])
-    log_priors, longest, bits = model.log_priors, model.longest_ngram, model.bucket_bits
-
-    def predict(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        letters = letter_table()
-        for texts in text_slices(arrays, _SLICE_BYTES):
-            joint, known = np.tile(log_priors, (len(texts), 1)), np.zeros(len(texts), bool)
-            for owners, ngrams in hashed_ngrams(texts, letters, longest, bits):
-                if len(ngrams) and len(log_priors):
-                    rows, sums = _sparse_product(owners, ngrams, bits, matrix.value)
-                    # Every n-gram length tells of the same characters, so together they count as one witness.
-                    joint[rows] += sums / longest
-                    known[rows] = True
-            best, score = np.full(len(texts), len(log_priors)), np.zeros(len(texts))
-            if known.any():
-                best[known] = joint[known].argmax(axis=1)
-                score[known] = 1 / np.exp(joint - joint.max(axis=1, keepdims=True))[known].sum(axis=1)
-            yield pa.StructArray.from_arrays([names.take(best), pa.array(score)], ["lang", "score"])
-
-    prediction = batch_function(predict, "lang string, score double")(whole_text(text_col))
+    prediction = _predict(docs.sparkSession, whole_text(text_col), model)
     return with_results(docs, prediction, lambda result: {"lang_pred": result["lang"], "score": result["score"]})
 
 
@@ -122,17 +103,24 @@ def keep_languages(
     model: LanguageIdModel,
     languages: Collection[str] | None = None,
     min_score: float = MIN_SCORE,
+    min_fit: float = MIN_FIT,
     text_col: str = "text",
 ) -> DataFrame:
     """The rows that are in one of `languages` (any learned one by default) with at least `min_score`, unchanged.
 
+    A posterior only compares the learned languages, so it is high even for a foreign script or for random letters.
+    A text therefore also needs `min_fit`: by so much, on average, the natural logarithm of its n-grams' probabilities
+    must lie above that of n-grams drawn at random.
+
     Where the model learned nothing and no languages are named, only the texts without letters go.
     """
     if languages is None and not model.languages:
         return docs.where(whole_text(text_col).rlike(r"\p{L}"))
     accepted = sorted(set(model.languages if languages is None else languages) - {UNDETERMINED})
-    rows = identify_language(docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text")), model)
-    return rows.where(F.col("lang_pred").isin(accepted) & (F.col("score") >= min_score)).select("row.*")
+    prediction = _predict(docs.sparkSession, whole_text(text_col), model)
+    rows = docs.select(F.struct("*").alias("row"), prediction.alias("found"))
+    convincing = (F.col("found.score") >= min_score) & (F.col("found.fit") >= min_fit)
+    return rows.where(F.col("found.lang").isin(accepted) & convincing).select("row.*")
 
 
 def hashed_ngrams(
@@ -159,6 +147,33 @@ def hashed_ngrams(
         yield all_owners, all_hashes >> (32 - bits)
 
 
+def _predict(spark: SparkSession, text: Column, model: LanguageIdModel) -> Column:
+    """The likeliest `lang`, its posterior `score`, and its `fit`: its mean log odds per n-gram against random ones."""
+    matrix = spark.sparkContext.broadcast(model.log_likelihoods)
+    names = pa.array([*model.languages, UNDETERMINED])
+    log_priors, longest, bits = model.log_priors, model.longest_ngram, model.bucket_bits
+
+    def predict(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        letters = letter_table()
+        for texts in text_slices(arrays, _SLICE_BYTES):
+            likelihoods, n_ngrams = np.zeros((len(texts), len(log_priors))), np.zeros(len(texts))
+            for owners, ngrams in hashed_ngrams(texts, letters, longest, bits):
+                if len(ngrams) and len(log_priors):
+                    rows, sums = _sparse_product(owners, ngrams, bits, matrix.value)
+                    likelihoods[rows] += sums
+                    n_ngrams += np.bincount(owners, minlength=len(texts))
+            # Every n-gram length tells of the same characters, so together they count as one witness.
+            joint, known = log_priors + likelihoods / longest, n_ngrams > 0
+            best, score, fit = np.full(len(texts), len(log_priors)), np.zeros(len(texts)), np.zeros(len(texts))
+            if known.any():
+                best[known] = joint[known].argmax(axis=1)
+                score[known] = 1 / np.exp(joint - joint.max(axis=1, keepdims=True))[known].sum(axis=1)
+                fit[known] = likelihoods[known, best[known]] / n_ngrams[known] + np.log(1 << bits)
+            yield pa.StructArray.from_arrays([names.take(best), score, fit], ["lang", "score", "fit"])
+
+    return batch_function(predict, "lang string, score double, fit double")(text)
+
+
 def _sparse_product(
     owners: np.ndarray, ngrams: np.ndarray, bits: int, matrix: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
