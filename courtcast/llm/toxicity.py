@@ -17,36 +17,23 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtcast.llm.batches import (
-    as_lists,
-    batch_function,
-    bounds_of,
-    code_points,
-    cut_bytes,
-    letter_table,
-    owners_of,
-    raw_bytes,
-    row_slices,
-    text_slices,
-)
+from courtcast.llm.batches import as_lists, batch_function, bounds_of, letter_table, text_slices
 from courtcast.llm.calibration import Calibration, fit_calibration
 from courtcast.llm.frames import labelled_sample, stash, whole_text, with_results
+from courtcast.llm.toxic_lexicon import Lexicon, fit_lexicon, letter_words
 
 DOCUMENTS_PER_CLASS = 50_000
 LEXICON_SIZE = 100_000
 PRIOR_COUNT = 5.0
+STEM_LETTERS = 5
 WORD_COST = 0.25
 MAX_E_VALUE = 0.05
 
 # Words score in whole thousandths, so that sums are exact however texts are batched.
 _UNIT = 1e-3
-# The G statistic that chance exceeds once in a thousand words.
-_MIN_SIGNIFICANCE = 10.83
-_LONGEST_WORD = 100
 _SCAN_TYPE = "n_words long, segments array<struct<start: long, end: long, log_odds: double>>"
 
 
@@ -72,7 +59,7 @@ class ChanceLaw:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    log_odds: dict[str, float]
+    lexicon: Lexicon
     word_cost: float
     law: ChanceLaw
     calibration: Calibration
@@ -93,32 +80,30 @@ def fit_toxicity(
     documents_per_class: int = DOCUMENTS_PER_CLASS,
     lexicon_size: int = LEXICON_SIZE,
     prior_count: float = PRIOR_COUNT,
+    stem_letters: int = STEM_LETTERS,
     word_cost: float = WORD_COST,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> ToxicityModel:
     """Learn from at most `documents_per_class` documents with label 1 (toxic) and as many with label 0.
 
-    The model holds the `lexicon_size` most significant words at most; all others are neutral. To fit the chance law and
-    the calibration, each labelled text is scanned as if it had been left out of the counts. Null labels are ignored.
+    The model rests on the `lexicon_size` most significant words and stems at most, a stem being the first
+    `stem_letters` letters of a word. To fit the chance law and the calibration, each labelled text is scanned as if it
+    had been left out of the counts. Null labels are ignored.
     Without labels of both classes no word is significant, and all texts get the same score.
     """
     sample, shift = labelled_sample(docs, labels, label_col, documents_per_class, id_col, text_col)
-    lexicon = _lexicon(sample, lexicon_size, prior_count)
-
-    def log_odds(column: str) -> dict[str, float]:
-        return {word: value for word, value in zip(lexicon["word"], lexicon[column]) if value}
-
+    lexicon = fit_lexicon(sample, lexicon_size, prior_count, stem_letters)
     clean, toxic = (
         sample.where(F.col("label") == label).select(
-            "label", _scan(docs.sparkSession, F.col("text"), log_odds(column), word_cost).alias("scan")
+            "label", _scan(docs.sparkSession, F.col("text"), lexicon, word_cost, counted_as=label).alias("scan")
         )
-        for label, column in enumerate(["without_clean", "without_toxic"])
+        for label in (0, 1)
     )
     scans = stash(clean.union(toxic))
     law = _chance_law(scans.where("label = 0").select("scan.*"))
     calibration = fit_calibration(scans, F.log1p(law.evidence(F.col("scan"))), shift=shift)
-    return ToxicityModel(log_odds("log_odds"), word_cost, law, calibration)
+    return ToxicityModel(lexicon, word_cost, law, calibration)
 
 
 def score_toxicity(
@@ -141,7 +126,7 @@ def score_toxicity(
             "passages": F.filter(F.transform(scan["segments"], rated), lambda found: found["e_value"] <= max_e_value),
         }
 
-    return with_results(docs, _scan(docs.sparkSession, whole_text(text_col), model.log_odds, model.word_cost), columns)
+    return with_results(docs, _scan(docs.sparkSession, whole_text(text_col), model.lexicon, model.word_cost), columns)
 
 
 def maximal_segments(before: Sequence[int], after: Sequence[int]) -> list[tuple[int, int]]:
@@ -162,70 +147,16 @@ def maximal_segments(before: Sequence[int], after: Sequence[int]) -> list[tuple[
     return [(segment.first, segment.last) for segment in stack]
 
 
-def _words(texts: pa.Array, letters: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The words of the texts, the bounds of each text among them, and each word's start and end in its text."""
-    space, nothing = pa.scalar(" ", texts.type), pa.scalar("", texts.type)
-    texts = pc.binary_join_element_wise(pc.utf8_lower(texts), nothing, space)
-    data, (points, text_starts) = raw_bytes(texts)[0], code_points(texts)
-    edges = np.flatnonzero(np.diff(letters.take(points), prepend=False))
-    character_starts = np.flatnonzero(data & 0xC0 != 0x80)
-    words = cut_bytes(data, np.append(character_starts[edges], len(data))).take(np.arange(0, len(edges), 2))
-    bounds = np.searchsorted(edges[::2], text_starts)
-    return words.cast(pa.string()), bounds, edges.reshape(-1, 2) - text_starts[owners_of(bounds), None]
-
-
-def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    letters = letter_table()
-    for rows in row_slices(batches, 4 << 20):
-        words, bounds, _ = _words(rows["text"], letters)
-        encoded = words.dictionary_encode()
-        uses = np.sort(encoded.indices.to_numpy().astype(np.int64) * len(rows) + owners_of(bounds))
-        word, row = np.divmod(uses[np.diff(uses, prepend=-1) > 0], len(rows))
-        counts = np.bincount(2 * word + rows["label"].to_numpy()[row], minlength=2 * len(encoded.dictionary))
-        yield pa.record_batch({"word": encoded.dictionary, "clean": counts[::2], "toxic": counts[1::2]})
-
-
-def _lexicon(sample: DataFrame, size: int, prior_count: float) -> dict[str, list]:
-    """The significant words with their log-odds, also as they would be without one toxic or one clean document.
-
-    A word counts once per document. The prior adds `prior_count` uses of each word, at equal rates in both classes.
-    """
-    counted = sample.mapInArrow(_count_documents, "word string, clean long, toxic long")
-    counts = stash(counted.groupBy("word").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")))
-    all_clean, all_toxic = counts.agg(F.sum("clean"), F.sum("toxic")).first()
-    if not all_clean or not all_toxic:
-        return {"word": [], "log_odds": [], "without_clean": [], "without_toxic": []}
-    share = all_toxic / (all_toxic + all_clean)
-
-    def significance(toxic: Column, clean: Column) -> Column:
-        terms = [n * F.log(F.try_divide(n, (toxic + clean) * p)) for n, p in ((toxic, share), (clean, 1 - share))]
-        return 2 * sum(F.coalesce(term, F.lit(0.0)) for term in terms)
-
-    def log_odds(toxic: Column, clean: Column) -> Column:
-        value = F.log(toxic / share + prior_count) - F.log(clean / (1 - share) + prior_count)
-        return F.when(significance(toxic, clean) >= _MIN_SIGNIFICANCE, value).otherwise(0.0)
-
-    toxic, clean = F.col("toxic"), F.col("clean")
-    rated = counts.where(F.length("word") <= _LONGEST_WORD).select(
-        "word",
-        significance(toxic, clean).alias("significance"),
-        log_odds(toxic, clean).alias("log_odds"),
-        log_odds(toxic, F.greatest(clean - 1, F.lit(0))).alias("without_clean"),
-        log_odds(F.greatest(toxic - 1, F.lit(0)), clean).alias("without_toxic"),
-    )
-    telling = rated.where("log_odds != 0 OR without_clean != 0 OR without_toxic != 0")
-    return telling.orderBy(F.desc("significance"), "word").limit(size).toArrow().to_pydict()
-
-
-def _scan(spark: SparkSession, text: Column, log_odds: dict[str, float], word_cost: float) -> Column:
-    lexicon = spark.sparkContext.broadcast(log_odds)
+def _scan(
+    spark: SparkSession, text: Column, lexicon: Lexicon, word_cost: float, counted_as: int | None = None
+) -> Column:
+    shared = spark.sparkContext.broadcast(vars(lexicon))
 
     def scan(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        letters, known = letter_table(), pa.array(lexicon.value, pa.string())
-        table = np.rint((np.array([*lexicon.value.values(), 0.0]) - word_cost) / _UNIT).astype(np.int64)
+        letters, known = letter_table(), Lexicon(**shared.value)
         for texts in text_slices(arrays):
-            words, bounds, spans = _words(texts, letters)
-            scores = table[pc.index_in(words, known).fill_null(len(known)).to_numpy()]
+            words, bounds, spans = letter_words(texts, letters)
+            scores = np.rint((known.log_odds(words, bounds, counted_as) - word_cost) / _UNIT).astype(np.int64)
             totals, positive = bounds_of(scores), np.flatnonzero(scores > 0)
             before, after = totals[positive].tolist(), totals[positive + 1].tolist()
             found = [
