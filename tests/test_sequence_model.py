@@ -122,3 +122,11 @@ def test_equal_inputs_get_equal_chances_wherever_they_stand_in_a_batch(batch):
     weights, samples, _ = batch
     chances = sigmoid(network.predict_log_odds(weights, np.tile(samples, (67, 1, 1)))).reshape(67, 3)
     assert np.ptp(chances, axis=0).max() < 1e-14
+
+
+def test_the_weights_do_not_depend_on_how_many_replicas_share_a_task(odd_sets, monkeypatch):
+    def weights_with(n_tasks):
+        monkeypatch.setattr(sequence, "task_count", lambda spark, n_shards, n_rows: n_tasks)
+        return fit_sequence_model(odd_sets["sequence"], epochs=2, batch_size=8, steps_per_average=5).weights
+
+    np.testing.assert_allclose(weights_with(1), weights_with(3), atol=1e-7)
