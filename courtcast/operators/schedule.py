@@ -7,27 +7,37 @@ The ratings solve one equation per season and team,
 which is a graph Laplacian plus the identity, and so symmetric and positive definite. Conjugate gradients solve it
 in a fraction of the passes that repeated averaging needs. The arrangement of Chronopoulos and Gear (1989) is used
 because it needs one pass over the schedule and one set of sums per step.
+
+Teams and their appearances are each dealt into blocks once, and stay there. A step shuffles only arrays of values
+between them: a gap per team on the way out, and a sum per block and opponent on the way back.
 """
 
 from __future__ import annotations
 
 import math
-
+import pickle
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack
+from functools import partial, reduce
+
+import numpy as np
+import pyarrow as pa
+from pyspark import RDD, StorageLevel, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtcast.functions.numbers import double
+from courtcast.kernels import schedule as kernel
+from courtcast.kernels.schedule import SIDES, Block, Messages
 from courtcast.operators.grouping import per_team
 from courtcast.operators.records import team_games
-from courtcast.operators.skew import ROUTE, Salting
-from courtcast.session import shuffle_width
 from courtcast.sources.schemas import TEAM_SEASON
-from courtcast.sources.workspace import cached, materialize
+from courtcast.sources.workspace import materialize, shared_dir
 
-# How far the two sides of a team's equation are apart, per game.
-GAP = "(residual / (n_games + 1))"
+# The fewest games that are worth a block of their own, and the most that a task holds at once.
+MIN_BLOCK_GAMES = 10_000
+MAX_BLOCK_GAMES = 1_500_000
 
-ROUTED_TEAM = [ROUTE, *TEAM_SEASON]
+STEPS_PER_CHECKPOINT = 10
 
 
 def schedule_adjusted_margin(games: DataFrame, tolerance: float = 0.005, max_steps: int = 500) -> DataFrame:
@@ -35,57 +45,90 @@ def schedule_adjusted_margin(games: DataFrame, tolerance: float = 0.005, max_ste
 
     Games of a team against itself are ignored. Raises if the ratings have not settled after `max_steps`.
     """
-    sides = team_games(games.where("w_team != l_team"))
-    state = per_team(
+    spark, n_games = games.sparkSession, games.count()
+    shared_dir(spark)
+    n_busy = min(spark.sparkContext.defaultParallelism, n_games // MIN_BLOCK_GAMES)
+    n_blocks = max(2, n_busy, math.ceil(n_games / MAX_BLOCK_GAMES))
+    homes = {f"{side}_home": F.expr(f"pmod(hash(season, {side}), {n_blocks})") for side in SIDES}
+
+    sides = team_games(games.where("w_team != l_team AND season IS NOT NULL"))
+    totals = per_team(
         sides,
         "count(*) AS n_games",
         "avg(points - opp_points) AS avg_margin",
         "double(sum(points - opp_points)) AS residual",
     )
-    state = materialize(state.selectExpr("*", "0D AS rating", "0D AS direction", "0D AS effect"))
-
-    salting = Salting.measure(sides, TEAM_SEASON, spread_by="opp_team_id")
-    with cached(_schedule(sides, salting)) as schedule:
-        last_size, step = math.inf, 1.0
-        for _ in range(max_steps):
-            state = materialize(_with_opponent_gaps(state, schedule, salting))
-            worst, size, curvature = state.selectExpr(
-                f"coalesce(max(abs({GAP})), 0D)", f"sum({GAP} * residual)", f"sum({GAP} * (residual - opponent_gaps))"
-            ).first()
-            if worst <= tolerance:
-                return state.select(*TEAM_SEASON, "n_games", "avg_margin", "rating")
+    by_home = totals.repartitionById(n_blocks, homes["team_id_home"]).sortWithinPartitions(TEAM_SEASON)
+    # Ranges hold equally many appearances, so those of a very busy team are shared by several blocks.
+    in_ranges = sides.select("season", *SIDES).repartitionByRange(n_blocks, "season", *SIDES).withColumns(homes)
+
+    with ExitStack() as caches:
+
+        def kept(blocks: RDD) -> RDD:
+            caches.callback(blocks.unpersist)
+            return blocks.persist(StorageLevel.MEMORY_AND_DISK)
+
+        teams, indexed = _blocks(by_home, n_blocks), _blocks(in_ranges, n_blocks, kernel.index_appearances)
+        schedule = kept(indexed.mapValues(lambda block: {side: block[side] for side in SIDES}))
+        places = kept(_per_block(kernel.locate_teams, teams, _sent(kernel.introduce_teams, indexed)))
+
+        state, move, last_size, step = teams, (0.0, 0.0), math.inf, 1.0
+        for number in range(1, max_steps + 1):
+            sums = _sent(kernel.send_sums, schedule, _sent(partial(kernel.send_gaps, *move), state, places))
+            previous, state = state, kept(_per_block(partial(kernel.take_step, *move), state, places, sums))
+            if number % STEPS_PER_CHECKPOINT == 0:
+                state.checkpoint()
+            gaps, sizes, curvatures = np.reshape(state.values().map(kernel.progress).collect(), (-1, 3)).T
+            previous.unpersist()
+            if gaps.max(initial=0) <= tolerance:
+                return materialize(_ratings(totals, teams, state))
             # How much of the last direction the next one keeps, and how far to go along it.
+            size = sizes.sum()
             carry = size / last_size
-            step = size / (curvature - carry * size / step)
-            state, last_size = _advance(state, carry, step), size
+            step = size / (curvatures.sum() - carry * size / step)
+            move, last_size = (carry, step), size
     raise RuntimeError(f"The ratings did not settle to {tolerance} within {max_steps} steps")
 
 
-def _schedule(sides: DataFrame, salting: Salting) -> DataFrame:
-    """How often each team met each opponent, partitioned once for the join of every step."""
-    meetings = sides.groupBy(*TEAM_SEASON, "opp_team_id").agg(F.expr("count(*) AS n_met"))
-    return salting.spread(meetings, TEAM_SEASON).repartition(shuffle_width(sides.sparkSession), *ROUTED_TEAM)
+def _blocks(rows: DataFrame, n_blocks: int, prepare: Callable[[Block], Block] = dict) -> RDD:
+    """The number of each partition that has rows, with its columns as arrays that have passed through `prepare`."""
 
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if held := list(batches):
+            table = pa.Table.from_batches(held)
+            block = prepare({name: table[name].to_numpy() for name in table.schema.names})
+            yield pa.record_batch({"value": [pickle.dumps((TaskContext.get().partitionId(), block))]})
 
-def _with_opponent_gaps(state: DataFrame, schedule: DataFrame, salting: Salting) -> DataFrame:
-    """Add the sum of the opponents' gaps over each team's games."""
-    gaps = salting.replicate(state.selectExpr(*TEAM_SEASON, f"{GAP} AS gap"), TEAM_SEASON)
-    sent = schedule.join(gaps.hint("shuffle_hash"), ROUTED_TEAM, "left").selectExpr(
-        "season", "opp_team_id AS team_id", "n_met * gap AS gap"
-    )
-    return state.join(per_team(sent, "sum(gap) AS opponent_gaps"), TEAM_SEASON, "full")
-
-
-def _advance(state: DataFrame, carry: float, step: float) -> DataFrame:
-    """Move the ratings one step along a new direction. `effect` is what that direction does to the equations."""
-    direction = f"({GAP} + {double(carry)} * direction)"
-    effect = f"(residual - opponent_gaps + {double(carry)} * effect)"
-    return state.selectExpr(
-        *TEAM_SEASON,
-        "n_games",
-        "avg_margin",
-        f"rating + {double(step)} * {direction} AS rating",
-        f"residual - {double(step)} * {effect} AS residual",
-        f"{direction} AS direction",
-        f"{effect} AS effect",
-    )
+    return rows.mapInArrow(pack, "value binary").rdd.map(lambda row: pickle.loads(row.value)).partitionBy(n_blocks, int)
+
+
+def _per_block(work: Callable[[int, Block], Iterator], *parts: RDD) -> RDD:
+    """Apply `work` to all entries that the parts hold for a block. Being partitioned alike, they need no shuffle."""
+
+    def run(number: int, held: Messages) -> Iterator:
+        if block := {name: value for _, entries in held for name, value in entries.items()}:
+            yield from work(number, block)
+
+    return reduce(RDD.union, parts).mapPartitionsWithIndex(run, preservesPartitioning=True)
+
+
+def _sent(work: Callable[[int, Block], Messages], *parts: RDD) -> RDD:
+    """The messages that `work` gives for each block, brought to the blocks that they are for."""
+    # Their keys are new, and a plain map is what makes Spark forget the partitioning by the old ones.
+    return _per_block(work, *parts).map(tuple).partitionBy(parts[0].getNumPartitions(), int)
+
+
+def _ratings(totals: DataFrame, teams: RDD, state: RDD) -> DataFrame:
+    """The blocks as rows again. A team without any margin has no rating."""
+    schema = totals.withColumnRenamed("residual", "rating").schema
+    names = schema.names
+
+    def pack(number: int, block: Block) -> Iterator[tuple[bytes]]:
+        block["rating"] = np.where(np.isnan(block["residual"]), np.nan, block["rating"])
+        yield (pickle.dumps(pa.record_batch({name: pa.array(block[name], from_pandas=True) for name in names})),)
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pickle.loads(cell.as_buffer()) for batch in batches for cell in batch["value"])
+
+    packed = totals.sparkSession.createDataFrame(_per_block(pack, teams, state), "value binary")
+    return packed.mapInArrow(unpack, schema)

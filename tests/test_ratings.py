@@ -5,7 +5,7 @@ from courtcast.operators import ratings, schedule
 from courtcast.plans import reports
 from courtcast.plans.teams_sql import TEAM_GAMES_SQL
 from courtcast.session import small_frame
-from tests.compare import connect
+from tests.compare import assert_same_rows, connect
 from tests.leagues import frame, game
 
 
@@ -60,3 +60,16 @@ def test_every_teams_equation_holds(spark, request, tables):
     assert (rows.n == rows.n_games).all()
     np.testing.assert_allclose(rows.avg_margin, rows.margin)
     assert (rows.rating - rows.implied).abs().max() <= 0.01
+
+
+def test_schedule_steps_write_no_table_and_do_not_depend_on_the_blocks(spark, monkeypatch):
+    # Team 0 meets all others, so its appearances span several blocks.
+    results = [(team, other, 60 + team % 17, 55) for team in range(1, 60) for other in (0, team % 59 + 1)]
+    games = frame(spark, "games", [game(number, *result) for number, result in enumerate(results)])
+    in_two_blocks = schedule.schedule_adjusted_margin(games, tolerance=1e-9)
+
+    written, materialize = [], schedule.materialize
+    monkeypatch.setattr(schedule, "materialize", lambda rows: written.append(rows) or materialize(rows))
+    monkeypatch.setattr(schedule, "MAX_BLOCK_GAMES", 13)
+    assert_same_rows(schedule.schedule_adjusted_margin(games, tolerance=1e-9), in_two_blocks)
+    assert len(written) == 1
