@@ -11,7 +11,7 @@ from courtcast.defaults import UNRANKED
 from courtcast.functions.numbers import NOISE
 from courtcast.operators.features import strength_adjust
 from courtcast.operators.ranks import conference_strength, final_week_ranks
-from courtcast.operators.skew import lookup, top_rows
+from courtcast.operators.skew import top_rows, with_keys
 from courtcast.operators.splits import shuffle_positions
 from courtcast.sources.deliveries import ARRIVAL
 from courtcast.sources.schemas import TEAM_SEASON
@@ -65,7 +65,7 @@ def _changes(table: StoredTable, delivered: DataFrame, **carried: Column) -> Dat
     last = top_rows(delivered, table.key, [F.desc(name) for name in ARRIVAL])
     last = materialize(last.withColumn("delivery", F.struct(*ARRIVAL)).drop(*ARRIVAL))
     matched = (
-        lookup(table.read_around(last), last.select(table.key), table.key, "left_semi")
+        with_keys(table.read_around(last), last.select(table.key))
         .groupBy(table.key)
         .agg(
             F.lit("replaced").alias("origin"),

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from courtcast.operators.skew import lookup, top_rows
+from courtcast.operators.skew import top_rows, without_keys
 from courtcast.sources import files
 from courtcast.sources.league import seasons_of
 
@@ -131,7 +131,7 @@ class StoredTable:
             return settled
         base = self._scan({name: parts[:1] for name, parts in changed.items()})
         changes = self._scan({name: parts[1:] for name, parts in changed.items()})
-        untouched = lookup(base, changes.select(self.key), self.key, "left_anti")
+        untouched = without_keys(base, changes.select(self.key))
         if max(map(len, changed.values())) > 2:
             # Parts are named by their number, so a newer row has the greater path.
             located = changes.withColumn("_file", F.col("_metadata.file_path"))
