@@ -87,8 +87,11 @@ def ranking_system_accuracy(
 
 
 def seed_matchup_history(playoff_games: DataFrame, seeds: DataFrame, unseeded: int = UNSEEDED) -> DataFrame:
-    """For each two seeds that have met, how often the worse one won."""
-    seeded = with_both_teams(winner_first(playoff_games), team_seeds(seeds), "left")
+    """For each two seeds that have met, how often the worse one won.
+
+    Seeds pack so tightly in Parquet that Spark would take millions for a small table, and give every task all of them.
+    """
+    seeded = with_both_teams(winner_first(playoff_games), team_seeds(seeds).hint("merge"), "left")
     return (
         seeded.fillna(unseeded, ["seed_a", "seed_b"])
         .groupBy(F.expr("least(seed_a, seed_b) AS better_seed"), F.expr("greatest(seed_a, seed_b) AS worse_seed"))
