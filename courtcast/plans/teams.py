@@ -35,7 +35,7 @@ def recent_games(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def consensus_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's mean rank over all systems' final-week lists."""
-    return ranks.consensus_rank(read_table(spark, data_dir, "rankings"))
+    return ranks.consensus_rank(ranks.dealt_by_team(ranks.late_rankings(read_table(spark, data_dir, "rankings"))))
 
 
 def rank_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
