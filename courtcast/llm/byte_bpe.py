@@ -2,15 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import batched, pairwise
+import re
+from collections.abc import Iterable, Iterator
+from itertools import batched, chain, pairwise
 
 import numpy as np
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from courtcast.llm.word_cache import ID_TYPE, WordCache
 
 _WORDS_PER_CALL = 1024
+_WORDS_PER_MERGE = 32
+
+# Words that the byte-level pattern leaves whole in every version of Unicode: Latin or Cyrillic letters.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏЀ-ҁ]+")
+
+# The character that stands for each byte in a byte-level vocabulary. Unprintable bytes are numbered on from 256.
+_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_SYMBOLS = np.array([256 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte for byte in range(256)], "<u2")
 
 
 def text_encoder(definition: str) -> WordCache:
@@ -27,7 +36,46 @@ def text_encoder(definition: str) -> WordCache:
             bounds = np.searchsorted(encoding.word_ids, np.arange(len(group) + 1)) * ID_TYPE.itemsize
             yield from zip(group, [ids[start:end] for start, end in pairwise(bounds.tolist())])
 
-    return WordCache(_safe_cuts if _splits_at_byte_level(tokenizer) else _no_cuts, encode_words)
+    if not _splits_at_byte_level(tokenizer):
+        return WordCache(_no_cuts, encode_words)
+    if (separator := _inert_character(tokenizer)) is None:
+        return WordCache(_safe_cuts, encode_words)
+    merger = Tokenizer(tokenizer.model)
+
+    def encode_by_kind(words: list[str]) -> Iterator[tuple[str, bytes]]:
+        plain, others = [], []
+        for word in words:
+            (plain if _PLAIN_WORD.fullmatch(word) else others).append(word)
+        return chain(_merge_words(merger, separator, plain), encode_words(others))
+
+    return WordCache(_safe_cuts, encode_by_kind)
+
+
+def _merge_words(merger: Tokenizer, separator: str, words: Iterable[str]) -> Iterator[tuple[str, bytes]]:
+    """The ids of words that need no splitting, from the bare model. Splitting and offsets cost more than merging."""
+    separator_id = merger.token_to_id(_as_symbols(separator))
+    for group in batched(words, _WORDS_PER_CALL):
+        texts = (_as_symbols(separator.join(some) + separator) for some in batched(group, _WORDS_PER_MERGE))
+        merged = np.fromiter(chain.from_iterable(merger.encode_batch_fast([text])[0].ids for text in texts), ID_TYPE)
+        ids = merged[merged != separator_id].tobytes()
+        ends = (np.flatnonzero(merged == separator_id) - np.arange(len(group))) * ID_TYPE.itemsize
+        yield from zip(group, [ids[start:end] for start, end in pairwise([0, *ends.tolist()])])
+
+
+def _as_symbols(text: str) -> str:
+    return str(_SYMBOLS.take(np.frombuffer(text.encode(), np.uint8)), "utf-16-le")
+
+
+def _inert_character(tokenizer: Tokenizer) -> str | None:
+    """A control character that merges with nothing, if the model then treats the words around it as if alone."""
+    model = tokenizer.model
+    if not isinstance(model, models.BPE):
+        return None
+    if model.ignore_merges or model.continuing_subword_prefix or model.end_of_word_suffix:
+        return None
+    tokens = tokenizer.get_vocab(with_added_tokens=False).keys()
+    alone = tokens - set("".join(token for token in tokens if len(token) > 1))
+    return next((control for control in map(chr, range(ord(" "))) if _as_symbols(control) in alone), None)
 
 
 def _splits_at_byte_level(tokenizer: Tokenizer) -> bool:
@@ -44,8 +92,8 @@ def _splits_at_byte_level(tokenizer: Tokenizer) -> bool:
 def _safe_cuts(data: np.ndarray) -> np.ndarray:
     """Places where the byte-level pattern splits whatever stands around them, judged from ASCII alone.
 
-    They lie where letters or digits end, where visible characters give way to white space, and before a space that
-    is followed by a visible character.
+    They lie where letters or digits end, where visible characters give way to white space, and before the last white
+    character ahead of a visible one. Unless that character is a space, there is one after it too.
     """
     space = data == ord(" ")
     white = space | (data - ord("\t") < 5)
@@ -53,7 +101,9 @@ def _safe_cuts(data: np.ndarray) -> np.ndarray:
     alphanumeric = ((data | 0x20) - ord("a") < 26) | (data - ord("0") < 10)
     cuts = _no_cuts(data)
     cuts[1:] = visible[:-1] & white[1:] | alphanumeric[:-1] & visible[1:] & ~alphanumeric[1:]
-    cuts[:-1] |= space[:-1] & visible[1:]
+    last_white = white[:-1] & visible[1:]
+    cuts[:-1] |= last_white
+    cuts[1:] |= last_white & ~space[:-1]
     return cuts
 
 

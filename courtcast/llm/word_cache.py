@@ -6,12 +6,12 @@ from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from courtcast.llm.batches import cut_bytes, raw_bytes
 
 ID_TYPE = np.dtype("<u4")
-CACHE_BYTES = 64 << 20
-_BYTES_PER_ENTRY = 120
+CACHE_BYTES = 24 << 20
 
 
 class WordCache:
@@ -28,8 +28,7 @@ class WordCache:
         capacity: int = CACHE_BYTES,
     ) -> None:
         self._word_starts, self._encode_words, self._capacity = word_starts, encode_words, capacity
-        self._known: dict[str, bytes] = {}
-        self._used = 0
+        self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the texts, end to end, and the bounds of each text."""
@@ -38,14 +37,23 @@ class WordCache:
         starts[text_bounds] = True
         word_bounds = np.flatnonzero(starts)
         words = cut_bytes(data, word_bounds).dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        ids, id_bounds = raw_bytes(pa.array(self._ids_of(distinct), pa.large_binary()).take(words.indices))
+        ids, id_bounds = raw_bytes(self._ids_of(words.dictionary).take(words.indices))
         return ids.view(ID_TYPE), id_bounds[np.searchsorted(word_bounds, text_bounds)] // ID_TYPE.itemsize
 
-    def _ids_of(self, words: list[str]) -> list[bytes]:
-        if self._used > self._capacity:
-            self._known, self._used = {}, 0
-        new = dict(self._encode_words([word for word in words if word not in self._known]))
-        self._known.update(new)
-        self._used += _BYTES_PER_ENTRY * len(new) + sum(map(len, new)) + sum(map(len, new.values()))
-        return list(map(self._known.get, words))
+    def _forget(self) -> None:
+        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
+
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. Only those that are new become Python strings."""
+        if self._words.nbytes + self._ids.nbytes > self._capacity:
+            self._forget()
+        found = pc.index_in(self._words, value_set=words)
+        places = np.full(len(words), -1)
+        places[found.drop_null().to_numpy()] = pc.indices_nonzero(found.is_valid()).to_numpy()
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+
+        spelled = new.to_numpy(zero_copy_only=False).tolist()
+        new_ids = pa.array(map(dict(self._encode_words(spelled)).get, spelled), pa.large_binary())
+        self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, new_ids])
+        return self._ids.take(places)
