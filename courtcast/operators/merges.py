@@ -11,7 +11,7 @@ from courtcast.defaults import UNRANKED
 from courtcast.functions.numbers import NOISE
 from courtcast.operators.features import strength_adjust
 from courtcast.operators.ranks import conference_strength, final_week_ranks
-from courtcast.operators.skew import top_rows, with_keys
+from courtcast.operators.skew import likely_with_keys, top_rows
 from courtcast.operators.splits import shuffle_positions
 from courtcast.sources.deliveries import ARRIVAL
 from courtcast.sources.schemas import TEAM_SEASON
@@ -60,12 +60,14 @@ def _changes(table: StoredTable, delivered: DataFrame, **carried: Column) -> Dat
     """The last delivered line of each key with its `origin`, and aggregates `carried` from the rows it replaces.
 
     Stored rows remember the line that they came from, and only a later line replaces them. So files can be
-    applied again, or out of order, and the last one to arrive still decides.
+    applied again, or out of order, and the last one to arrive still decides. Lines and stored rows are each shuffled
+    once, by key, and the join drops the rows that only seemed to match.
     """
-    last = top_rows(delivered, table.key, [F.desc(name) for name in ARRIVAL])
-    last = materialize(last.withColumn("delivery", F.struct(*ARRIVAL)).drop(*ARRIVAL))
+    lines = materialize(delivered)
+    last = top_rows(lines, table.key, [F.desc(name) for name in ARRIVAL])
+    last = last.withColumn("delivery", F.struct(*ARRIVAL)).drop(*ARRIVAL)
     matched = (
-        with_keys(table.read_around(last), last.select(table.key))
+        likely_with_keys(table.read_around(lines), lines.select(table.key))
         .groupBy(table.key)
         .agg(
             F.lit("replaced").alias("origin"),
