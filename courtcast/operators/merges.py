@@ -86,7 +86,7 @@ def refresh_features(
 
     Returns the teams that moved, with `old_rank` and `old_conf_strength` beside their new features.
     """
-    stored, ranks = table.read(seasons), final_week_ranks(rankings.read(seasons))
+    stored, ranks = table.read(seasons), materialize(final_week_ranks(rankings.read(seasons)))
     conferences = conferences.where(F.col("season").isin(list(seasons)))
     refreshed = (
         stored.withColumnsRenamed({"rank": "old_rank", "conf_strength": "old_conf_strength"})
