@@ -156,6 +156,6 @@ def published_league(spark: SparkSession, csv_dir: str, multi_line: Collection[s
 def store_league(spark: SparkSession, league: League, data_dir: str) -> League:
     """Store the six tables as typed Parquet in a new input folder. All headers are checked before the first write."""
     tables = run_together(spark, {name: partial(league.table, name) for name in LEAGUE_TABLES})
-    writes = {name: partial(rows.write.parquet, table_path(data_dir, name)) for name, rows in tables.items()}
+    writes = {name: partial(files.table_writer(tables[name]).parquet, table_path(data_dir, name)) for name in tables}
     run_together(spark, writes)
     return League.from_parquet(spark, data_dir)

@@ -6,7 +6,7 @@ import pytest
 
 from courtcast import cli
 from courtcast.sources import league_csv
-from courtcast.sources.league import read_table
+from courtcast.sources.league import League, read_table
 from courtcast.sources.schemas import HEADERS, LEAGUE_TABLES, SCHEMAS
 from tests.compare import assert_same_rows
 from tests.leagues import frame, odd_league
@@ -125,3 +125,8 @@ def test_the_load_command_gives_back_all_six_tables_from_scrambled_files(spark,
 
     for table, rows in originals.items():
         assert_same_rows(read_table(spark, f"{tmp_path}/tables", table).drop("loaded_at"), rows.replace("", None))
+
+
+def test_loaded_tables_are_stored_with_zstd(spark, odd_dir, tmp_path):
+    stored = league_csv.store_league(spark, League.from_parquet(spark, odd_dir), str(tmp_path))
+    assert {path.split(".")[-2] for table in LEAGUE_TABLES for path in stored.table(table).inputFiles()} == {"zstd"}
