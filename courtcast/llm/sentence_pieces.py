@@ -1,6 +1,6 @@
 """Encode texts with a SentencePiece model by shared-prefix Viterbi, and decode them again.
 
-A task normalises its texts as the model prescribes, cuts them into words that begin with the space mark, and segments
+A task normalises its texts as the model prescribes, cuts them into words at places that no piece spans, and segments
 only the distinct words that it has not met yet. Nothing is shuffled. The ids are those of the SentencePiece library.
 """
 
@@ -27,6 +27,8 @@ from courtcast.llm.word_cache import ID_TYPE, WordCache
 SPACE_MARK = "▁"
 _SLICE_BYTES = 4 << 20
 _ROWS_PER_DECODE = 256
+_CONTINUATION_BYTES = slice(0x80, 0xC0)
+_NO_UTF8 = b"\xff"
 
 
 @dataclass(frozen=True)
@@ -141,10 +143,33 @@ def word_encoder(model: PieceModel) -> WordCache:
             known = list(map(packed.get, pieces))
             yield word, with_unknown(pieces) if None in known else b"".join(known)
 
-    return WordCache(_word_starts, encode_words)
+    breaks = _breaks(model)
 
+    def word_starts(data: np.ndarray) -> np.ndarray:
+        starts = _first_marks(data)
+        starts[1:] |= breaks[data[:-1], data[1:]]
+        return starts
 
-def _word_starts(data: np.ndarray) -> np.ndarray:
+    return WordCache(word_starts, encode_words)
+
+
+def _breaks(model: PieceModel) -> np.ndarray:
+    """For a byte and the next one, whether every path has a border between them, because no piece holds both.
+
+    Cutting there frees words of their punctuation and line breaks, so that far fewer of them are distinct.
+    """
+    breaks = np.ones((256, 256), bool)
+    if not model.byte_ids:
+        # A run of unknown characters shares one id, so one of the two sides has to be known.
+        known = np.array([byte < 0x80 and chr(byte) in model.ids for byte in range(256)])
+        breaks = known[:, None] | known
+    breaks[:, _CONTINUATION_BYTES] = False
+    spelled = np.frombuffer(_NO_UTF8.join(piece.encode() for piece in model.ids), np.uint8)
+    breaks[spelled[:-1], spelled[1:]] = False
+    return breaks
+
+
+def _first_marks(data: np.ndarray) -> np.ndarray:
     """The first of each run of space marks."""
     first, second, third = SPACE_MARK.encode()
     marks = np.zeros(len(data), bool)
