@@ -130,3 +130,14 @@ def test_the_weights_do_not_depend_on_how_many_replicas_share_a_task(odd_sets, m
         return fit_sequence_model(odd_sets["sequence"], epochs=2, batch_size=8, steps_per_average=5).weights
 
     np.testing.assert_allclose(weights_with(1), weights_with(3), atol=1e-7)
+
+
+@pytest.mark.parametrize("length", [1, 10, 20])
+def test_predictions_prepare_the_attention_once_for_all_batches(batch, monkeypatch, length):
+    weights, prepared, by_head = batch[0], [], network._by_head
+    samples = np.random.default_rng(3).normal(size=(3 * network.PREDICTION_BATCH + 1, length, 5))
+    singly = [network.forward(weights, sample[None])[0][0] for sample in samples]
+    monkeypatch.setattr(network, "_by_head", lambda layers: prepared.append(layers) or by_head(layers))
+
+    np.testing.assert_allclose(network.predict_log_odds(weights, samples), singly, atol=1e-12)
+    assert len(prepared) == 1
