@@ -34,3 +34,8 @@ def test_shuffled_features_are_scored_by_both_tree_models_in_one_batch(models, o
     both = {name: models[name] for name in ("forest", "boosted")}
     plan = physical_plan(tree_studies.feature_importance(both, odd_sets["tabular"]))
     assert plan.count("ArrowEvalPython") == 1 and "UDF(" not in plan
+
+
+def test_compared_models_take_one_batch_per_kind_of_input(models, odd_sets):
+    plan = physical_plan(catalog.score_samples(models, odd_sets))
+    assert plan.count("ArrowEvalPython") == 2 and "UDF(" not in plan
