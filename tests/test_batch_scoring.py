@@ -39,3 +39,8 @@ def test_shuffled_features_are_scored_by_both_tree_models_in_one_batch(models, o
 def test_compared_models_take_one_batch_per_kind_of_input(models, odd_sets):
     plan = physical_plan(catalog.score_samples(models, odd_sets))
     assert plan.count("ArrowEvalPython") == 2 and "UDF(" not in plan
+
+
+def test_blended_models_take_one_batch_per_kind_of_input(models, league, teams):
+    plan = physical_plan(catalog.score_side_by_side(models, league.playoff_games, teams))
+    assert plan.count("ArrowEvalPython") == 2 and "UDF(" not in plan
