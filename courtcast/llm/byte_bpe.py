@@ -39,7 +39,7 @@ def text_encoder(definition: str) -> WordCache:
     if not _splits_at_byte_level(tokenizer):
         return WordCache(_no_cuts, encode_words)
     if (separator := _inert_character(tokenizer)) is None:
-        return WordCache(_safe_cuts, encode_words)
+        return WordCache(_safe_cuts, encode_words, looks_ahead=True)
     merger = Tokenizer(tokenizer.model)
 
     def encode_by_kind(words: list[str]) -> Iterator[tuple[str, bytes]]:
@@ -48,7 +48,7 @@ def text_encoder(definition: str) -> WordCache:
             (plain if _PLAIN_WORD.fullmatch(word) else others).append(word)
         return chain(_merge_words(merger, separator, plain), encode_words(others))
 
-    return WordCache(_safe_cuts, encode_by_kind)
+    return WordCache(_safe_cuts, encode_by_kind, looks_ahead=True)
 
 
 def _merge_words(merger: Tokenizer, separator: str, words: Iterable[str]) -> Iterator[tuple[str, bytes]]:

@@ -18,7 +18,8 @@ class WordCache:
     """Encodes texts for a tokenizer whose tokens never cross the start of a word.
 
     `word_starts` marks the bytes at which a word begins. `encode_words` gives (word, ids as bytes) for a list of
-    distinct words, in any order. The cache starts afresh when it is full, which changes no result.
+    distinct words, in any order. The cache starts afresh when it is full, which changes no result. Set `looks_ahead`
+    if a byte's mark depends on the byte after it.
     """
 
     def __init__(
@@ -26,14 +27,19 @@ class WordCache:
         word_starts: Callable[[np.ndarray], np.ndarray],
         encode_words: Callable[[list[str]], Iterable[tuple[str, bytes]]],
         capacity: int = CACHE_BYTES,
+        looks_ahead: bool = False,
     ) -> None:
         self._word_starts, self._encode_words, self._capacity = word_starts, encode_words, capacity
+        self._looks_ahead = looks_ahead
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the texts, end to end, and the bounds of each text."""
         data, text_bounds = raw_bytes(texts)
         starts = np.append(self._word_starts(data), True)
+        if self._looks_ahead:
+            # The mark of a text's last byte would rest on the first byte of the next text.
+            starts[text_bounds - 1] = False
         starts[text_bounds] = True
         word_bounds = np.flatnonzero(starts)
         words = cut_bytes(data, word_bounds).dictionary_encode()
