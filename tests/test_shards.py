@@ -70,3 +70,9 @@ def test_a_pass_takes_one_task_per_core_until_the_tasks_are_full(spark):
     n_cores, full = spark.sparkContext.defaultParallelism, shards_module.MAX_TASK_ROWS
     assert shards_module.task_count(spark, 10_000, n_cores * full) == n_cores
     assert shards_module.task_count(spark, 10_000, n_cores * full + 1) == 2 * n_cores
+
+
+def test_a_function_that_is_pickled_once_arrives_as_itself_without_the_package(tmp_path):
+    shipped = cloudpickle.dumps(shards_module.PickledOnce(trees.sigmoid))
+    run = "import pickle, sys; assert pickle.load(sys.stdin.buffer)(0) == 0.5 and 'courtcast' not in sys.modules"
+    subprocess.run([sys.executable, "-c", run], input=shipped, cwd=tmp_path, check=True)
