@@ -61,3 +61,12 @@ def test_a_comparison_counts_all_samples_but_asks_for_held_out_chances_only(mode
         n_train, n_val = odd_sets[catalog.input_kind(row.model)].sizes()
         assert (row.n_samples, row.n_val) == (n_train + n_val, n_val)
         assert (row.log_loss == pytest.approx(0.69314718)) == (row.model == "forest")
+
+
+def test_the_brackets_of_the_network_are_scored_by_the_first_tasks(models, league, teams):
+    seeds = league.tourney_seeds
+    sound = fields.field_check(seeds, teams).where("status = 'ok'")
+    field = fields.tournament_field(seeds).join(sound, ["season", "league_id"], "left_semi")
+    brackets = catalog.model_brackets(models, teams, field).localCheckpoint()
+    by_model = brackets.select("model", F.spark_partition_id().alias("task")).toPandas().groupby("model").task
+    assert by_model.max()["sequence"] < by_model.min()[list(catalog.TABULAR_MODELS)].min()
