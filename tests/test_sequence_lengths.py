@@ -1,9 +1,10 @@
 import pytest
 
 from courtcast.models import catalog
+from courtcast.operators import sequences
 from courtcast.plans import modelling
 from courtcast.sources.stored_table import StoredTable
-from tests.compare import assert_stopped_early
+from tests.compare import assert_stopped_early, physical_plan
 
 
 def test_each_length_is_trained_stored_and_scored_at_that_length(spark, odd_dir, odd_sets, tmp_path):
@@ -21,3 +22,20 @@ def test_each_length_is_trained_stored_and_scored_at_that_length(spark, odd_dir,
         assert catalog.load_models(spark, f"{tmp_path}/models/{length}", ["sequence"])["sequence"].length == length
     (chosen,) = StoredTable(spark, f"{tmp_path}/best_length").read().collect()
     assert chosen.n_games == best.val_loss.idxmin()
+
+
+def test_the_latest_games_are_listed_without_grouping_them_again(spark):
+    margins = spark.range(12).selectExpr(
+        "2026 AS season",
+        "CASE WHEN id < 9 THEN 1 WHEN id < 11 THEN 2 END AS team_id",
+        "id DIV 2 AS day_num",
+        "1 - id % 2 AS lost",
+        "id AS game_id",
+        "id AS margin",
+        "60 AS points",
+    )
+    latest = sequences.latest_games(margins, 3)
+    plan = physical_plan(latest)
+
+    assert "Aggregate" not in plan and plan.count("Exchange") == 1 and plan.count("Sort [") == 2
+    assert dict(latest.select("team_id", "latest.margin").collect()) == {1: [7, 6, 8], 2: [9, 10]}
